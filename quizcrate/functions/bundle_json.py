@@ -57,15 +57,6 @@ def record_json() -> Column:
     return F.concat(json_head(), json_tail())
 
 
-def record_digest(head_digest: ColumnLike, tail_digest: ColumnLike) -> Column:
-    """A record's digest, from the hashes of its halves.
-
-    It is a wide decimal, so that digests can be summed without overflow: the sum identifies a set of
-    records with its repeats, in whatever order they come.
-    """
-    return F.xxhash64(head_digest, tail_digest).cast("decimal(28,0)")
-
-
 def nested_profile() -> Column:
     """The flat profile columns as one struct, with the counts under ``itemCounts``."""
     return F.struct(

@@ -98,7 +98,7 @@ def _questions(records: DataFrame, names: DataFrame, revisions: DataFrame, per_d
     container = F.struct("source", "context", "container_id")
     continues = container.eqNullSafe(F.lag(container).over(Window.partitionBy("bundle_id").orderBy("position")))
     heading = F.expr("concat(initcap(source), ': ', coalesce(nullif(trim(context), ''), 'untitled'))")
-    headed = records.select("bundle_id", "revision_no", "position", F.when(~continues, heading).alias("heading"))
+    headed = records.select("bundle_id", "record_no", "revision_no", "position", F.when(~continues, heading).alias("heading"))
     # Pictures need ids that differ within a document, so each gets its question's number in front.
     numbered_id = F.concat(F.lit(wordml.PICTURE_ID_START), F.expr(f"(position - 1) % {per_document:d} + 1"))
     markup = F.concat_ws(

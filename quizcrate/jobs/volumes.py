@@ -32,7 +32,8 @@ def split_large_bundles(
     with packing(snapshot, output, rules, layout) as packer:
         owners, revisions = packer.together(packer.admit_owners, lambda: packer.encode_revisions(*by_content))
         order = ["source", "item_id", "context", "revision_no"]
-        records = packer.stash(in_volumes(packer.index_records(owners, revisions), order, records_per_volume))
+        records = packer.index_records(owners, revisions, "item_id", "context")
+        records = packer.stash(in_volumes(records, order, records_per_volume))
         volumes, files = packer.together(
             lambda: packer.stash(volume_bundles(owners, records)), lambda: packer.list_files(records, assets)
         )

@@ -30,7 +30,9 @@ def owner_segments(
         assigned = points.withColumn("segment", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=SHARES, outputCol="features").transform(points)
-        fits = [partial(KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit, vectors) for seed in range(attempts)]
+        # The row solver copes with fewer distinct points than segments; the block solver does not.
+        k_means = KMeans(k=segments, tol=0.005, solver="row", predictionCol="segment")
+        fits = [partial(k_means.copy().setSeed(seed).fit, vectors) for seed in range(attempts)]
         best = min(concurrently(snapshot.spark, *fits), key=lambda model: model.summary.trainingCost)
         assigned = best.transform(vectors)
 

@@ -1,18 +1,24 @@
 """Equi-joins that keep a hot key out of a single task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.runtime import local_table, task_count
+from quizcrate.runtime import task_count
+from quizcrate.storage import Folder
 
 ROWS_PER_LANE_SETTING = "spark.quizcrate.join.rowsPerLane"
-DEFAULT_ROWS_PER_LANE = 50_000
+DEFAULT_ROWS_PER_LANE = 25_000
 MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_LANE = 100
+_SAMPLED_ROWS_PER_LANE = 50
+_TYPICAL_ROW_BYTES = 200
 
 Keys = str | Sequence[str]
 
@@ -31,55 +37,77 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and no later
     step relies on the join's partitioning. Joining to an aggregate on the same key, or aggregating on it
     afterwards, silently turns the split off. Adding the key's hash to the condition matches the same rows,
-    but gives the join shuffles of its own. A side that proves small is still broadcast.
+    but gives the join shuffles of its own, and a cheap first sort key. A small side is still broadcast.
     """
     keys = key_list(on)
-    key_hash = F.hash(*keys)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
+    left, right = left.selectExpr("*", key_hash), right.selectExpr("*", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def hot_keys(rows: DataFrame, on: Keys) -> dict[int, int]:
-    """From a sample: the hash of each key with too many rows for one task, and how many lanes it needs.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``column`` that have too many rows for one task: their hashes, and the lanes they need."""
 
-    At most ``MAX_HOT_KEYS`` are returned, which bounds what ``salted_join`` broadcasts. A key beyond those
-    holds less than a ten-thousandth of the rows, and is joined exactly like any other unsalted key.
+    column: str
+    lanes: dict[int, int]
+
+    def lane_count_sql(self) -> str:
+        hashes_by_count = defaultdict(list)
+        for key_hash, count in self.lanes.items():
+            hashes_by_count[count].append(f"{key_hash}L")
+        cases = [
+            f"WHEN xxhash64({self.column}) IN ({', '.join(hashes)}) THEN {count}"
+            for count, hashes in hashes_by_count.items()
+        ]
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+
+def hot_keys(rows: DataFrame, column: str) -> HotKeys:
+    """Find the hot values of a column from a small sample. Very small files are not worth the look.
+
+    At most ``MAX_HOT_KEYS`` are collected. Any further key holds less than a ten-thousandth of the rows, and
+    is joined like every other.
     """
     spark = rows.sparkSession
     rows_per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
+    if _reads_less_than(rows, rows_per_lane * _TYPICAL_ROW_BYTES):
+        return HotKeys(column, {})
     sampled_per_lane = min(rows_per_lane, _SAMPLED_ROWS_PER_LANE)
     commonest = (
-        rows.select(*key_list(on))
+        rows.select(column)
         .sample(sampled_per_lane / rows_per_lane, seed=0)
-        .groupBy(F.xxhash64(*key_list(on)))
+        .groupBy(F.xxhash64(column))
         .count()
         .where(F.col("count") > sampled_per_lane)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS)
     )
     most_lanes = 4 * task_count(spark)
-    return {key: min(math.ceil(count / sampled_per_lane), most_lanes) for key, count in commonest.collect()}
+    needed = {key: 2 ** math.ceil(math.log2(count / sampled_per_lane)) for key, count in commonest}
+    return HotKeys(column, {key: min(lanes, most_lanes) for key, lanes in needed.items()})
+
+
+def _reads_less_than(rows: DataFrame, n_bytes: int) -> bool:
+    files = rows.inputFiles()
+    sizes = (Folder(unquote(uri)).size() for uri in files)
+    return bool(files) and all(total < n_bytes for total in accumulate(sizes))
 
 
 def salted_join(
-    uses: DataFrame, payloads: DataFrame, on: Keys, hot: dict[int, int], how: str = "inner"
+    uses: DataFrame, payloads: DataFrame, on: Keys, hot: HotKeys, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join that spreads the uses of each ``hot`` key over lanes, each with its payloads.
 
-    This covers what adaptive execution cannot: streams, where it is off, and joins whose inputs are narrow
-    but whose output is heavy, such as copying one image to every owner. ``hot`` comes from ``hot_keys`` and
-    only affects speed. Lanes depend on row values alone, so a retried task sends rows to the same place.
+    This covers what adaptive execution cannot: stateful streams, where it is off, and joins whose inputs are
+    narrow but whose output is heavy, such as copying one image to every owner. ``hot`` only affects speed.
+
+    A row's lane depends on its ``spread_by`` column and, to part equal rows too, on the partition that it
+    comes from. Unlike a random salt, that is the same when a task is retried.
     """
-    if not hot:
+    if not hot.lanes:
         return skew_join(uses, payloads, on, how)
-    keys = key_list(on)
-    lane_counts = F.broadcast(local_table(uses.sparkSession, hot.items(), "_hot_key bigint, _lanes int"))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.withColumn("_hot_key", F.xxhash64(*keys)).join(lane_counts, "_hot_key", "left")
-        return marked.select(*side.columns, lane.alias("_lane"))
-
-    spread = with_lane(uses, F.pmod(F.xxhash64(*uses.columns), lanes).cast("int"))
-    copied = with_lane(payloads, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return skew_join(spread, copied, [*keys, "_lane"], how).drop("_lane")
+    lanes = hot.lane_count_sql()
+    spread = uses.selectExpr("*", f"pmod(hash({spread_by}, spark_partition_id()), {lanes}) AS _lane")
+    copied = payloads.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    return skew_join(spread, copied, [*key_list(on), "_lane"], how).drop("_lane")

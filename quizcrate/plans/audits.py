@@ -8,7 +8,7 @@ from quizcrate.operators.joins import skew_join, union_all
 from quizcrate.plans.delivery import vetted_owners
 from quizcrate.plans.entries import CONTAINER_KEY, containers, entries, members, owner_ids, owners
 from quizcrate.plans.profiles import above_threshold
-from quizcrate.plans.records import MEMBER_KEY, by_member, join_records, revisions
+from quizcrate.plans.records import MEMBER_KEY, by_member, join_by_member, join_records, revisions
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import local_table
 from quizcrate.sources.snapshot import COLUMNS, FOREIGN_KEYS, Snapshot
@@ -119,7 +119,7 @@ def count_record_gap(snapshot: Snapshot, rules: ExportRules = DEFAULT_RULES) ->
     """
     matches = by_member(revisions(snapshot)).groupBy(*MEMBER_KEY).agg(F.count("*").alias("matches"))
     gaps = _sums(
-        skew_join(entries(snapshot), matches, MEMBER_KEY, "left"),
+        join_by_member(snapshot, entries(snapshot, containers(snapshot)), matches, "left"),
         ["user_id"],
         all_items="1",
         no_draft="int(matches IS NULL AND source = 'pool')",

@@ -7,9 +7,9 @@ JSON, and the images that they link to. Only these facts go through the joins.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.functions.bundle_json import HEAD_FIELDS, TAIL_FIELDS, json_head, json_tail, record_digest
+from quizcrate.functions.bundle_json import HEAD_FIELDS, TAIL_FIELDS, json_head, json_tail
+from quizcrate.functions.digests import asset_digest, multiset_digest, record_digest
 from quizcrate.functions.links import image_names, searchable
-from quizcrate.functions.scalars import ColumnLike
 from quizcrate.operators.joins import skew_join
 from quizcrate.plans.profiles import owner_profiles
 from quizcrate.plans.records import Cohort, cohort_containers, join_records, tagged_revisions
@@ -49,10 +49,6 @@ def record_facts(
     )
 
 
-def asset_digest(name: ColumnLike, content: ColumnLike) -> Column:
-    return F.xxhash64(name, content)
-
-
 def with_asset_facts(rows: DataFrame, assets: DataFrame) -> DataFrame:
     """Look up each row's ``asset_name`` in the image store, leaving the bytes behind.
 
@@ -85,7 +81,7 @@ def inventory(facts: DataFrame, assets: DataFrame, bundle: str = "user_id") -> D
             F.expr("count(*) AS n_records"),
             # An opening bracket, and after each record either a comma or the closing bracket.
             F.expr("1 + sum(json_bytes + 1) AS json_bytes"),
-            F.expr("sum(if(asset_name IS NULL, digest, NULL)) AS records_digest"),
+            multiset_digest("digest").alias("records_digest"),
         )
     )
     return with_asset_facts(files, assets).selectExpr(
@@ -95,7 +91,7 @@ def inventory(facts: DataFrame, assets: DataFrame, bundle: str = "user_id") -> D
         "listed",
         "stored",
         "if(asset_name IS NULL, json_bytes, n_bytes) AS n_bytes",
-        "coalesce(records_digest, asset_digest) AS digest",
+        "if(asset_name IS NULL, records_digest, asset_digest) AS digest",
     )
 
 
@@ -107,9 +103,11 @@ def with_bundle_totals(bundles: DataFrame, files: DataFrame, bundle: str = "user
         "n_images": "count_if(stored)",
         "image_bytes": "sum(n_bytes) FILTER (WHERE stored)",
         "n_missing": "count(asset_name) FILTER (WHERE NOT stored)",
-        "content_digest": "sum(digest)",
     }
-    summed = files.groupBy(bundle).agg(*[F.expr(f"{total} AS {name}") for name, total in totals.items()])
+    summed = files.groupBy(bundle).agg(
+        *[F.expr(f"{total} AS {name}") for name, total in totals.items()],
+        multiset_digest("digest").alias("content_digest"),
+    )
     when_empty = dict.fromkeys(totals, 0) | {"json_bytes": len("[]")}
     joined = bundles.join(summed, bundle, "left").fillna(when_empty)
     return joined.selectExpr("*", "json_bytes + image_bytes AS total_bytes")

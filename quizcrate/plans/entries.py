@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizcrate.functions.scalars import render_kind
-from quizcrate.operators.joins import skew_join
+from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.sources.snapshot import Snapshot
 
 CONTAINER_KEY = ["source", "container_id"]
@@ -51,9 +51,10 @@ def members(snapshot: Snapshot) -> DataFrame:
     return items.union(placements).toDF("source", "container_id", "member_id", "created_at")
 
 
-def entries(snapshot: Snapshot) -> DataFrame:
-    """One row per entry, with the columns of its container and its member."""
-    return skew_join(members(snapshot), containers(snapshot), CONTAINER_KEY)
+def entries(snapshot: Snapshot, container_rows: DataFrame) -> DataFrame:
+    """One row per entry of the given containers, with the columns of its container and its member."""
+    rows = members(snapshot)
+    return salted_join(rows, container_rows, CONTAINER_KEY, hot_keys(rows, "container_id"), "member_id")
 
 
 def entry_counts(snapshot: Snapshot, **member_groups: Column) -> DataFrame:

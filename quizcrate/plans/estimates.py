@@ -16,7 +16,7 @@ from quizcrate.sources.snapshot import Snapshot
 _HLL_BITS = 14
 
 # The columns on which the export's large joins and aggregations are keyed.
-_SHUFFLE_KEYS = [
+SHUFFLE_KEYS = [
     ("pool", "ownerId"),
     ("challenge", "ownerId"),
     ("item", "poolId"),
@@ -98,7 +98,7 @@ def approx_hot_keys(snapshot: Snapshot, share: float = 0.01) -> DataFrame:
         )
 
     return (
-        union_all(sketch(table, column) for table, column in _SHUFFLE_KEYS)
+        union_all(sketch(table, column) for table, column in SHUFFLE_KEYS)
         .selectExpr("table_name", "column_name", "inline(top) AS (key_value, est_rows)", "table_rows")
         .where(F.col("est_rows") >= F.col("table_rows") * (0.75 * share))
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quizcrate.functions.bundle_json import RECORD_FIELDS
 from quizcrate.operators.groups import top_per_group
-from quizcrate.operators.joins import skew_join
-from quizcrate.plans.entries import CONTAINER_KEY, containers, members
+from quizcrate.operators.joins import hot_keys, salted_join, skew_join
+from quizcrate.plans.entries import containers, entries, members
 from quizcrate.plans.profiles import kept_ids
 from quizcrate.plans.tags import revision_labels, revision_tags
 from quizcrate.rules import DEFAULT_RULES, ExportRules
@@ -56,13 +56,20 @@ def by_member(revision_rows: DataFrame) -> DataFrame:
     return revision_rows.selectExpr("*", keys).where("member_id IS NOT NULL")
 
 
-def join_records(snapshot: Snapshot, container_rows: DataFrame, revision_rows: DataFrame) -> DataFrame:
+def join_by_member(snapshot: Snapshot, entry_rows: DataFrame, keyed: DataFrame, how: str = "inner") -> DataFrame:
+    """Join entries to a table with their ``MEMBER_KEY``. A stock question can be in a third of them."""
+    hot = hot_keys(members(snapshot), "member_id")
+    return salted_join(entry_rows, keyed, MEMBER_KEY, hot, "container_id", how)
+
+
+def join_records(
+    snapshot: Snapshot, container_rows: DataFrame, revision_rows: DataFrame
+) -> DataFrame:
     """One row per record, with every column of its container, member and revision.
 
     Work done on ``container_rows`` or ``revision_rows`` beforehand is done once instead of once per record.
     """
-    owned = skew_join(members(snapshot), container_rows, CONTAINER_KEY)
-    return skew_join(owned, by_member(revision_rows), MEMBER_KEY)
+    return join_by_member(snapshot, entries(snapshot, container_rows), by_member(revision_rows))
 
 
 def records(snapshot: Snapshot, cohort: Cohort = None) -> DataFrame:

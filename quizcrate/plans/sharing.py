@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quizcrate.functions.accounts import usable_address
 from quizcrate.operators.graphs import groups_by_shared_value, page_rank
 from quizcrate.operators.groups import with_group_totals
-from quizcrate.operators.joins import skew_join
+from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.plans.assets import linked_names
 from quizcrate.plans.contents import with_asset_facts
 from quizcrate.plans.entries import of_known_owners, owner_ids
@@ -16,9 +16,12 @@ from quizcrate.runtime import checkpoint
 from quizcrate.sources.snapshot import Snapshot
 
 
-def _placements_with_owner(snapshot: Snapshot, challenges: DataFrame) -> DataFrame:
-    placed = snapshot["challenge_item"].selectExpr("challengeId AS challenge_id", "itemRevisionId AS revision_id")
-    return skew_join(placed, challenges, "challenge_id")
+def _placements(snapshot: Snapshot) -> DataFrame:
+    return snapshot["challenge_item"].selectExpr("challengeId AS challenge_id", "itemRevisionId AS revision_id")
+
+
+def _with_owner(placed: DataFrame, challenges: DataFrame) -> DataFrame:
+    return salted_join(placed, challenges, "challenge_id", hot_keys(placed, "challenge_id"), "revision_id")
 
 
 def _challenge_owners(snapshot: Snapshot) -> DataFrame:
@@ -36,9 +39,10 @@ def _authors(snapshot: Snapshot) -> DataFrame:
 
 def borrowed_content(snapshot: Snapshot) -> DataFrame:
     """For each author and other owner, how many of the author's revisions the other placed in challenges."""
-    placed = _placements_with_owner(snapshot, of_known_owners(_challenge_owners(snapshot), snapshot))
+    placed = _placements(snapshot)
+    owned = _with_owner(placed, of_known_owners(_challenge_owners(snapshot), snapshot))
     return (
-        skew_join(placed, _authors(snapshot), "revision_id")
+        salted_join(owned, _authors(snapshot), "revision_id", hot_keys(placed, "revision_id"), "challenge_id")
         .where("author_id != user_id")
         .groupBy("author_id", F.col("user_id").alias("borrower_id"))
         .agg(F.countDistinct("revision_id").alias("n_revisions"), F.countDistinct("challenge_id").alias("n_challenges"))
@@ -57,7 +61,7 @@ def author_influence(snapshot: Snapshot, iterations: int = 20, damping: float =
 def most_placed_revisions(snapshot: Snapshot, limit: int = 100) -> DataFrame:
     """The revisions that are placed in the most challenges, which many bundles will therefore repeat."""
     reuse = (
-        _placements_with_owner(snapshot, _challenge_owners(snapshot))
+        _with_owner(_placements(snapshot), _challenge_owners(snapshot))
         .groupBy("revision_id")
         .agg(F.countDistinct("challenge_id").alias("n_challenges"), F.countDistinct("user_id").alias("n_owners"))
     )

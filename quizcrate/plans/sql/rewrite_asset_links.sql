@@ -1,23 +1,20 @@
--- Each text is cut at every occurrence of the link prefix, and put together again piece by piece.
-WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM item_revision),
-fields AS (
-    SELECT n, id, unnest([1, 2, 3]) AS field,
-           string_split(unnest([title, itemDoc, explanationDoc]), 'https://assets.example.com/') AS parts
-    FROM numbered
+-- Each text is cut at its links, and put together again piece by piece.
+WITH numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, 'https://assets\.example\.com/([a-zA-Z0-9_-]+-[0-9]+\.[a-zA-Z]+)' AS link, *
+    FROM item_revision
 ),
-pieces AS (SELECT n, field, generate_subscripts(parts, 1) AS i, unnest(parts) AS piece FROM fields),
-judged AS (
-    SELECT *, CASE WHEN i > 1 THEN regexp_extract(piece, '^[a-zA-Z0-9_-]+-[0-9]+\.[a-zA-Z]+') ELSE '' END AS name,
-           name != '' AND name IN (SELECT asset_name FROM asset WHERE content IS NOT NULL) AS stored
-    FROM pieces
+fields AS (SELECT n, id, link, unnest([1, 2, 3]) AS field, unnest([title, itemDoc, explanationDoc]) AS old FROM numbered),
+pieces AS (
+    SELECT n, field, generate_subscripts(regexp_split_to_array(old, link), 1) AS i,
+           unnest(regexp_split_to_array(old, link)) AS lead, unnest(regexp_extract_all(old, link, 1)) AS asset_name
+    FROM fields
 ),
 texts AS (
-    SELECT n, field, count(*) FILTER (stored) AS rewritten, count(*) FILTER (name != '' AND NOT stored) AS kept,
+    SELECT n, field, count(content) AS rewritten, count(asset_name) - count(content) AS kept,
            string_agg(
-               CASE WHEN i = 1 THEN '' WHEN stored THEN 'images/' ELSE 'https://assets.example.com/' END || piece,
-               '' ORDER BY i
+               concat(lead, if(content IS NULL, 'https://assets.example.com/', 'images/') || asset_name), '' ORDER BY i
            ) AS text
-    FROM judged
+    FROM pieces LEFT JOIN asset USING (asset_name)
     GROUP BY n, field
 )
 SELECT id AS revision_id, max(text) FILTER (field = 1) AS title, max(text) FILTER (field = 2) AS item_doc,

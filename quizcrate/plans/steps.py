@@ -24,7 +24,8 @@ def unique_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_container_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item and placement with the owner of its pool or challenge."""
-    joined = entries.entries(read_tables(spark, data_dir))
+    snapshot = read_tables(spark, data_dir)
+    joined = entries.entries(snapshot, entries.containers(snapshot))
     return joined.select("user_id", "source", "container_id", "member_id", "created_at")
 
 

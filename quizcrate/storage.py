@@ -83,7 +83,7 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._fs.get_file_info(self.path(relative)).type != fs.FileType.NotFound
 
-    def size(self, relative: str) -> int | None:
+    def size(self, relative: str = "") -> int | None:
         """The size of a file, or None if there is no file at that path."""
         return self._fs.get_file_info(self.path(relative)).size
 

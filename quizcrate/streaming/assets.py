@@ -39,7 +39,7 @@ class AssetArrivalStream(StreamJob):
             .dropDuplicates(["asset_name"])
         )
         progress = (
-            salted_join(wanted, images, "asset_name", hot_keys(wanted, "asset_name"))
+            salted_join(wanted, images, "asset_name", hot_keys(wanted, "asset_name"), "user_id")
             .groupBy("user_id")
             .agg(F.count("*").alias("n_arrived"), F.sum("n_bytes").alias("arrived_bytes"))
         )

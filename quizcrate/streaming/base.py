@@ -8,7 +8,6 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quizcrate.operators.joins import Keys, hot_keys, salted_join
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import cached, default_settings, new_output_folder, save_table
 from quizcrate.sources.images import ASSET_SCHEMA
@@ -86,7 +85,7 @@ class StreamJob(ABC):
 
     @cached_property
     def _arrived(self) -> Snapshot:
-        """The snapshot with the items and placements that have arrived so far."""
+        """The snapshot with the items and placements that have arrived so far, to tell the hot keys from."""
         return self._with_feeds(self.feeds.arrived)
 
     def _lookup(self, rows: DataFrame) -> DataFrame:
@@ -94,14 +93,6 @@ class StreamJob(ABC):
         return save_table(rows, new_output_folder(self.spark, "lookup"))
 
 
-def enrich(stream: DataFrame, lookup: DataFrame, on: Keys, like: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a stream to a static table, salting the keys that are hot in the batch table ``like``.
-
-    Adaptive execution is off in stateful queries, so nothing else would split such a key.
-    """
-    return salted_join(stream, lookup, on, hot_keys(like, on), how)
-
-
 def on_state_changes(stateful: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Call ``handle`` with the rows that each batch added or changed, and the batch's number.
 

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quizcrate.functions.scalars import is_after
 from quizcrate.operators.groups import top_per_group
-from quizcrate.operators.joins import skew_join
+from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.plans.entries import CONTAINER_KEY, containers, members, of_known_owners, owners
 from quizcrate.plans.profiles import COUNTS, profiles_from_counts, tally
 from quizcrate.runtime import cached
 from quizcrate.sinks.tables import AppendTable, KeyedTable
-from quizcrate.streaming.base import StreamJob, enrich, on_state_changes
+from quizcrate.streaming.base import StreamJob, on_state_changes
 
 
 class OwnerProfileStream(StreamJob):
@@ -35,7 +35,8 @@ class OwnerProfileStream(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         accounts = self._lookup(owners(self.snapshot))
-        entries = enrich(members(self._live), containers(self.snapshot), CONTAINER_KEY, like=members(self._arrived))
+        hot = hot_keys(members(self._arrived), "container_id")
+        entries = salted_join(members(self._live), containers(self.snapshot), CONTAINER_KEY, hot, "created_at")
         counted = entries.withColumns({"recent": is_after("created_at", self.rules.recent_after), "n": F.lit(1)})
 
         def upsert(changed: DataFrame, batch: int) -> None:

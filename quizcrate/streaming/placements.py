@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quizcrate.functions.bundle_json import RECORD_FIELDS, RECORD_SCHEMA
 from quizcrate.functions.scalars import render_kind
-from quizcrate.operators.joins import skew_join
+from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.plans.records import tagged_revisions
 from quizcrate.runtime import concurrently
 from quizcrate.sinks.tables import AppendTable, KeyedTable
-from quizcrate.streaming.base import StreamJob, enrich, on_state_changes
+from quizcrate.streaming.base import StreamJob, on_state_changes
 
 
 class _PlacementStream(StreamJob):
@@ -21,7 +21,7 @@ class _PlacementStream(StreamJob):
         return self._live["challenge_item"]
 
     def _enrich(self, stream: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        return enrich(stream, lookup, on, like=self._arrived["challenge_item"], how=how)
+        return salted_join(stream, lookup, on, hot_keys(self._arrived["challenge_item"], on), "createdAt", how)
 
 
 class ChallengeRecordStream(_PlacementStream):
