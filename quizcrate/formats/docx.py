@@ -22,13 +22,14 @@ _NAMESPACES = {
 _XMLNS = " ".join(f'xmlns:{prefix}="{uri}"' for prefix, uri in _NAMESPACES.items())
 _RELATIONSHIPS = f'{_XML}<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
 
+_HEADING = '<w:keepNext/><w:spacing w:before="{space}"/><w:outlineLvl w:val="{level}"/>'
 # Each paragraph style's name, paragraph properties and text properties.
 _STYLES = {
     "Normal": ("Normal", '<w:spacing w:after="120"/>', ""),
     "Title": ("Title", '<w:spacing w:after="240"/>', '<w:b/><w:sz w:val="48"/>'),
-    "Heading1": ("heading 1", '<w:keepNext/><w:spacing w:before="480"/><w:outlineLvl w:val="0"/>', '<w:b/><w:sz w:val="36"/>'),
-    "Heading2": ("heading 2", '<w:keepNext/><w:spacing w:before="320"/><w:outlineLvl w:val="1"/>', '<w:b/><w:sz w:val="28"/>'),
-    "Heading3": ("heading 3", '<w:keepNext/><w:spacing w:before="160"/><w:outlineLvl w:val="2"/>', "<w:b/>"),
+    "Heading1": ("heading 1", _HEADING.format(space=480, level=0), '<w:b/><w:sz w:val="36"/>'),
+    "Heading2": ("heading 2", _HEADING.format(space=320, level=1), '<w:b/><w:sz w:val="28"/>'),
+    "Heading3": ("heading 3", _HEADING.format(space=160, level=2), "<w:b/>"),
     "Option": ("Option", '<w:ind w:left="480"/>', ""),
     "RightOption": ("Right Option", '<w:ind w:left="480"/>', "<w:b/>"),
     "Note": ("Note", "", '<w:i/><w:color w:val="595959"/>'),

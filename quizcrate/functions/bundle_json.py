@@ -1,7 +1,7 @@
 """The JSON inside a bundle: records in ``items.json`` and the profile in ``metadata.json``.
 
-A record's JSON is built in two halves. The head depends only on the pool or challenge and the tail only
-on the revision, so each is encoded once, however many records share it.
+A record's JSON is built in three pieces. The head depends only on the pool or challenge, the body on the
+revision and the end on its tags, so each is encoded once, however many records share it.
 """
 
 from pyspark.sql import Column
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quizcrate.functions.scalars import ColumnLike, as_column
 
 HEAD_FIELDS = ["user_id", "context"]
-TAIL_FIELDS = ["item_id", "item_title", "item_doc", "explanation_doc", "tags"]
-RECORD_FIELDS = HEAD_FIELDS + TAIL_FIELDS
+BODY_FIELDS = ["item_id", "item_title", "item_doc", "explanation_doc"]
+RECORD_FIELDS = [*HEAD_FIELDS, *BODY_FIELDS, "tags"]
 RECORD_SCHEMA = (
     "user_id string, context string, item_id string, item_title string, item_doc string, "
     "explanation_doc string, tags array<string>"
@@ -36,25 +36,30 @@ PROFILE_TYPE = (
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def _object(fields: list[str]) -> Column:
-    return F.to_json(F.struct(*fields), _KEEP_NULLS)
+def _members(fields: list[str]) -> Column:
+    """The fields as JSON without the braces around them. No value here starts or ends with a brace."""
+    return F.btrim(F.to_json(F.struct(*fields), _KEEP_NULLS), F.lit("{}"))
 
 
 def json_head() -> Column:
     """``{"user_id":…,"context":…,`` from the columns of those names."""
-    return F.concat(F.rtrim(_object(HEAD_FIELDS), F.lit("}")), F.lit(","))
+    return F.concat(F.lit("{"), _members(HEAD_FIELDS), F.lit(","))
 
 
-def json_tail() -> Column:
-    """``"item_id":…,"tags":…}``. A null explanation is left out; every other null is written."""
-    unexplained = [field for field in TAIL_FIELDS if field != "explanation_doc"]
-    encoded = F.when(F.isnull("explanation_doc"), _object(unexplained)).otherwise(_object(TAIL_FIELDS))
-    return F.ltrim(encoded, F.lit("{"))
+def json_body() -> Column:
+    """``"item_id":…,"explanation_doc":…``. A null explanation is left out; every other null is written."""
+    unexplained = [field for field in BODY_FIELDS if field != "explanation_doc"]
+    return F.when(F.isnull("explanation_doc"), _members(unexplained)).otherwise(_members(BODY_FIELDS))
+
+
+def json_end() -> Column:
+    """``,"tags":…}``."""
+    return F.concat(F.lit(","), _members(["tags"]), F.lit("}"))
 
 
 def record_json() -> Column:
     """One element of ``items.json``, from the columns in ``RECORD_FIELDS``."""
-    return F.concat(json_head(), json_tail())
+    return F.concat(json_head(), json_body(), json_end())
 
 
 def nested_profile() -> Column:

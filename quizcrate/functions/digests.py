@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quizcrate.functions.scalars import ColumnLike
 
 
-def record_digest(head_digest: ColumnLike, tail_digest: ColumnLike) -> Column:
-    """A record's digest, from the ``xxhash64`` of the two halves of its JSON."""
-    return F.xxhash64(head_digest, tail_digest)
+def record_digest(head_digest: ColumnLike, body_digest: ColumnLike, end_digest: ColumnLike) -> Column:
+    """A record's digest, from the ``xxhash64`` of each piece of its JSON."""
+    return F.xxhash64(head_digest, body_digest, end_digest)
 
 
 def asset_digest(name: ColumnLike, content: ColumnLike) -> Column:

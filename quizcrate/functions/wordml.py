@@ -12,26 +12,26 @@ from quizcrate.functions.links import image_names
 from quizcrate.functions.scalars import ColumnLike, as_column
 
 _BLOCK_TYPE = "kind string, text string, tex string, src string, options array<string>, correct int, expects string"
-_NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
 _TEXT_START = '<w:t xml:space="preserve">'
 
 # TeX commands that stand for one character.
-_SYMBOLS = {
-    "alpha": "α", "beta": "β", "gamma": "γ", "delta": "δ", "theta": "θ", "lambda": "λ", "mu": "μ", "pi": "π",
-    "sigma": "σ", "phi": "φ", "omega": "ω", "Delta": "Δ", "cdot": "⋅", "times": "×", "div": "÷", "pm": "±",
-    "le": "≤", "leq": "≤", "ge": "≥", "geq": "≥", "ne": "≠", "neq": "≠", "approx": "≈", "infty": "∞",
-    "sum": "∑", "int": "∫", "to": "→",
-}
+_SYMBOLS = (
+    r"\alpha:α,\beta:β,\gamma:γ,\delta:δ,\theta:θ,\lambda:λ,\mu:μ,\pi:π,\sigma:σ,\phi:φ,\omega:ω,\Delta:Δ,"
+    r"\cdot:⋅,\times:×,\div:÷,\pm:±,\le:≤,\leq:≤,\ge:≥,\geq:≥,\ne:≠,\neq:≠,\approx:≈,\to:→,\infty:∞,\sum:∑,\int:∫"
+)
 _MATH_START, _MATH_END = '<m:r><m:t xml:space="preserve">', "</m:t></m:r>"
 _GROUP, _BASE, _SCRIPT = r"\{([^{}]*)\}", r"([\p{L}\p{N})]?)", r"(?:\{([^{}]*)\}|([\p{L}\p{N}]))"
-# TeX constructs and the Office Math that they become; brackets stand for the start and end of a text run.
-_STRUCTURES = {
-    rf"\\[dt]?frac{_GROUP}{_GROUP}": "]<m:f><m:num>[$1]</m:num><m:den>[$2]</m:den></m:f>[",
-    rf"\\sqrt{_GROUP}": ']<m:rad><m:radPr><m:degHide m:val="1"/></m:radPr><m:deg/><m:e>[$1]</m:e></m:rad>[',
-    rf"{_BASE}\^{_SCRIPT}": "]<m:sSup><m:e>[$1]</m:e><m:sup>[$2$3]</m:sup></m:sSup>[",
-    rf"{_BASE}_{_SCRIPT}": "]<m:sSub><m:e>[$1]</m:e><m:sub>[$2$3]</m:sub></m:sSub>[",
-}
-_NESTING_DEPTH = 4
+_NO_DEGREE = '<m:radPr><m:degHide m:val="1"/></m:radPr><m:deg/>'
+# For each TeX construct: a cheap sign of it, its pattern, and the Office Math that it becomes. Brackets
+# stand for the start and end of a run of text.
+_STRUCTURES = [
+    ("frac", rf"\\[dt]?frac{_GROUP}{_GROUP}", "]<m:f><m:num>[$1]</m:num><m:den>[$2]</m:den></m:f>["),
+    ("sqrt", rf"\\sqrt{_GROUP}", f"]<m:rad>{_NO_DEGREE}<m:e>[$1]</m:e></m:rad>["),
+    ("^", rf"{_BASE}\^{_SCRIPT}", "]<m:sSup><m:e>[$1]</m:e><m:sup>[$2$3]</m:sup></m:sSup>["),
+    ("_", rf"{_BASE}_{_SCRIPT}", "]<m:sSub><m:e>[$1]</m:e><m:sub>[$2$3]</m:sub></m:sSub>["),
+]
+_NESTING_DEPTH = 6
 
 FORMULA_START = "<m:oMath>"
 PICTURE_ID_START = '<wp:docPr id="'
@@ -72,19 +72,27 @@ def paragraph(text: ColumnLike, style: ColumnLike = "Normal") -> Column:
     return F.concat(start, lines, F.lit("</w:t></w:r></w:p>"))
 
 
+def _as_runs(markup: str) -> str:
+    return markup.replace("[", _MATH_START).replace("]", _MATH_END)
+
+
 def formula(tex: ColumnLike) -> Column:
     """A paragraph with an editable equation.
 
     Fractions, roots, powers, indices and common symbols are converted from the innermost outwards. Anything
     else stays visible as TeX.
     """
-    symbols = F.str_to_map(F.lit(",".join(f"\\{name}:{symbol}" for name, symbol in _SYMBOLS.items())))
+    symbols = F.str_to_map(F.lit(_SYMBOLS))
     commands_and_text = F.split(escape(tex), r"(?=\\)|(?<=[a-zA-Z])(?![a-zA-Z])")
     math = F.array_join(F.transform(commands_and_text, lambda part: F.coalesce(symbols[part], part)), "")
-    for pattern, markup in list(_STRUCTURES.items()) * _NESTING_DEPTH:
-        math = F.regexp_replace(math, pattern, markup.replace("[", _MATH_START).replace("]", _MATH_END))
-    equation = _between(f"<w:p><m:oMathPara>{FORMULA_START}{_MATH_START}", math, f"{_MATH_END}</m:oMath></m:oMathPara></w:p>")
-    return F.replace(equation, F.lit(_MATH_START + _MATH_END), F.lit(""))
+    rules = [[sign, pattern, _as_runs(markup)] for sign, pattern, markup in _STRUCTURES]
+    math = F.aggregate(
+        F.flatten(F.array_repeat(F.lit(rules), _NESTING_DEPTH)),
+        math,
+        lambda text, rule: F.when(text.contains(rule[0]), F.regexp_replace(text, rule[1], rule[2])).otherwise(text),
+    )
+    runs = F.replace(_between(_MATH_START, math, _MATH_END), F.lit(_MATH_START + _MATH_END), F.lit(""))
+    return _between(f"<w:p><m:oMathPara>{FORMULA_START}", runs, "</m:oMath></m:oMathPara></w:p>")
 
 
 def relationship_id(asset_name: ColumnLike) -> Column:
@@ -145,9 +153,10 @@ def question(link_prefix: str) -> Column:
     documents = F.array("item_doc", F.when(explained, F.col("explanation_doc")))
     headings = F.array(F.lit(""), F.when(explained, paragraph(F.lit("Explanation"), "Heading3")))
     tags = F.expr("nullif(array_join(array_distinct(array_remove(tags, '')), ', '), '')")
+    bodies = F.transform(documents, lambda document: document_body(document, "pictures", link_prefix))
     return _joined(
         paragraph(F.expr("coalesce(nullif(trim(item_title), ''), 'Untitled question')"), "Heading2"),
         pictures_in(F.concat_ws("\n", "item_title", "tags"), "pictures", link_prefix),
-        F.zip_with(headings, documents, lambda heading, text: _joined(heading, document_body(text, "pictures", link_prefix))),
+        F.zip_with(headings, bodies, lambda heading, body: _joined(heading, body)),
         paragraph(F.concat(F.lit("Tags: "), tags), "Note"),
     )

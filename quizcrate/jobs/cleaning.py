@@ -33,21 +33,25 @@ def clean_snapshot(snapshot: Snapshot, output: Location) -> DataFrame:
     spark, run = snapshot.spark, Run.begin(output)
     parents_first = TopologicalSorter({table: keys.values() for table, keys in FOREIGN_KEYS.items()})
     parents_first.prepare()
-    judged: dict[str, DataFrame] = {}
+    classified: dict[str, DataFrame] = {}
     with scratch_tables(spark) as stash:
 
-        def judge(table: str) -> None:
-            judged[table] = stash(_with_outcome(table, snapshot[table], judged))
+        def classify(table: str) -> None:
+            classified[table] = stash(_with_outcome(table, snapshot[table], classified))
 
         while ready := parents_first.get_ready():
-            concurrently(spark, *[partial(judge, table) for table in ready])
+            concurrently(spark, *[partial(classify, table) for table in ready])
             parents_first.done(*ready)
-        writes = [partial(write, run, *table) for table in judged.items() for write in (_write_clean, _write_quarantine)]
+        writes = [
+            partial(write, run, table, rows)
+            for table, rows in classified.items()
+            for write in (_write_clean, _write_quarantine)
+        ]
         written = union_all(concurrently(spark, *writes))
     return written.groupBy("table_name", "outcome").agg(F.sum("n_rows").alias("n_rows"))
 
 
-def _with_outcome(table: str, rows: DataFrame, judged: dict[str, DataFrame]) -> DataFrame:
+def _with_outcome(table: str, rows: DataFrame, classified: dict[str, DataFrame]) -> DataFrame:
     """The table's distinct rows, with the number of ``copies`` and the first copy's ``outcome``."""
     columns, foreign_keys, has_id = rows.columns, FOREIGN_KEYS[table], "id" in COLUMNS[table]
     required = ["id"] * has_id + [column for column in foreign_keys if column not in _NULLABLE_KEYS]
@@ -65,19 +69,19 @@ def _with_outcome(table: str, rows: DataFrame, judged: dict[str, DataFrame]) ->
 
     for column, parent in foreign_keys.items():
         found = f"_found_{column}"
-        clean_ids = judged[parent].where("outcome = 'clean'").selectExpr(f"id AS {column}", f"true AS {found}")
+        clean_ids = classified[parent].where("outcome = 'clean'").selectExpr(f"id AS {column}", f"true AS {found}")
         marked = skew_join(marked, clean_ids, column, "left")
         outcome = outcome.when(F.isnotnull(column) & F.isnull(found), "dangling")
     return marked.select(*columns, "copies", outcome.otherwise("clean").alias("outcome"))
 
 
-def _write_clean(run: Run, table: str, judged: DataFrame) -> DataFrame:
-    written = run.publish(table_folder(table), judged.where("outcome = 'clean'").drop("copies", "outcome"))
+def _write_clean(run: Run, table: str, classified: DataFrame) -> DataFrame:
+    written = run.publish(table_folder(table), classified.where("outcome = 'clean'").drop("copies", "outcome"))
     return written.selectExpr(f"'{table}' AS table_name", "'clean' AS outcome", "1L AS n_rows")
 
 
-def _write_quarantine(run: Run, table: str, judged: DataFrame) -> DataFrame:
+def _write_quarantine(run: Run, table: str, classified: DataFrame) -> DataFrame:
     first_and_further = F.expr("stack(2, outcome, 1L, 'repeated', copies - 1) AS (outcome, n_rows)")
-    counted = judged.select(*judged.drop("copies", "outcome").columns, first_and_further)
+    counted = classified.select(*classified.drop("copies", "outcome").columns, first_and_further)
     written = run.publish(f"quarantine/{table}", counted.where("outcome != 'clean' AND n_rows > 0"))
     return written.selectExpr(f"'{table}' AS table_name", "outcome", "n_rows")

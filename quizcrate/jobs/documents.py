@@ -8,15 +8,8 @@ from quizcrate.functions import wordml
 from quizcrate.functions.accounts import fill_path
 from quizcrate.functions.images import aspect_ratio, detected_format
 from quizcrate.functions.links import image_names, searchable
-from quizcrate.jobs.packing import (
-    Packer,
-    as_parts,
-    in_volumes,
-    packing,
-    volume_bundles,
-    with_image_content,
-    with_revision_text,
-)
+from quizcrate.jobs.packing import Packer, packing
+from quizcrate.jobs.parts import as_parts, in_volumes, volume_bundles, with_image_content, with_revision_text
 from quizcrate.operators.joins import skew_join
 from quizcrate.plans.records import cohort_containers, join_records, tagged_revisions
 from quizcrate.rules import DEFAULT_RULES, ExportRules
@@ -46,16 +39,15 @@ def render_bundle_documents(
     with packing(snapshot, output, rules, docx.DOCUMENT_LAYOUT) as packer:
         owners, revisions = packer.together(packer.admit_owners, lambda: _render_revisions(packer, assets))
         order = ["source", "context", "container_id", "created_at", "item_id"]
-        records = join_records(snapshot, cohort_containers(snapshot, owners), revisions).select(
-            "user_id", *order, "revision_no", "shown", "n_formulas", F.monotonically_increasing_id().alias("record_no")
-        )
-        records = packer.stash(in_volumes(packer.stash(records), order, questions_per_document))
+        records = join_records(snapshot, cohort_containers(snapshot, owners), revisions)
+        records = packer.numbered(records.select("user_id", *order, "revision_no", "shown", "n_formulas"), "record_no")
+        records = packer.stash(in_volumes(records, order, questions_per_document))
         volumes, images = packer.together(
             lambda: packer.stash(volume_bundles(owners, records)),
             lambda: packer.stash(records.selectExpr("bundle_id", "explode(shown) AS asset_name").distinct()),
         )
         names = volumes.select("bundle_id", "bundle")
-        receipts = packer.write(
+        receipts = packer.write_parts(
             _front_matter(volumes),
             _questions(records, names, revisions, questions_per_document),
             _media(with_image_content(images, names, assets)),
@@ -64,9 +56,9 @@ def render_bundle_documents(
 
 
 def _render_revisions(packer: Packer, assets: DataFrame) -> DataFrame:
-    """Each revision's markup as ``tail``, with the names of the images ``shown`` in it."""
+    """Each revision's markup as ``text``, with the names of the images ``shown`` in it."""
     prefix = packer.rules.link_prefix
-    revisions = packer.number_revisions(tagged_revisions(packer.snapshot))
+    revisions = packer.numbered(tagged_revisions(packer.snapshot), "revision_no")
     pictures = assets.where(detected_format("content").isin(*docx.PICTURE_FORMATS)).select(
         "asset_name", aspect_ratio("content").alias("aspect")
     )
@@ -76,13 +68,13 @@ def _render_revisions(packer: Packer, assets: DataFrame) -> DataFrame:
         .groupBy("revision_no")
         .agg(F.map_from_entries(F.collect_list(F.struct("asset_name", "aspect"))).alias("aspects"))
     )
-    rendered = packer.stash(
+    return packer.stash(
         revisions.join(per_revision, "revision_no", "left")
         .withColumn("pictures", F.transform_values("aspects", wordml.picture))
-        .withColumn("tail", wordml.question(prefix))
-        .select("revision_no", "item_id", "draft_of", "tail", F.map_keys("aspects").alias("shown"))
+        .withColumn("text", wordml.question(prefix))
+        .withColumn("n_formulas", F.regexp_count("text", F.lit(wordml.FORMULA_START)))
+        .selectExpr("revision_no", "item_id", "draft_of", "text", "n_formulas", "map_keys(aspects) AS shown")
     )
-    return rendered.withColumn("n_formulas", F.regexp_count("tail", F.lit(wordml.FORMULA_START)))
 
 
 def _front_matter(volumes: DataFrame) -> DataFrame:
@@ -98,11 +90,11 @@ def _questions(records: DataFrame, names: DataFrame, revisions: DataFrame, per_d
     container = F.struct("source", "context", "container_id")
     continues = container.eqNullSafe(F.lag(container).over(Window.partitionBy("bundle_id").orderBy("position")))
     heading = F.expr("concat(initcap(source), ': ', coalesce(nullif(trim(context), ''), 'untitled'))")
-    headed = records.select("bundle_id", "record_no", "revision_no", "position", F.when(~continues, heading).alias("heading"))
+    headed = records.withColumn("heading", F.when(~continues, heading))
     # Pictures need ids that differ within a document, so each gets its question's number in front.
     numbered_id = F.concat(F.lit(wordml.PICTURE_ID_START), F.expr(f"(position - 1) % {per_document:d} + 1"))
     markup = F.concat_ws(
-        "", wordml.paragraph("heading", "Heading1"), F.replace("tail", F.lit(wordml.PICTURE_ID_START), numbered_id)
+        "", wordml.paragraph("heading", "Heading1"), F.replace("text", F.lit(wordml.PICTURE_ID_START), numbered_id)
     )
     return as_parts(with_revision_text(headed, names, revisions), F.lit(docx.BODY_FILE), markup)
 

@@ -35,7 +35,7 @@ def import_bundles(spark: SparkSession, archive_folder: Location, output: Locati
     run = Run.begin(output)
     with scratch_tables(spark) as stash:
         contents = stash(_parse(pieces))
-        verdicts = stash(_judge(contents))
+        verdicts = stash(_verdicts(contents))
         profiles = verdicts.where("problem IS NULL").select("archive", *flat_profile("profile"))
         accepted = skew_join(contents, profiles.select("archive", "user_id", "username"), "archive")
         tables = {
@@ -58,19 +58,16 @@ def _parse(pieces: DataFrame) -> DataFrame:
         }
     )
     bad_items = is_items & F.expr("records IS NULL OR exists(records, record -> record IS NULL)")
-    misfit = F.when(bad_items | (is_metadata & F.isnull("profile.id")), F.expr("file_name || ' does not fit its schema'"))
-    return parsed.withColumn("error", F.coalesce("error", misfit)).selectExpr(
-        "path AS archive",
-        "file_name",
-        "error",
-        "profile",
-        "asset_name",
-        "nvl2(asset_name, content, NULL) AS content",
-        "records",
-    ).withColumn("record", F.explode_outer("records")).drop("records")
+    bad_metadata = is_metadata & F.isnull("profile.id")
+    misfit = F.when(bad_items | bad_metadata, F.expr("file_name || ' does not fit its schema'"))
+    checked = parsed.withColumns(
+        {"error": F.coalesce("error", misfit), "content": F.expr("nvl2(asset_name, content, NULL)")}
+    )
+    kept = ["file_name", "error", "profile", "asset_name", "content"]
+    return checked.selectExpr("path AS archive", *kept, "explode_outer(records) AS record")
 
 
-def _judge(contents: DataFrame) -> DataFrame:
+def _verdicts(contents: DataFrame) -> DataFrame:
     """Each archive with its ``profile``, and the ``problem`` that keeps it out, if any."""
     lacking = [f"if(bool_or(file_name <=> '{name}'), NULL, 'lacks {name}')" for name in (ITEMS_FILE, METADATA_FILE)]
     return contents.groupBy("archive").agg(

@@ -5,7 +5,7 @@ Each writes into a new folder under ``spark.checkpoint.dir`` and reports what it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizcrate.jobs import cleaning, documents, export, inspection, publishing, volumes
+from quizcrate.jobs import cleaning, documents, export, folders, inspection, publishing, volumes
 from quizcrate.layout import ARCHIVES_ONLY
 from quizcrate.runtime import new_output_folder
 from quizcrate.sources.images import read_assets
@@ -37,20 +37,20 @@ def write_owner_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_items_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each exported owner's ``items.json``, and count what the files hold."""
     output = new_output_folder(spark, "items")
-    return inspection.item_files(export.write_items_json(read_tables(spark, data_dir), output), output)
+    return inspection.item_files(folders.write_items_json(read_tables(spark, data_dir), output), output)
 
 
 def write_metadata_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each exported owner's ``metadata.json``, and parse the profiles back."""
     output = new_output_folder(spark, "metadata")
-    return inspection.metadata_files(export.write_metadata_json(read_tables(spark, data_dir), output), output)
+    return inspection.metadata_files(folders.write_metadata_json(read_tables(spark, data_dir), output), output)
 
 
 def copy_owner_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each exported owner's images into its folder, and list the copies."""
     output = new_output_folder(spark, "images")
-    folders = export.copy_owner_assets(read_tables(spark, data_dir), read_assets(spark, data_dir), output)
-    return inspection.image_files(folders, output)
+    written = folders.copy_owner_assets(read_tables(spark, data_dir), read_assets(spark, data_dir), output)
+    return inspection.image_files(written, output)
 
 
 def split_large_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

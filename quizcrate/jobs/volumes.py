@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 
 from quizcrate.functions.accounts import fill_path
-from quizcrate.jobs.packing import in_volumes, packing, volume_bundles
+from quizcrate.jobs.packing import Contents, packing
+from quizcrate.jobs.parts import in_volumes, volume_bundles
 from quizcrate.layout import ARCHIVES_ONLY, BundleLayout
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.sources.images import check_assets
 from quizcrate.sources.snapshot import Snapshot
 from quizcrate.storage import Location
 
+# Revisions are sorted once. Their numbers then stand in for their text in the far larger sort of records.
+_REVISION_ORDER = ["item_id", "item_title", "item_doc", "explanation_doc"]
+_RECORD_ORDER = ["source", "item_id", "context", "revision_no"]
+
 
 def split_large_bundles(
     snapshot: Snapshot,
@@ -27,27 +32,18 @@ def split_large_bundles(
     """
     snapshot.check()
     check_assets(assets)
-    # Sorting revisions once lets their number stand in for their text when the far more numerous records are.
-    by_content = ["item_id", "item_title", "item_doc", "explanation_doc"]
     with packing(snapshot, output, rules, layout) as packer:
-        owners, revisions = packer.together(packer.admit_owners, lambda: packer.encode_revisions(*by_content))
-        order = ["source", "item_id", "context", "revision_no"]
+        owners, revisions = packer.together(packer.admit_owners, lambda: packer.encode_revisions(*_REVISION_ORDER))
         records = packer.index_records(owners, revisions, "item_id", "context")
-        records = packer.stash(in_volumes(records, order, records_per_volume))
-        volumes, files = packer.together(
-            lambda: packer.stash(volume_bundles(owners, records)), lambda: packer.list_files(records, assets)
+        records = packer.stash(in_volumes(records, _RECORD_ORDER, records_per_volume))
+        files = packer.list_files(records, assets)
+        volumes = packer.stash(packer.measure(volume_bundles(owners, records), files))
+        receipts, _ = packer.together(
+            lambda: packer.write(volumes, Contents(volumes, records, revisions, files, assets)),
+            lambda: packer.report_missing(volumes, files),
         )
-        bundles, _ = packer.together(lambda: packer.measure(volumes, files), lambda: packer.report_missing(volumes, files))
-        receipts = packer.write_everything(bundles, records, revisions, files, assets)
-        manifest = bundles.join(receipts, "bundle").select(
-            "user_id",
-            "username",
-            "volume",
-            fill_path(layout.archive or layout.folder, "bundle").alias("path"),
-            "n_records",
-            "n_images",
-            "image_bytes",
-            "n_missing",
-            "n_bytes",
+        written = volumes.join(receipts, "bundle").withColumn("path", fill_path(layout.path, "bundle"))
+        manifest = written.select(
+            "user_id", "username", "volume", "path", "n_records", "n_images", "image_bytes", "n_missing", "n_bytes"
         )
         return packer.run.publish("volumes", manifest)

@@ -44,6 +44,11 @@ class BundleLayout:
     slice_bytes: int = 16 << 20
     shared_writes: bool = True
 
+    @property
+    def path(self) -> str:
+        """What a manifest points at: the archive or, failing that, the folder."""
+        return self.archive or self.folder
+
 
 DEFAULT_LAYOUT = BundleLayout()
 FOLDERS_ONLY = BundleLayout(archive=None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizcrate.functions.scalars import in_first_quarter
-from quizcrate.jobs.packing import in_owner_bundles, packing
+from quizcrate.jobs.packing import packing
 from quizcrate.layout import ARCHIVES_ONLY
 from quizcrate.models.fitted import Fitted, linear_score
 from quizcrate.rules import DEFAULT_RULES, ExportRules
@@ -30,12 +30,10 @@ def predict_archive_size(
     sizes from what is known before compressing. The report gives its median relative error on that pilot.
     """
     with packing(snapshot, output, rules, ARCHIVES_ONLY) as packer:
-        owners, revisions = packer.together(packer.admit_owners, packer.encode_revisions)
-        records = in_owner_bundles(packer.index_records(owners, revisions))
-        files = packer.list_files(records, assets)
-        bundles = packer.measure(owners, files).withColumn("pilot", in_first_quarter("user_id"))
-        receipts = packer.write_everything(bundles.where("pilot"), records, revisions, files, assets)
-        described = bundles.join(_distinct_bytes(records), "user_id", "left").join(receipts, "bundle", "left")
+        contents = packer.gather(assets)
+        bundles = packer.stash(contents.bundles.withColumn("pilot", in_first_quarter("user_id")))
+        receipts = packer.write(bundles.where("pilot"), contents)
+        described = bundles.join(_distinct_bytes(contents.records), "user_id", "left").join(receipts, "bundle", "left")
         sizes = checkpoint(described.select("user_id", "pilot", "total_bytes", "n_bytes", *_FEATURES).fillna(0))
 
     predicted = _predict(sizes)
@@ -47,7 +45,7 @@ def predict_archive_size(
 
 def _distinct_bytes(records: DataFrame) -> DataFrame:
     return (
-        records.groupBy("user_id", "source", "tail_digest")
+        records.groupBy("user_id", "source", "body_digest")
         .agg(F.min("json_bytes").alias("size"))
         .groupBy("user_id")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quizcrate.functions.scalars import ColumnLike, as_column, or_zero
 from quizcrate.operators.joins import Keys, key_list, skew_join
-from quizcrate.runtime import checkpoint
+from quizcrate.runtime import checkpoint, task_count
 
 
 def with_group_totals(rows: DataFrame, by: Keys, *totals: Column) -> DataFrame:
@@ -39,10 +39,10 @@ def with_running_totals(
     on its own and then shifted by what its group gathered in earlier ranges. Only a range's first group can
     have begun earlier, so the broadcast table of shifts has at most one row per range.
     """
-    group = ["_group", *key_list(by)]
+    group, n_ranges = ["_group", *key_list(by)], task_count(rows.sparkSession)
     # Range bounds come from a sample; the checkpoint fixes them for both passes below.
     ranged = checkpoint(
-        rows.repartitionByRange(*key_list(by), *order).withColumns(
+        rows.repartitionByRange(n_ranges, *key_list(by), *order).withColumns(
             {"_range": F.spark_partition_id(), "_group": F.lit(0)}
             | {name: as_column(amount).cast("long") for name, amount in amounts.items()}
         )
@@ -55,7 +55,9 @@ def with_running_totals(
         .dropna(how="all", subset=[f"_shift_{name}" for name in amounts])
     )
     so_far = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(shifts), ["_range", *group], "left").select(
+    # Hashing the range numbers would put several ranges in one task and leave other tasks idle.
+    one_range_each = ranged.repartitionById(n_ranges, "_range")
+    return one_range_each.join(F.broadcast(shifts), ["_range", *group], "left").select(
         *rows.columns,
         *[(or_zero(f"_shift_{name}") + or_zero(F.sum(name).over(so_far))).alias(name) for name in amounts],
     )

@@ -7,8 +7,10 @@ that could not be read.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quizcrate.functions.accounts import fill_path
 from quizcrate.functions.images import detected_format, extension, extension_agrees, stem
 from quizcrate.functions.links import image_names, searchable
+from quizcrate.layout import ARCHIVE_PATH, IMAGE_FOLDER
 from quizcrate.operators.joins import skew_join, union_all
 from quizcrate.plans.contents import record_facts, with_asset_facts
 from quizcrate.plans.delivery import exported_owners
@@ -100,6 +102,21 @@ def unreferenced_assets(snapshot: Snapshot, assets: DataFrame, rules: ExportRule
     )
 
 
+def case_collisions(snapshot: Snapshot, assets: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
+    """Archives, and images within one bundle, whose paths differ only in case.
+
+    They are distinct in the export, but overwrite each other when copied or unpacked on a file system that
+    ignores case, as most desktops do. ``n_colliding`` counts the paths in the clash, this one included.
+    """
+    owners = exported_owners(snapshot, rules)
+    archives = owners.select("user_id", F.lit("").alias("scope"), fill_path(ARCHIVE_PATH, "username").alias("path"))
+    images = with_asset_facts(linked_names(snapshot, owners, rules), assets).where("stored")
+    paths = archives.union(images.selectExpr("user_id", "user_id", f"'{IMAGE_FOLDER}' || asset_name"))
+    folded = checkpoint(paths.withColumn("folded", F.lower("path")))
+    clashes = folded.groupBy("scope", "folded").agg(F.count("*").alias("n_colliding")).where("n_colliding > 1")
+    return skew_join(folded, clashes, ["scope", "folded"]).select("user_id", "path", "n_colliding")
+
+
 def checksums(assets: DataFrame) -> DataFrame:
     """``(asset_name, n_bytes, sha256)`` of every file."""
     return assets.selectExpr(

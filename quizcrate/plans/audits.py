@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quizcrate.functions.bundle_json import parse_strictly
 from quizcrate.functions.scalars import is_after
 from quizcrate.operators.joins import skew_join, union_all
 from quizcrate.plans.delivery import vetted_owners
@@ -13,7 +14,7 @@ from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import local_table
 from quizcrate.sources.snapshot import COLUMNS, FOREIGN_KEYS, Snapshot
 
-_DOCUMENT_COLUMNS = {"itemDoc", "explanationDoc"}
+_DOCUMENT_COLUMNS = ("itemDoc", "explanationDoc")
 
 
 def _sums(rows: DataFrame, by: list[str], **amounts: str) -> DataFrame:
@@ -111,6 +112,26 @@ def dangling_key_audit(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def document_shape_audit(snapshot: Snapshot) -> DataFrame:
+    """How many questions and explanations are whole JSON, and so can be rendered as more than plain text.
+
+    ``shape`` is ``null``, ``empty``, ``plain_text``, ``json``, or ``broken_json`` for text that only starts
+    like a JSON object, as a document does that was cut off.
+    """
+    shape = """CASE WHEN text IS NULL THEN 'null'
+                    WHEN text = '' THEN 'empty'
+                    WHEN NOT startswith(text, '{') THEN 'plain_text'
+                    WHEN parsed IS NULL THEN 'broken_json'
+                    ELSE 'json' END"""
+    return (
+        snapshot["item_revision"]
+        .unpivot([], list(_DOCUMENT_COLUMNS), "field", "text")
+        .withColumn("parsed", parse_strictly("text", "map<string, string>"))
+        .groupBy("field", F.expr(f"{shape} AS shape"))
+        .agg(F.count("*").alias("n_rows"), F.expr("zeroifnull(sum(octet_length(text))) AS n_bytes"))
+    )
+
+
 def count_record_gap(snapshot: Snapshot, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Why a kept owner's item count differs from its number of records.
 

@@ -1,51 +1,62 @@
 """What each bundle will hold, worked out without moving any document or image.
 
-Revisions and containers are each reduced to a few facts: the size and hash of their half of a record's
+Revisions and containers are each reduced to a few facts: the size and hash of their share of a record's
 JSON, and the images that they link to. Only these facts go through the joins.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.functions.bundle_json import HEAD_FIELDS, TAIL_FIELDS, json_head, json_tail
+from quizcrate.functions.bundle_json import BODY_FIELDS, HEAD_FIELDS, json_body, json_end, json_head
 from quizcrate.functions.digests import asset_digest, multiset_digest, record_digest
 from quizcrate.functions.links import image_names, searchable
 from quizcrate.operators.joins import skew_join
 from quizcrate.plans.profiles import owner_profiles
-from quizcrate.plans.records import Cohort, cohort_containers, join_records, tagged_revisions
+from quizcrate.plans.records import Cohort, cohort_containers, join_records, revisions, with_tags
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import checkpoint
 from quizcrate.sources.snapshot import Snapshot
 
 
-def _describe(rows: DataFrame, half: str, json: Column, fields: list[str], rules: ExportRules) -> DataFrame:
+def _describe(rows: DataFrame, piece: str, json: Column, fields: list[str], rules: ExportRules) -> DataFrame:
     links = image_names(searchable(*fields), rules.link_prefix)
-    encoded = rows.withColumns({half: json, f"{half}_links": links})
-    return encoded.selectExpr("*", f"octet_length({half}) AS {half}_bytes", f"xxhash64({half}) AS {half}_digest")
+    return rows.withColumns({f"{piece}_json": json, f"{piece}_links": links}).selectExpr(
+        "*", f"octet_length({piece}_json) AS {piece}_bytes", f"xxhash64({piece}_json) AS {piece}_digest"
+    )
+
 
+def encoded_revisions(snapshot: Snapshot, rules: ExportRules, order: Sequence[str] = ()) -> DataFrame:
+    """Each revision row as ``text``, its share of a record's JSON, with the facts about it; sorted if asked.
 
-def encode_revisions(tagged: DataFrame, rules: ExportRules) -> DataFrame:
-    """Replace the content of tagged revisions by ``tail``, their half of a record's JSON, and facts about it."""
-    described = _describe(tagged, "tail", json_tail(), TAIL_FIELDS, rules)
-    return described.select("item_id", "draft_of", "tail", "tail_links", "tail_bytes", "tail_digest")
+    The facts are taken before the tags are joined, so a plan that does not select ``text`` shuffles none.
+    """
+    bodies = _describe(revisions(snapshot), "body", json_body(), BODY_FIELDS, rules)
+    rows = _describe(with_tags(bodies, snapshot), "end", json_end(), ["tags"], rules)
+    return (rows.orderBy(*order) if order else rows).selectExpr(
+        "item_id",
+        "draft_of",
+        "body_json || end_json AS text",
+        "body_links || end_links AS text_links",
+        "bigint(body_bytes) + end_bytes AS text_bytes",
+        "body_digest",
+        "end_digest",
+    )
 
 
-def record_facts(
-    snapshot: Snapshot, cohort: Cohort, rules: ExportRules, encoded: DataFrame | None = None
-) -> DataFrame:
+def record_facts(snapshot: Snapshot, cohort: Cohort, rules: ExportRules, encoded: DataFrame | None = None) -> DataFrame:
     """The cohort's records with ``links`` (image names, repeats included), ``json_bytes`` and ``digest``.
 
-    All other columns are there too, and cost nothing unless selected. ``encoded`` is the stored
-    result of ``encode_revisions``, for a caller who has one.
+    ``head_json`` and ``text``, which together are the JSON, cost nothing unless selected. ``encoded`` is a
+    stored copy of ``encoded_revisions``, for a caller who has one.
     """
     heads = _describe(cohort_containers(snapshot, cohort), "head", json_head(), HEAD_FIELDS, rules)
-    tails = encode_revisions(tagged_revisions(snapshot), rules) if encoded is None else encoded
-    return join_records(snapshot, heads, tails).withColumns(
-        {
-            "links": F.concat("head_links", "tail_links"),
-            "json_bytes": F.expr("bigint(head_bytes) + tail_bytes"),
-            "digest": record_digest("head_digest", "tail_digest"),
-        }
+    texts = encoded_revisions(snapshot, rules) if encoded is None else encoded
+    return (
+        join_records(snapshot, heads, texts)
+        .selectExpr("*", "head_links || text_links AS links", "head_bytes + text_bytes AS json_bytes")
+        .withColumn("digest", record_digest("head_digest", "body_digest", "end_digest"))
     )
 
 

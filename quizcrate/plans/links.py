@@ -51,9 +51,9 @@ def rewrite_asset_links(snapshot: Snapshot, assets: DataFrame, rules: ExportRule
     rows = _revision_texts(snapshot)
     may_link = F.col("text").contains(prefix)
     linking = rows.where(may_link).withColumn("names", image_names("text", prefix))
-    linking = linking.withColumn("list_key", F.unhex(F.sha2(searchable("names"), 256))).drop("text")
+    linking = linking.withColumn("list_key", F.sha(searchable("names"))).drop("text")
 
-    wanted = linking.select("list_key", F.explode_outer("names").alias("asset_name")).dropna()
+    wanted = linking.select("list_key", F.explode(F.array_distinct("names")).alias("asset_name"))
     unstored = (
         with_asset_facts(wanted, assets)
         .where("NOT stored")
@@ -77,12 +77,10 @@ def missed_asset_links(snapshot: Snapshot, assets: DataFrame, rules: ExportRules
     found = (
         _revision_texts(snapshot)
         .where("revision_id IS NOT NULL")
-        .select("revision_id", image_names("text", rules.link_prefix).alias("strict"), "text")
-        .select(
-            "revision_id",
-            F.size("strict").alias("n_strict"),
-            F.posexplode(F.concat("strict", loose_image_names("text", rules.link_prefix))).alias("index", "asset_name"),
-        )
+        .withColumn("strict", image_names("text", rules.link_prefix))
+        .withColumn("loose", loose_image_names("text", rules.link_prefix))
+        .withColumn("n_strict", F.size("strict"))
+        .selectExpr("revision_id", "n_strict", "posexplode(strict || loose) AS (index, asset_name)")
     )
     missed = (
         found.where("asset_name != ''")

@@ -133,6 +133,11 @@ def asset_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.asset_fanout(read_tables(spark, data_dir), read_assets(spark, data_dir))
 
 
+def case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives and images that would overwrite each other on a file system that ignores case."""
+    return assets.case_collisions(read_tables(spark, data_dir), read_assets(spark, data_dir))
+
+
 def duplicate_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images that were uploaded several times under different names."""
     return assets.duplicate_assets(read_assets(spark, data_dir))
@@ -173,6 +178,11 @@ def dangling_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.dangling_key_audit(read_tables(spark, data_dir))
 
 
+def document_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents are whole JSON, cut off, plain text or blank."""
+    return audits.document_shape_audit(read_tables(spark, data_dir))
+
+
 def count_record_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each kept owner's item count differs from its number of records."""
     return audits.count_record_gap(read_tables(spark, data_dir))

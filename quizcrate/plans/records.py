@@ -14,7 +14,7 @@ from quizcrate.plans.entries import containers, entries, members
 from quizcrate.plans.profiles import kept_ids
 from quizcrate.plans.tags import revision_labels, revision_tags
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.runtime import checkpoint
+from quizcrate.runtime import checkpoint, materialize
 from quizcrate.sources.snapshot import Snapshot
 
 MEMBER_KEY = ["source", "member_id"]
@@ -44,10 +44,14 @@ def revisions(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def tagged_revisions(snapshot: Snapshot) -> DataFrame:
-    """``revisions`` with ``tags``, which is null, never empty, for an untagged revision."""
+def with_tags(revision_rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add ``tags``, which is null, never empty, for an untagged revision."""
     tags = revision_tags(snapshot).selectExpr("revision_id AS item_id", "tags")
-    return skew_join(revisions(snapshot), tags, "item_id", "left")
+    return skew_join(revision_rows, tags, "item_id", "left")
+
+
+def tagged_revisions(snapshot: Snapshot) -> DataFrame:
+    return with_tags(revisions(snapshot), snapshot)
 
 
 def by_member(revision_rows: DataFrame) -> DataFrame:
@@ -62,9 +66,7 @@ def join_by_member(snapshot: Snapshot, entry_rows: DataFrame, keyed: DataFrame,
     return salted_join(entry_rows, keyed, MEMBER_KEY, hot, "container_id", how)
 
 
-def join_records(
-    snapshot: Snapshot, container_rows: DataFrame, revision_rows: DataFrame
-) -> DataFrame:
+def join_records(snapshot: Snapshot, container_rows: DataFrame, revision_rows: DataFrame) -> DataFrame:
     """One row per record, with every column of its container, member and revision.
 
     Work done on ``container_rows`` or ``revision_rows`` beforehand is done once instead of once per record.
@@ -79,13 +81,27 @@ def records(snapshot: Snapshot, cohort: Cohort = None) -> DataFrame:
 
 
 def requested_owner_items(snapshot: Snapshot, requested: str | DataFrame) -> DataFrame:
-    """The records of one owner, or of a table of ``user_id`` values, whatever their size."""
-    return records(snapshot, requested).select(*RECORD_FIELDS)
+    """The records of one owner, or of a table of ``user_id`` values, whatever their size.
+
+    A request usually covers a sliver of the bank. Each step is therefore stored before the next is planned:
+    knowing its true size, Spark filters the next large table with it instead of shuffling that table.
+    """
+    owned = materialize(entries(snapshot, materialize(cohort_containers(snapshot, requested))))
+    hot = hot_keys(owned, "member_id")
+    untagged = materialize(salted_join(owned, by_member(revisions(snapshot)), MEMBER_KEY, hot, "container_id"))
+
+    def reached(table: str, column: str) -> DataFrame:
+        return skew_join(snapshot[table], untagged.selectExpr(f"item_id AS {column}").distinct(), column, "left_semi")
+
+    narrowed = snapshot.with_tables(
+        item_revision=reached("item_revision", "id"), item_tag_mapping=reached("item_tag_mapping", "itemRevisionId")
+    )
+    return with_tags(untagged, narrowed).select(*RECORD_FIELDS)
 
 
 def owner_items(snapshot: Snapshot, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """The records of all kept owners."""
-    return requested_owner_items(snapshot, kept_ids(snapshot, rules))
+    return records(snapshot, kept_ids(snapshot, rules)).select(*RECORD_FIELDS)
 
 
 def owner_top_tags(snapshot: Snapshot, rules: ExportRules = DEFAULT_RULES, limit: int = 5) -> DataFrame:

@@ -3,7 +3,9 @@ WITH numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS n, 'https://assets\.example\.com/([a-zA-Z0-9_-]+-[0-9]+\.[a-zA-Z]+)' AS link, *
     FROM item_revision
 ),
-fields AS (SELECT n, id, link, unnest([1, 2, 3]) AS field, unnest([title, itemDoc, explanationDoc]) AS old FROM numbered),
+fields AS (
+    SELECT n, id, link, unnest([1, 2, 3]) AS field, unnest([title, itemDoc, explanationDoc]) AS old FROM numbered
+),
 pieces AS (
     SELECT n, field, generate_subscripts(regexp_split_to_array(old, link), 1) AS i,
            unnest(regexp_split_to_array(old, link)) AS lead, unnest(regexp_extract_all(old, link, 1)) AS asset_name

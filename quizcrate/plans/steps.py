@@ -4,7 +4,6 @@ Each is a view of the very plan that the export runs, over a folder of ``<table>
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quizcrate.functions.bundle_json import RECORD_FIELDS, record_json
 from quizcrate.functions.scalars import is_after

@@ -1,6 +1,5 @@
 """What jobs need from the Spark session: shared working space, lineage cuts and code on the executors."""
 
-import io
 import tempfile
 import threading
 import zipfile
@@ -11,7 +10,7 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +30,8 @@ def session_builder(app_name: str = "quizcrate") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64m")
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "65536")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -89,15 +90,24 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def save_table(frame: DataFrame, folder: Folder) -> DataFrame:
     """Write ``frame`` to a folder that does not exist yet, and return the stored table."""
     frame.write.parquet(folder.uri)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.uri)
+    return read_parquet(frame.sparkSession, [folder], frame.schema)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: it can be read a few columns at a time, and its size is known."""
+    return save_table(frame, new_output_folder(frame.sparkSession, "table"))
+
+
+def read_parquet(spark: SparkSession, folders: list[Folder], schema: StructType) -> DataFrame:
+    """The folders as one table, which is empty if there are none."""
+    if not folders:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*[folder.uri for folder in folders])
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Stash]:
-    """Yield a function that stores a frame as Parquet on shared storage until the block ends.
-
-    Unlike a checkpoint, such a table can be read a few columns at a time, and the planner knows its size.
-    """
+    """Yield a ``materialize`` whose tables are removed when the block ends."""
     shared = shared_folder(spark)
     with shared.temporary("scratch") as scratch:
         yield lambda frame: save_table(frame, shared / scratch / unique_name("table"))
@@ -135,11 +145,11 @@ def ship_package(spark: SparkSession) -> None:
         # A package that was itself imported from an archive came through --py-files.
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        packed = io.BytesIO()
+        # Spark serves the archive to executors from its own staging folder, which lasts as long as it does.
+        packed = Path(SparkFiles.getRootDirectory(), unique_name("package"), f"{package.name}-modules.zip")
+        packed.parent.mkdir(parents=True)
         with zipfile.ZipFile(packed, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        shared, name = shared_folder(spark), f"{unique_name(package.name)}.zip"
-        shared.write(name, packed.getvalue())
-        context.addPyFile(shared.path(name) if shared.is_mounted else (shared / name).uri)
+        context.addPyFile(str(packed))
         _shipped_to.add(context.applicationId)

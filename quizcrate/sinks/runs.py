@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quizcrate.runtime import save_table
+from quizcrate.runtime import read_parquet, save_table
 from quizcrate.storage import Folder, Location
 
 _RUNS = "runs"
@@ -49,7 +49,7 @@ class Run:
         """Store a Parquet table at ``<output>/<name>``. An earlier one stays until this one is complete."""
         self.save(f"staged/{name}", rows)
         self.release(name)
-        return rows.sparkSession.read.schema(rows.schema).parquet((self.output / name).uri)
+        return read_parquet(rows.sparkSession, [self.output / name], rows.schema)
 
     def release(self, name: str) -> None:
         """Replace ``<output>/<name>`` by this run's ``staged/<name>``, or by nothing if none was staged."""

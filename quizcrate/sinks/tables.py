@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quizcrate.operators.joins import Keys, key_list
-from quizcrate.runtime import Schema, as_struct, local_table
+from quizcrate.runtime import Schema, as_struct, read_parquet
 from quizcrate.storage import Folder, Location, unique_name
 
 _COMPLETE, _COMPACTED = "_COMPLETE", "_COMPACTED"
@@ -43,10 +43,7 @@ class AppendTable:
 
     def read(self, versions: list[int] | None = None) -> DataFrame:
         chosen = self.versions() if versions is None else versions
-        paths = [(self.folder / f"version={version}").uri for version in chosen]
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_parquet(self.spark, [self.folder / f"version={version}" for version in chosen], self.schema)
 
 
 class KeyedTable:

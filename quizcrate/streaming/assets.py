@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quizcrate.operators.joins import hot_keys, salted_join
 from quizcrate.plans.assets import linked_names
 from quizcrate.plans.profiles import owner_profiles
+from quizcrate.runtime import materialize
 from quizcrate.sinks.tables import KeyedTable
 from quizcrate.streaming.base import StreamJob, on_state_changes
 
@@ -25,10 +26,10 @@ class AssetArrivalStream(StreamJob):
         return self.readiness.read()
 
     def _writer(self) -> DataStreamWriter:
-        kept = self._lookup(owner_profiles(self.snapshot, self.rules).select("user_id"))
-        wanted = self._lookup(linked_names(self.snapshot, kept, self.rules).select("user_id", "asset_name"))
+        kept = materialize(owner_profiles(self.snapshot, self.rules).select("user_id"))
+        wanted = materialize(linked_names(self.snapshot, kept, self.rules).select("user_id", "asset_name"))
         needs = kept.unionByName(wanted, allowMissingColumns=True).groupBy("user_id")
-        needs = self._lookup(needs.agg(F.count("asset_name").alias("n_linked")))
+        needs = materialize(needs.agg(F.count("asset_name").alias("n_linked")))
         # Version 0 lists every owner with nothing arrived; batch n is version n + 1.
         self._upsert(needs.selectExpr("*", "0 AS n_arrived", "0 AS arrived_bytes"), 0)
 
@@ -43,7 +44,7 @@ class AssetArrivalStream(StreamJob):
             .groupBy("user_id")
             .agg(F.count("*").alias("n_arrived"), F.sum("n_bytes").alias("arrived_bytes"))
         )
-        return on_state_changes(progress, lambda changed, batch: self._upsert(changed.join(needs, "user_id"), batch + 1))
+        return on_state_changes(progress, lambda owners, batch: self._upsert(owners.join(needs, "user_id"), batch + 1))
 
     def _upsert(self, owners: DataFrame, version: int) -> None:
         rows = owners.selectExpr("*", "n_linked - n_arrived AS n_pending", "n_linked = n_arrived AS ready")

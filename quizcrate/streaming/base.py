@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.runtime import cached, default_settings, new_output_folder, save_table
+from quizcrate.runtime import cached, default_settings
 from quizcrate.sources.images import ASSET_SCHEMA
 from quizcrate.sources.snapshot import MEMBER_TABLES, SCHEMAS, Snapshot
 from quizcrate.storage import Folder, Location
@@ -62,7 +62,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
-        """The streaming plan with its sink."""
+        """The streaming plan with its sink. Derived static tables are stored here, not computed per batch."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with the arguments of ``DataStreamWriter.trigger``; by default once a minute."""
@@ -88,10 +88,6 @@ class StreamJob(ABC):
         """The snapshot with the items and placements that have arrived so far, to tell the hot keys from."""
         return self._with_feeds(self.feeds.arrived)
 
-    def _lookup(self, rows: DataFrame) -> DataFrame:
-        """Compute a static table once, instead of in every batch."""
-        return save_table(rows, new_output_folder(self.spark, "lookup"))
-
 
 def on_state_changes(stateful: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Call ``handle`` with the rows that each batch added or changed, and the batch's number.

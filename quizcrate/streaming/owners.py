@@ -13,7 +13,7 @@ from quizcrate.operators.groups import top_per_group
 from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.plans.entries import CONTAINER_KEY, containers, members, of_known_owners, owners
 from quizcrate.plans.profiles import COUNTS, profiles_from_counts, tally
-from quizcrate.runtime import cached
+from quizcrate.runtime import cached, materialize
 from quizcrate.sinks.tables import AppendTable, KeyedTable
 from quizcrate.streaming.base import StreamJob, on_state_changes
 
@@ -34,7 +34,7 @@ class OwnerProfileStream(StreamJob):
         return self.profiles.read()
 
     def _writer(self) -> DataStreamWriter:
-        accounts = self._lookup(owners(self.snapshot))
+        accounts = materialize(owners(self.snapshot))
         hot = hot_keys(members(self._arrived), "container_id")
         entries = salted_join(members(self._live), containers(self.snapshot), CONTAINER_KEY, hot, "created_at")
         counted = entries.withColumns({"recent": is_after("created_at", self.rules.recent_after), "n": F.lit(1)})
@@ -57,7 +57,8 @@ class _OwnerTimelineStream(StreamJob):
         """``owned`` gives each container's ``user_id``."""
 
     def _writer(self) -> DataStreamWriter:
-        owned = self._lookup(of_known_owners(containers(self.snapshot), self.snapshot).select(*CONTAINER_KEY, "user_id"))
+        with_account = of_known_owners(containers(self.snapshot), self.snapshot)
+        owned = materialize(with_account.select(*CONTAINER_KEY, "user_id"))
         return members(self._live).writeStream.foreachBatch(lambda rows, batch: self._fold(rows, owned, batch))
 
 
@@ -101,7 +102,7 @@ class QualifiedOwnerStream(_OwnerTimelineStream):
             .where("NOT (before <=> earliest)")
         )
         with cached(merged):
-            newly_qualified = merged.where(f"array_size(earliest) = {needed} AND zeroifnull(array_size(before)) < {needed}")
+            newly_qualified = merged.where(f"size(earliest) = {needed} AND zeroifnull(array_size(before)) < {needed}")
             # The queue comes first: until the summaries change, a replay finds the same owners.
             self.queue.append(newly_qualified.withColumn("batch", F.lit(batch)), batch)
             self._earliest.upsert(merged, batch)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quizcrate.functions.bundle_json import RECORD_FIELDS, RECORD_SCHEMA
+from quizcrate.functions.bundle_json import RECORD_SCHEMA
 from quizcrate.functions.scalars import render_kind
 from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.plans.records import tagged_revisions
-from quizcrate.runtime import concurrently
+from quizcrate.runtime import concurrently, materialize
 from quizcrate.sinks.tables import AppendTable, KeyedTable
 from quizcrate.streaming.base import StreamJob, on_state_changes
 
@@ -35,12 +35,13 @@ class ChallengeRecordStream(_PlacementStream):
         return self.records.read()
 
     def _writer(self) -> DataStreamWriter:
-        challenges = self.snapshot["challenge"].selectExpr("id AS challengeId", "ownerId AS user_id", "title AS context")
-        owned = skew_join(challenges, self.snapshot["app_user"].selectExpr("id AS user_id"), "user_id")
-        revisions = tagged_revisions(self.snapshot).withColumn("itemRevisionId", F.col("item_id"))
-        owned, revisions = concurrently(self.spark, lambda: self._lookup(owned), lambda: self._lookup(revisions))
+        snapshot = self.snapshot
+        challenges = snapshot["challenge"].selectExpr("id AS challengeId", "ownerId AS user_id", "title AS context")
+        owned = skew_join(challenges, snapshot["app_user"].selectExpr("id AS user_id"), "user_id")
+        revisions = tagged_revisions(snapshot).withColumn("itemRevisionId", F.col("item_id"))
+        owned, revisions = concurrently(self.spark, lambda: materialize(owned), lambda: materialize(revisions))
         records = self._enrich(self._enrich(self._placements, owned, "challengeId"), revisions, "itemRevisionId")
-        return records.selectExpr(*RECORD_FIELDS, "createdAt AS created_at").writeStream.foreachBatch(self.records.append)
+        return records.withColumnRenamed("createdAt", "created_at").writeStream.foreachBatch(self.records.append)
 
 
 class PlacementIntakeStream(_PlacementStream):
@@ -71,7 +72,7 @@ class PlacementIntakeStream(_PlacementStream):
         rows = self._placements.dropDuplicates()
         for column, parent in {"challengeId": "challenge", "itemRevisionId": "item_revision"}.items():
             ids = self.snapshot[parent].selectExpr(f"id AS {column}", f"true AS has_{parent}").distinct()
-            rows = self._enrich(rows, self._lookup(ids), column, "left")
+            rows = self._enrich(rows, materialize(ids), column, "left")
         checked = rows.selectExpr(
             "challengeId AS challenge_id",
             "itemRevisionId AS revision_id",

@@ -144,15 +144,18 @@ def small_rows() -> dict[str, list[tuple]]:
 
 
 _USERNAMES = [
-    *["plain", "Plain", "_under", ".dot", "two words ", "100%25", "naïve 図形", "a[1]*{b}:c", "x.zip", "é" * 125 + "x"],
-    *["quote\"'", "line ", "twin", "twin", None, "", "..", "../x", "back\\slash", "tab\t", "é" * 126],
+    *["plain", "Plain", "_under", ".dot", "two words ", "100%25", "naïve 図形", "a[1]*{b}:c", "x.zip"],
+    "é" * 125 + "x",
+    *["quote\"'", "line\u2028", "twin", "twin", None, "", "..", "../x", "back\\slash", "tab\t", "é" * 126],
 ]
 _ADDRESSES = [
-    *[None, "", " ", "no-at", "a@@b", "@b", "a@", "a b@c", "a@b\n", "\ta@b", " Mixed@Example.ORG ", "mixed@example.org"],
-    *["É@example.org", "é@example.org", *[f"chain{n}@example.org" for n in range(12)]],
+    *[None, "", " ", "no-at", "a@@b", "@b", "a@", "a b@c", "a@b\n", "\ta@b"],
+    *[" Mixed@Example.ORG ", "mixed@example.org", "É@example.org", "é@example.org"],
+    *[f"chain{n}@example.org" for n in range(12)],
 ]
 _TEXTS = [
-    *[None, "", " padded ", "plain words", 'say "why"\\', "one\r\ntwo\t\b\f\x00\x1f\x7f", " é図🙂", "￿", "\U00010000"],
+    *[None, "", " padded ", "plain words", 'say "why"\\', "one\r\ntwo\t\b\f\x00\x1f\x7f"],
+    *["\u2028é図🙂", "\uffff", "\U00010000"],
     *['},{"user_id":"x"}', "ends like a record},{", "<&>$1 %s", '{"blocks":[{"kind":"text","text":"cut of'],
     *[f"{HOST}fig-{n}.png" for n in range(6)],
     f"{HOST}fig-1.png{HOST}fig-2.png {HOST}fig-1.png?w=2 {HOST}fig-1.png",
@@ -160,21 +163,24 @@ _TEXTS = [
     f"{HOST}_x-3.png\n{HOST}empty-4.png\n{HOST}locked-6.png",
     f"{HOST}dir/fig-3.png {HOST}my.fig-1.png {HOST}-1.png {HOST} {HOST}dir/ {HOST}...",
     "http://assets.example.com/fig-2.png HTTPS://ASSETS.EXAMPLE.COM/spare-5.png https://assetsXexample.com/fig-1.png",
-    "https:\\/\\/assets.example.com\\/fig-4.png https://Other.Example:8080/x http://other.example./ https:// httpſ://a",
+    "https:\\/\\/assets.example.com\\/fig-4.png",
+    "https://Other.Example:8080/x http://other.example./ https:// httpſ://a",
 ]
-_TAGS = [None, "", "algebra", "Algebra", "algebra ", "geometry", "￿", "🧮", "a|b, c", f"{HOST}tag-7.png"]
+_TAGS = [None, "", "algebra", "Algebra", "algebra ", "geometry", "\uffff", "🧮", "a|b, c", f"{HOST}tag-7.png"]
 _ASSETS = [
     *[(f"fig-{n}.png", PNG + bytes([n]) * 50 * n) for n in range(1, 5)],
     *[("FIG-5.gif", b"GIF89a"), ("fig-5.jpeg", b"\xff\xd8\xff\xe0"), ("clip-1.mp4", b"film"), ("_x-3.png", b"GIF89a")],
     *[("empty-4.png", b""), ("also-empty", b""), ("locked-6.png", None), ("spare-5.png", PNG), ("tag-7.png", PNG)],
-    *[("id-8.png", b"<svg/>"), (".hidden", b"\x89P"), ("a b[1]%20é.SVG", b"<svg/>"), ("x.tar.gz", b"x"), ("a/b", b"x")],
+    *[("id-8.png", b"<svg/>"), (".hidden", b"\x89P"), ("a b[1]%20é.SVG", b"<svg/>")],
+    *[("x.tar.gz", b"x"), ("a/b", b"x")],
 ]
 
 
 def dirty_rows(seed: int) -> dict[str, list[tuple]]:
     """A random bank in which nulls, repeats, conflicts, dangling keys, hot keys and odd text are all common."""
     pick = (rng := random.Random(seed)).choice
-    edges = [CUTOFF, NEW, datetime(2024, 1, 15), datetime(2024, 3, 10, 2, 30), datetime(2023, 3, 1), datetime(1970, 1, 1)]
+    skipped_by_daylight_saving = datetime(2024, 3, 10, 2, 30)
+    edges = [datetime(1970, 1, 1), datetime(2023, 3, 1), CUTOFF, NEW, datetime(2024, 1, 15), skipped_by_daylight_saving]
     steps = [timedelta(minutes=30 * n, microseconds=m) for n in (-1, 0, 0, 1, 2, 3) for m in (-1, 0, 0, 1)]
 
     def time() -> datetime | None:
@@ -197,9 +203,9 @@ def dirty_rows(seed: int) -> dict[str, list[tuple]]:
     items, revisions, tags = ids("m", 120), ids("m", 110), ids("t", 25)
     names = dict(zip(users, _USERNAMES))
     kinds = ["ASSESSMENT", "LIVE", "VIDEO", "ASSESSMENT", "live", "VIDEO ", "", None]
-    accounts = [(user, names.get(user, f"user{n}"), pick(_ADDRESSES), pick(_ADDRESSES)) for n, user in enumerate(rows_for(users))]
+    accounts = [(user, names.get(user, f"user{n}")) for n, user in enumerate(rows_for(users))]
     tables = {
-        "app_user": accounts,
+        "app_user": [(*account, pick(_ADDRESSES), pick(_ADDRESSES)) for account in accounts],
         "pool": [(pool, some(users), pick(_TEXTS)) for pool in rows_for(pools)],
         "item": [(item, some(pools), time()) for item in rows_for(items)],
         "challenge": [(challenge, some(users), pick(_TEXTS), pick(kinds)) for challenge in rows_for(challenges)],

@@ -18,7 +18,8 @@ def test_export_from_another_working_directory(small_bank, tmp_path):
     (tmp_path / "images").mkdir()
     for row in small_bank.rows("FROM asset WHERE content IS NOT NULL"):
         (tmp_path / "images" / row["asset_name"]).write_bytes(row["content"])
-    launch = f"import runpy, sys; sys.path.append({str(Path(quizcrate.__file__).parents[1])!r}); runpy.run_module('quizcrate')"
+    repository = str(Path(quizcrate.__file__).parents[1])
+    launch = f"import runpy, sys; sys.path.append({repository!r}); runpy.run_module('quizcrate')"
     arguments = "export --snapshot snapshot --images images --output out --more-than 9".split()
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     environment["PYSPARK_SUBMIT_ARGS"] = "--master local[4] --conf spark.ui.enabled=false pyspark-shell"

@@ -25,7 +25,8 @@ def open_document(path):
     body = parts["word/document.xml"]
     shown = {targets[value] for blip in body.iterfind(".//{*}blip") for value in blip.attrib.values()}
     assert shown == files.keys() - parts.keys()
-    assert {name.rpartition(".")[2] for name in shown} <= {kind.get("Extension") for kind in parts["[Content_Types].xml"]}
+    declared = {kind.get("Extension") for kind in parts["[Content_Types].xml"]}
+    assert {name.rpartition(".")[2] for name in shown} <= declared
     return body, [files[name] for name in shown]
 
 
@@ -83,7 +84,8 @@ def test_a_question_with_every_kind_of_block(spark, tmp_path):
 
 
 def test_documents_of_dirty_text_are_well_formed_and_complete(dirty_bank, tmp_path):
-    rows = render_bundle_documents(dirty_bank.snapshot, dirty_bank.assets, tmp_path, questions_per_document=40).collect()
+    inputs = dirty_bank.snapshot, dirty_bank.assets
+    rows = render_bundle_documents(*inputs, tmp_path, questions_per_document=40).collect()
     left = {row["user_id"]: row["n_records"] for row in dirty_bank.rows(statement("bundle_totals"))}
     assert {row.user_id for row in rows} == left.keys() and len(rows) > len(left)
     for row in rows:

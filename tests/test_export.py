@@ -1,7 +1,6 @@
 """The export's files, read with the standard library."""
 
 import json
-import shutil
 from collections import defaultdict
 from dataclasses import replace
 
@@ -9,12 +8,15 @@ import pytest
 
 from quizcrate import ExportRules
 from quizcrate.jobs import inspection
-from quizcrate.jobs.export import export_bundles, update_export, write_items_json
+from quizcrate.jobs.export import export_bundles, update_export
+from quizcrate.jobs.folders import write_items_json
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import ARCHIVES_ONLY, DEFAULT_LAYOUT
 from quizcrate.runtime import local_table
+from quizcrate.sinks import runs
 from quizcrate.sources.snapshot import SnapshotError
 from quizcrate.statements import statement
+from quizcrate.storage import Folder
 from tests.banks import HOST, NEW, PNG, Bank, bag, small_rows
 from tests.helpers import AS_IF_HUGE, files_in, identities, settings, unzip
 
@@ -104,23 +106,36 @@ def test_a_rerun_replaces_only_its_own_owners_and_keeps_what_it_replaces(small_b
     assert (tmp_path / "runs/000002/superseded/unzipped/ed/stray.txt").read_text() == "ed"
 
 
-def test_a_stopped_export_is_finished_without_redoing_archives(small_bank, tmp_path):
-    inputs, output = (small_bank.snapshot, small_bank.assets), tmp_path / "out"
-    export_bundles(*inputs, tmp_path / "whole")
-    # What a run leaves when it is killed: no manifest, one receipt and a half, and a cut-off archive.
-    shutil.copytree(tmp_path / "whole", output, ignore=shutil.ignore_patterns("manifest", "task-*", "cy*"))
-    receipt = json.dumps({"run": 1, "bundle": "ada", "n_bytes": (output / "zipped/ada.zip").stat().st_size})
-    (output / "runs/000001/receipts/task.json").write_text(receipt + '\n{"run": 1, "bundle": "ed", "n_by')
-    (output / "zipped/ed.zip").write_bytes(b"PK\x03\x04")
+def test_a_stopped_export_is_finished_without_redoing_archives(small_bank, tmp_path, monkeypatch):
+    class Failing(Folder):
+        """Fails as the last bundle is put in place: that of ``ada``, the only one large enough to be sliced."""
+
+        def __reduce__(self):
+            return Failing, (self.uri,)
+
+        def move(self, source, target):
+            if target == "zipped/ada.zip":
+                raise OSError("the disk is full")
+            super().move(source, target)
+
+    output = tmp_path / "out"
+    arguments = small_bank.snapshot, small_bank.assets, output, ExportRules(), replace(DEFAULT_LAYOUT, slice_bytes=9000)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk is full"):
+        patched.setattr(runs, "Folder", Failing)
+        export_bundles(*arguments)
     before = identities(output / "zipped")
+    assert set(before) == {"cy.zip", "ed.zip"} and not (output / "manifest").exists()
+    # Made-up leftovers of a killed task: a cut-off archive and half a receipt.
+    (output / "zipped/ada.zip").write_bytes(b"PK\x03\x04")
+    (output / "runs/000001/receipts/task.json").write_text('{"run": 1, "bundle": "ada", "n_by')
 
-    resumed = update_export(*inputs, output)
+    resumed = update_export(*arguments)
 
-    assert dict(resumed.manifest.select("username", "run").collect()) == {"ada": 1, "cy": 2, "ed": 2}
-    assert files_in(output / "zipped") == files_in(tmp_path / "whole/zipped")
+    assert dict(resumed.manifest.select("username", "run").collect()) == {"ada": 2, "cy": 1, "ed": 1}
+    assert unzip(output / "zipped/ada.zip") == files_in(output / "unzipped/ada")
     finished = identities(output / "zipped")
-    assert finished["ada.zip"] == before["ada.zip"]
-    assert set(actions(update_export(*inputs, output)).values()) == {"unchanged"}
+    assert before.items() < finished.items()
+    assert set(actions(update_export(*arguments)).values()) == {"unchanged"}
     assert identities(output / "zipped") == finished
 
 
@@ -171,9 +186,9 @@ def test_items_can_be_written_alone(small_bank, tmp_path):
 
 
 def test_volumes_are_in_order_and_self_contained(spark, dirty_bank, tmp_path):
-    layout = replace(ARCHIVES_ONLY, slice_bytes=4000)
+    inputs, layout = (dirty_bank.snapshot, dirty_bank.assets), replace(ARCHIVES_ONLY, slice_bytes=4000)
     with settings(spark, AS_IF_HUGE):
-        manifest = split_large_bundles(dirty_bank.snapshot, dirty_bank.assets, tmp_path, records_per_volume=25, layout=layout)
+        manifest = split_large_bundles(*inputs, tmp_path, records_per_volume=25, layout=layout)
     fields = ("item_id", "context", "item_title", "item_doc", "explanation_doc")
     order = ", ".join(f"{field} NULLS FIRST" for field in fields)
     records = defaultdict(list)
@@ -183,7 +198,8 @@ def test_volumes_are_in_order_and_self_contained(spark, dirty_bank, tmp_path):
 
     volumes = manifest.collect()
     assert max(row.volume for row in volumes) > 3
-    assert sum(row.n_records for row in volumes) == sum(len(records[owner]) for owner in {row.user_id for row in volumes})
+    owners = {row.user_id for row in volumes}
+    assert sum(row.n_records for row in volumes) == sum(len(records[owner]) for owner in owners)
     for row in volumes:
         files, wanted = unzip(tmp_path / row.path), records[row.user_id][25 * (row.volume - 1) : 25 * row.volume]
         assert row.path == f"zipped/{row.username}/{row.volume}.zip"

@@ -69,7 +69,8 @@ def test_render_types_beat_the_commonest_type(sample_bank):
     assert tuple(fitted.report.first()) == pytest.approx((len(tested), accuracy, baseline))
 
     wrong = F.when(in_first_quarter("id"), "VIDEO").otherwise(F.col("renderType"))
-    misled = sample_bank.snapshot.with_tables(challenge=sample_bank.snapshot["challenge"].withColumn("renderType", wrong))
+    snapshot = sample_bank.snapshot
+    misled = snapshot.with_tables(challenge=snapshot["challenge"].withColumn("renderType", wrong))
     again = infer_render_type(misled).predictions.select("challenge_id", "predicted")
     assert dict(again.collect()) == {row.challenge_id: row.predicted for row in rows}
 

@@ -97,7 +97,7 @@ def least_connected(edges):
 
 @pytest.mark.parametrize("edges_per_contraction", [1, 1000])
 def test_connected_components_of_chains_stars_and_loops(spark, edges_per_contraction):
-    names = [f"{letter}{n}" for letter in "aZ￿🙂" for n in range(50)]
+    names = [f"{letter}{n}" for letter in "aZ\uffff🙂" for n in range(50)]
     random.Random(0).shuffle(names)
     edges = [*zip(names[:120], names[1:120]), *[(names[120], leaf) for leaf in names[120:180]]]
     edges += [(names[180], names[181]), (names[181], names[180]), (names[190], names[190])]

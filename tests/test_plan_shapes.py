@@ -5,8 +5,8 @@ import re
 import pytest
 
 from quizcrate.catalog import queries_in
-from quizcrate.plans import assets, profiles, queries, records
-from tests.helpers import plan_of, run_ahead
+from quizcrate.plans import assets, contents, profiles, queries, records
+from tests.helpers import AS_IF_HUGE, plan_of, run_ahead, settings
 
 PLANS = queries_in(queries)
 # These end in a global aggregate of a few partial rows, or in a window over calendar months.
@@ -32,12 +32,15 @@ def test_profiles_read_no_titles_and_no_revisions(small_bank):
 
 
 def test_the_cutoff_and_a_requested_id_reach_the_scans(small_bank):
-    assert len(re.findall(r"PushedFilters.*GreaterThan\(createdAt", plan_of(profiles.recent_counts(small_bank.snapshot)))) == 2
-    plan = plan_of(records.requested_owner_items(small_bank.snapshot, "u1"))
+    plan = plan_of(profiles.recent_counts(small_bank.snapshot))
+    assert len(re.findall(r"PushedFilters.*GreaterThan\(createdAt", plan)) == 2
+    plan = plan_of(records.cohort_containers(small_bank.snapshot, "u1"))
     assert len(re.findall(r"PushedFilters.*EqualTo\((id|ownerId),u1\)", plan)) == 3
 
 
-def test_link_reports_move_no_documents_or_images(small_bank):
-    plan = plan_of(assets.owner_asset_refs(small_bank.snapshot, small_bank.assets))
+@pytest.mark.parametrize("report", [assets.owner_asset_refs, contents.bundle_size_forecast])
+def test_reports_on_bundles_move_no_documents_or_images(spark, small_bank, report):
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(report(small_bank.snapshot, small_bank.assets))
     moved = re.findall(r"Exchange\nInput.*", plan)
-    assert moved and not any(re.search("item_doc|itemDoc|content", columns) for columns in moved)
+    assert moved and not any(re.search(r"\b(item_doc|itemDoc|body_json|text|content)#", columns) for columns in moved)

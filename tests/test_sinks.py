@@ -55,8 +55,9 @@ def test_bundles_survive_tasks_that_die_halfway(spark, tmp_path):
 
 @pytest.mark.parametrize("bundle, file_name", [("../outside", "a"), ("inside", "../../a")])
 def test_paths_cannot_leave_the_output(spark, tmp_path, bundle, file_name):
+    escaping = local_table(spark, [(bundle, WHOLE, file_name, 0, b"")], PARTS)
     with pytest.raises(Exception, match="out of its folder"):
-        write_bundles(local_table(spark, [(bundle, WHOLE, file_name, 0, b"")], PARTS), Run.begin(tmp_path), DEFAULT_LAYOUT)
+        write_bundles(escaping, Run.begin(tmp_path), DEFAULT_LAYOUT)
 
 
 def test_a_replayed_version_is_appended_once(spark, tmp_path):
