@@ -1,6 +1,7 @@
-"""Connected components and PageRank as repeated joins, checkpointed after every iteration."""
+"""Connected components and PageRank as repeated joins, stored on shared storage after every iteration."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizcrate.operators.joins import skew_join, union_all
-from quizcrate.runtime import cached, checkpoint, ship_package, task_count
+from quizcrate.runtime import cached, checkpoint, materialize, ship_package, task_count
 
 EDGES_PER_CONTRACTION = 1_000_000
 EDGES_PER_LANE = 100_000
@@ -37,10 +38,9 @@ def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PE
     edges = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     edges = edges.where("high > low")
     while True:
-        nearby = edges.hint("rebalance", "high")
-        edges = checkpoint(
-            nearby.mapInArrow(lambda batches: _collapse(batches, edges_per_contraction), edges.schema)
-        )
+        collapsed = edges.hint("rebalance", "high").mapInArrow(partial(_collapse, edges_per_contraction), edges.schema)
+        # A checkpoint would keep the plan's size estimate, which each self-join squares until planning stalls.
+        edges = materialize(collapsed)
         if _only_stars(edges):
             return edges.toDF("node", "root")
         edges = _small_star(_large_star(edges))
@@ -67,7 +67,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return skew_join(edges, least, "high").select(follower, "least").toDF("high", "low").distinct()
 
 
-def _collapse(batches: Iterator[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:
+def _collapse(most_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's edges by stars, taking no more than ``most_edges`` of them at a time."""
     held = None
     for batch in batches:
@@ -116,8 +116,9 @@ def page_rank(
         return nodes.selectExpr("node", "0D AS score")
 
     # The edges are partitioned once and stay in place; only the waves move. A node with many outgoing edges
-    # has them spread over several lanes, and sends its amount to each.
-    partitioning = (min(task_count(edges.sparkSession), 1 + n_edges // edges_per_lane), "node", "lane")
+    # has them spread over several lanes, and sends its amount to each. The planner would shuffle a single
+    # partition again, so there are at least two.
+    partitioning = (max(min(task_count(edges.sparkSession), n_edges // edges_per_lane), 2), "node", "lane")
     waves = [nodes.selectExpr("node", "lanes", "1D AS amount")]
     with cached(_routes(edges, nodes).repartition(*partitioning).sortWithinPartitions("node", "lane")) as routes:
         for _ in range(iterations):

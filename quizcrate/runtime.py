@@ -6,8 +6,9 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
@@ -57,14 +58,16 @@ def shared_folder(spark: SparkSession) -> Folder:
     Only a single-machine session may leave the setting out: on a cluster, a temporary folder would be
     lost with its machine and hidden from all the others.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir() or ""
+        if configured and PurePosixPath(urlsplit(configured).path or "/").as_posix() not in current:
+            context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quizcrate-"))
-    return Folder(context.getCheckpointDir())
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="quizcrate-"))
+        return Folder(context.getCheckpointDir())
 
 
 def new_output_folder(spark: SparkSession, label: str) -> Folder:
