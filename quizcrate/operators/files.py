@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,8 @@ from quizcrate.runtime import ship_package, task_count
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 8 << 20
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share rows that stand for files among all tasks.
@@ -21,14 +24,42 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *by)
 
 
-def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
-) -> DataFrame:
+def spread_sorted(rows: DataFrame, *by: str) -> DataFrame:
+    """Like ``spread``, with each partition sorted by all columns and closed by a row of nulls.
+
+    The first column must not be null otherwise. Read the partitions through ``until_closed``.
+    """
+    n_tasks, (first, *others) = task_count(rows.sparkSession), rows.columns
+    closing = rows.sparkSession.range(0, n_tasks, numPartitions=1).selectExpr("int(id) AS _task")
+    return (
+        rows.withColumn("_task", F.pmod(F.hash(*by), n_tasks))
+        .unionByName(closing, allowMissingColumns=True)
+        .repartitionById(n_tasks, "_task")
+        .sortWithinPartitions(F.asc_nulls_last(first), *others)
+        .drop("_task")
+    )
+
+
+def until_closed(batches: Batches) -> Batches:
+    """The batches of a ``spread_sorted`` partition. Raises instead of ending if its closing row is missing.
+
+    When an executor dies between two batches, its Python worker sees an ordinary end of input. Without this
+    check, the worker would take the rows so far for all, and publish a file that is cut short.
+    """
+    closed = False
+    for batch in filter(len, batches):
+        closed = batch.column(0).null_count > 0
+        yield batch[:-1] if closed else batch
+    if not closed:
+        raise EOFError("the partition's rows ended early")
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[tuple] | None], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain tuples, which are sent back in bounded batches."""
     ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: _pack(work(batches), arrow_schema), struct)
+    return rows.mapInArrow(lambda batches: _pack(work(batches) or (), arrow_schema), struct)
 
 
 def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -36,12 +67,12 @@ def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str)
     return map_batches(rows, lambda batches: (out for row in tuples(batches) for out in work(*row)), schema)
 
 
-def for_each_partition(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+def for_each_partition(rows: DataFrame, work: Callable[[Batches], None]) -> None:
     """Run ``work`` now on each partition's batches, for its effect. It must be safe to run twice."""
-    map_batches(rows, lambda batches: work(batches) or (), "unused int").write.format("noop").mode("append").save()
+    map_batches(rows, work, "unused int").write.format("noop").mode("append").save()
 
 
-def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def tuples(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 

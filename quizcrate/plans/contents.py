@@ -66,10 +66,10 @@ def with_asset_facts(rows: DataFrame, assets: DataFrame) -> DataFrame:
     Adds ``listed`` (the store has the name), ``stored`` (and can read it), and for stored images
     ``n_bytes`` and ``asset_digest``.
     """
-    facts = assets.selectExpr("*", "true AS listed", "bigint(octet_length(content)) AS n_bytes").select(
+    facts = assets.select(
         "asset_name",
-        "listed",
-        "n_bytes",
+        F.lit(True).alias("listed"),
+        F.octet_length("content").cast("long").alias("n_bytes"),
         F.when(F.isnotnull("content"), asset_digest("asset_name", "content")).alias("asset_digest"),
     )
     return skew_join(rows, facts, "asset_name", "left").withColumns(

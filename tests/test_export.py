@@ -180,9 +180,13 @@ def test_an_archive_error_fails_the_job(small_bank, tmp_path):
     assert not (tmp_path / "manifest").exists()
 
 
-def test_items_can_be_written_alone(small_bank, tmp_path):
+def test_an_update_restores_folders_that_were_rewritten_with_items_alone(small_bank, tmp_path):
+    export_bundles(small_bank.snapshot, small_bank.assets, tmp_path)
+    complete = files_in(tmp_path / "unzipped")
     write_items_json(small_bank.snapshot, tmp_path)
     assert set(files_in(tmp_path / "unzipped")) == {f"{name}/items.json" for name in ("ada", "cy", "ed")}
+    update_export(small_bank.snapshot, small_bank.assets, tmp_path)
+    assert files_in(tmp_path / "unzipped") == complete
 
 
 def test_volumes_are_in_order_and_self_contained(spark, dirty_bank, tmp_path):

@@ -1,16 +1,21 @@
 """The sinks under retries, replays and failures."""
 
+import json
+from itertools import islice
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quizcrate.layout import DEFAULT_LAYOUT
+from quizcrate.operators.files import map_batches
 from quizcrate.runtime import local_table
+from quizcrate.sinks import bundles
 from quizcrate.sinks.bundles import WHOLE, write_bundles
 from quizcrate.sinks.runs import Run
 from quizcrate.sinks.tables import AppendTable, KeyedTable
 from quizcrate.storage import Folder
-from tests.helpers import files_in, unzip
+from tests.helpers import files_in, settings, unzip
 
 PARTS = "bundle string, slice int, file_name string, position long, content binary"
 
@@ -53,6 +58,25 @@ def test_bundles_survive_tasks_that_die_halfway(spark, tmp_path):
     assert {folder: files_in(tmp_path / "runs/000002/superseded" / folder) for folder in earlier} == earlier
 
 
+def test_a_worker_whose_executor_dies_publishes_nothing_cut_short(spark, tmp_path, monkeypatch):
+    def losing_the_executor(rows, work, schema):
+        """In each first attempt, the input just stops after one batch, and whatever is returned is lost."""
+
+        def attempt(batches):
+            if TaskContext.get().attemptNumber() == 0:
+                list(work(islice(batches, 1)))
+                raise OSError("executor lost")
+            return work(batches)
+
+        return map_batches(rows, attempt, schema)
+
+    monkeypatch.setattr(bundles, "map_batches", losing_the_executor)
+    rows = local_table(spark, [("ada", WHOLE, "items.json", n, b"%d" % n) for n in range(20)], PARTS)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        write_bundles(rows, Run.begin(tmp_path), DEFAULT_LAYOUT)
+    assert json.loads(unzip(tmp_path / "zipped/ada.zip")["items.json"]) == list(range(20))
+
+
 @pytest.mark.parametrize("bundle, file_name", [("../outside", "a"), ("inside", "../../a")])
 def test_paths_cannot_leave_the_output(spark, tmp_path, bundle, file_name):
     escaping = local_table(spark, [(bundle, WHOLE, file_name, 0, b"")], PARTS)
