@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quizcrate.operators.joins import Keys, key_list
+from quizcrate.operators.joins import Keys, key_list, skew_join
 from quizcrate.runtime import Schema, as_struct, read_parquet
 from quizcrate.storage import Folder, Location, unique_name
 
@@ -66,13 +66,16 @@ class KeyedTable:
     def next_version(self) -> int:
         return 1 + next(self._log.versions(), -1)
 
-    def has(self, version: int) -> bool:
-        return self._log.has(version)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later upserts do not change the returned frame.
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not change the returned frame."""
+        ``only`` holds some of the key's columns. Rows that match none of its rows are dropped before merging.
+        """
         live = self._live_versions()
-        return self._newest(self._log.read(live), merge=len(live) > 1).select(*self.columns)
+        changes = self._log.read(live)
+        if only is not None:
+            changes = skew_join(changes, only, only.columns, "left_semi")
+        return self._newest(changes, merge=len(live) > 1).select(*self.columns)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows`` by key. A true ``_deleted`` column, if there is one, removes the key."""

@@ -17,11 +17,11 @@ from quizcrate.storage import Folder, Location
 _FEED_SCHEMAS = SCHEMAS | {"asset": ASSET_SCHEMA}
 
 # State that is never expired outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
+# Changelog checkpointing stays off: in Spark 4.1.2 a killed task can leave such a store unable to load.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

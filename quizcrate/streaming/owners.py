@@ -128,7 +128,8 @@ class EditingSessionStream(_OwnerTimelineStream):
             reach = fragments.groupBy("user_id").agg(
                 F.expr(f"min(started_at) - {self._gap} AS since"), F.expr(f"max(ended_at) + {self._gap} AS until")
             )
-            nearby = self.sessions.read().join(reach, "user_id").where("ended_at >= since AND started_at <= until")
+            stored = self.sessions.read(only=reach.select("user_id"))
+            nearby = stored.join(reach, "user_id").where("ended_at >= since AND started_at <= until")
             spans = nearby.selectExpr(*fragments.columns, "true AS stored").union(fragments.selectExpr("*", "false"))
             self.sessions.upsert(self._merge(spans), batch)
 

@@ -10,7 +10,7 @@ from quizcrate.functions.bundle_json import RECORD_SCHEMA
 from quizcrate.functions.scalars import render_kind
 from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.plans.records import tagged_revisions
-from quizcrate.runtime import concurrently, materialize
+from quizcrate.runtime import concurrently, materialize, scratch_tables
 from quizcrate.sinks.tables import AppendTable, KeyedTable
 from quizcrate.streaming.base import StreamJob, on_state_changes
 
@@ -40,8 +40,16 @@ class ChallengeRecordStream(_PlacementStream):
         owned = skew_join(challenges, snapshot["app_user"].selectExpr("id AS user_id"), "user_id")
         revisions = tagged_revisions(snapshot).withColumn("itemRevisionId", F.col("item_id"))
         owned, revisions = concurrently(self.spark, lambda: materialize(owned), lambda: materialize(revisions))
-        records = self._enrich(self._enrich(self._placements, owned, "challengeId"), revisions, "itemRevisionId")
-        return records.withColumnRenamed("createdAt", "created_at").writeStream.foreachBatch(self.records.append)
+
+        def append(placements: DataFrame, batch: int) -> None:
+            # Stored, the batch has a known size, so a small one is broadcast and the documents are only scanned.
+            with scratch_tables(self.spark) as stash:
+                placed = stash(placements)
+                hot = hot_keys(placed, "itemRevisionId")
+                records = salted_join(placed, revisions, "itemRevisionId", hot, "challengeId")
+                self.records.append(records.withColumnRenamed("createdAt", "created_at"), batch)
+
+        return self._enrich(self._placements, owned, "challengeId").writeStream.foreachBatch(append)
 
 
 class PlacementIntakeStream(_PlacementStream):
@@ -69,7 +77,7 @@ class PlacementIntakeStream(_PlacementStream):
         return self.accepted.read().union(self.quarantine.read())
 
     def _writer(self) -> DataStreamWriter:
-        rows = self._placements.dropDuplicates()
+        rows = self._placements
         for column, parent in {"challengeId": "challenge", "itemRevisionId": "item_revision"}.items():
             ids = self.snapshot[parent].selectExpr(f"id AS {column}", f"true AS has_{parent}").distinct()
             rows = self._enrich(rows, materialize(ids), column, "left")
@@ -84,7 +92,7 @@ class PlacementIntakeStream(_PlacementStream):
             self.accepted.append(new_rows.where("status = 'accepted'"), batch)
             self.quarantine.append(new_rows.where("status != 'accepted'"), batch)
 
-        return on_state_changes(checked, route)
+        return on_state_changes(checked.dropDuplicates(["challenge_id", "revision_id", "created_at"]), route)
 
 
 class DailyPlacementStream(_PlacementStream):
