@@ -11,7 +11,7 @@ from quizcrate.layout import ITEMS_FILE, METADATA_FILE
 from quizcrate.operators.joins import skew_join
 from quizcrate.runtime import concurrently, scratch_tables
 from quizcrate.sinks.runs import Run
-from quizcrate.sources.archives import image_name, list_archives, read_archives
+from quizcrate.sources.archives import image_name, list_archives, read_any_archives
 from quizcrate.storage import Location
 
 
@@ -31,7 +31,7 @@ def import_bundles(spark: SparkSession, archive_folder: Location, output: Locati
     An archive is taken whole or not at all. One that is broken, lacks a JSON file, or holds JSON that does
     not fit the schema is listed in the quarantine with its ``problem``, and the job goes on.
     """
-    pieces = read_archives(list_archives(spark, archive_folder), archive_folder)
+    pieces = read_any_archives(list_archives(spark, archive_folder), archive_folder)
     run = Run.begin(output)
     with scratch_tables(spark) as stash:
         contents = stash(_parse(pieces))

@@ -39,7 +39,7 @@ def split_large_bundles(
         files = packer.list_files(records, assets)
         volumes = packer.stash(packer.measure(volume_bundles(owners, records), files))
         receipts, _ = packer.together(
-            lambda: packer.write(volumes, Contents(volumes, records, revisions, files, assets)),
+            lambda: packer.write(Contents(volumes, records, revisions, files, assets)),
             lambda: packer.report_missing(volumes, files),
         )
         written = volumes.join(receipts, "bundle").withColumn("path", fill_path(layout.path, "bundle"))

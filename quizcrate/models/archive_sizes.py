@@ -1,5 +1,7 @@
 """Forecasting compressed archive sizes from a pilot export."""
 
+from dataclasses import replace
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -32,7 +34,7 @@ def predict_archive_size(
     with packing(snapshot, output, rules, ARCHIVES_ONLY) as packer:
         contents = packer.gather(assets)
         bundles = packer.stash(contents.bundles.withColumn("pilot", in_first_quarter("user_id")))
-        receipts = packer.write(bundles.where("pilot"), contents)
+        receipts = packer.write(replace(contents, bundles=bundles.where("pilot")))
         described = bundles.join(_distinct_bytes(contents.records), "user_id", "left").join(receipts, "bundle", "left")
         sizes = checkpoint(described.select("user_id", "pilot", "total_bytes", "n_bytes", *_FEATURES).fillna(0))
 

@@ -29,9 +29,16 @@ _FREE_TEXT = {
 }
 
 
+def _links_per_record(snapshot: Snapshot, cohort: Cohort, rules: ExportRules) -> DataFrame:
+    """``(user_id, item_id, links)``. Hardly any tag holds a link, so the others are dropped at the scan."""
+    linking_tags = snapshot["item_tag"].where(F.col("normalizedName").contains(rules.link_prefix))
+    facts = record_facts(snapshot.with_tables(item_tag=linking_tags), cohort, rules)
+    return facts.select("user_id", "item_id", "links")
+
+
 def record_links(snapshot: Snapshot, cohort: Cohort, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """``(user_id, item_id, asset_name)`` for every image link in any field or tag of the cohort's records."""
-    return record_facts(snapshot, cohort, rules).selectExpr("user_id", "item_id", "explode(links) AS asset_name")
+    return _links_per_record(snapshot, cohort, rules).selectExpr("user_id", "item_id", "explode(links) AS asset_name")
 
 
 def linked_names(snapshot: Snapshot, cohort: Cohort, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
@@ -54,7 +61,7 @@ def missing_reason() -> Column:
 def missing_assets(snapshot: Snapshot, assets: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """The linked images that the store cannot supply, per kept owner, with a question to look at."""
     linking = (
-        record_facts(snapshot, kept_ids(snapshot, rules), rules)
+        _links_per_record(snapshot, kept_ids(snapshot, rules), rules)
         .selectExpr("user_id", "item_id", "explode(array_distinct(links)) AS asset_name")
         .groupBy("user_id", "asset_name")
         .agg(F.count("*").alias("n_records"), F.min("item_id").alias("first_item_id"))

@@ -149,8 +149,8 @@ def ship_package(spark: SparkSession) -> None:
         if context.applicationId in _shipped_to or not package.is_dir():
             return
         # Spark serves the archive to executors from its own staging folder, which lasts as long as it does.
-        packed = Path(SparkFiles.getRootDirectory(), unique_name("package"), f"{package.name}-modules.zip")
-        packed.parent.mkdir(parents=True)
+        packed = Path(SparkFiles.getRootDirectory(), "outgoing", f"{unique_name(package.name)}.zip")
+        packed.parent.mkdir(parents=True, exist_ok=True)
         with zipfile.ZipFile(packed, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())

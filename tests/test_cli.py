@@ -34,9 +34,43 @@ def test_export_from_another_working_directory(small_bank, tmp_path):
     assert set(files_in(tmp_path / "out/unzipped/ada/images")) == {"fig-1.png", "_x-3.png", "empty-4.png"}
 
 
-def test_verify_fails_when_archives_are_absent(small_bank, tmp_path, capsys):
-    assert main(["verify", "--tables", str(small_bank.folder), "--output", str(tmp_path)]) == 1
-    assert "absent: 3" in capsys.readouterr().out
+@pytest.fixture
+def run(small_bank, tmp_path, capsys):
+    """Run a command on the small bank, and return its exit status and what it printed."""
+
+    def run_command(*command):
+        status = main([*map(str, command), "--tables", str(small_bank.folder), "--output", str(tmp_path / "out")])
+        return status, capsys.readouterr().out.splitlines()
+
+    return run_command
+
+
+def test_verify_repair_and_import(run, tmp_path, capsys):
+    assert run("verify") == (1, ["absent: 3"])
+    assert run("export", "--no-folders", "--only", tmp_path / "out/export_again") == (0, ["created: 3"])
+    assert run("verify") == (0, ["ok: 3"])
+    assert main(["import", "--archives", str(tmp_path / "out/zipped"), "--output", str(tmp_path / "tables")]) == 0
+    assert capsys.readouterr().out.splitlines() == ["imported: 3", "quarantined: 0"]
+
+
+@pytest.mark.parametrize(
+    "command, printed",
+    [
+        ("volumes --records 5", ["volumes: 6"]),
+        ("documents --more-than 12", ["documents: 1"]),
+        ("profiles", ["inserted: 3"]),
+        ("records --from-month 2024-01", ["2024-01: 2"]),
+        ("mailing-list", ["email: 1", "none: 2"]),
+    ],
+)
+def test_commands_report_what_they_wrote(run, command, printed):
+    assert run(*command.split()) == (0, printed)
+
+
+def test_a_stream_catches_up_and_stops(run, spark, small_bank, tmp_path):
+    small_bank.snapshot["challenge_item"].write.parquet(str(tmp_path / "feeds/challenge_item"))
+    assert run("stream", "placement_intake", "--feeds", tmp_path / "feeds") == (0, [])
+    assert spark.read.parquet(str(tmp_path / "out/accepted")).count() == 4
 
 
 def test_a_named_query_can_be_saved(spark, small_bank, tmp_path):

@@ -10,6 +10,7 @@ from quizcrate import ExportRules
 from quizcrate.jobs import inspection
 from quizcrate.jobs.export import export_bundles, update_export
 from quizcrate.jobs.folders import write_items_json
+from quizcrate.jobs.packing import packing
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import ARCHIVES_ONLY, DEFAULT_LAYOUT
 from quizcrate.runtime import local_table
@@ -180,6 +181,13 @@ def test_an_archive_error_fails_the_job(small_bank, tmp_path):
     assert not (tmp_path / "manifest").exists()
 
 
+def test_an_image_that_vanishes_during_the_run_fails_it(small_bank, tmp_path):
+    with packing(small_bank.snapshot, tmp_path, ExportRules(), DEFAULT_LAYOUT) as packer:
+        contents = packer.gather(small_bank.assets)
+        with pytest.raises(Exception, match="vanished.*fig-1.png"):
+            packer.write(replace(contents, assets=small_bank.assets.where("asset_name != 'fig-1.png'")))
+
+
 def test_an_update_restores_folders_that_were_rewritten_with_items_alone(small_bank, tmp_path):
     export_bundles(small_bank.snapshot, small_bank.assets, tmp_path)
     complete = files_in(tmp_path / "unzipped")

@@ -9,12 +9,13 @@ from pyarrow import fs
 from quizcrate import load_snapshot, read_tables, storage
 from quizcrate.plans.audits import column_statistics
 from quizcrate.runtime import local_table
+from quizcrate.sources.archives import list_archives, read_any_archives
 from quizcrate.sources.files import read_record_arrays
 from quizcrate.sources.images import scan_assets
 from quizcrate.sources.snapshot import COLUMNS, SnapshotError
 from quizcrate.storage import Folder
 from tests.banks import Bank, bag
-from tests.helpers import files_in
+from tests.helpers import files_in, write_zip
 
 
 def test_a_database_export_loads_unchanged(spark, dirty_bank, tmp_path):
@@ -81,6 +82,15 @@ def test_one_json_array_is_read_by_several_tasks(spark, tmp_path):
     assert bag([record for row in rows for record in json.loads(row.content)]) == bag(records)
 
 
+def test_a_huge_archive_from_another_tool_is_parsed_by_several_tasks(spark, tmp_path):
+    records = [{"user_id": str(n), "item_doc": "text " * 200} for n in range(4000)]
+    write_zip(tmp_path / "a.zip", {"items.json": json.dumps(records), "metadata.json": "{}"})
+    pieces = read_any_archives(list_archives(spark, tmp_path), tmp_path, spread_above=1000)
+    *items, metadata = sorted(pieces.selectExpr("file_name", "piece", "content", "spark_partition_id() task").collect())
+    assert [record for row in items for record in json.loads(row.content)] == records
+    assert len({row.task for row in items}) > 1 and metadata.content == b"{}"
+
+
 def test_folders_on_a_store_that_cannot_rename_them(tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(storage, "_connect", lambda scheme, bucket: (store, bucket))
