@@ -54,7 +54,8 @@ def clean_snapshot(snapshot: Snapshot, output: Location) -> DataFrame:
 def _with_outcome(table: str, rows: DataFrame, classified: dict[str, DataFrame]) -> DataFrame:
     """The table's distinct rows, with the number of ``copies`` and the first copy's ``outcome``."""
     columns, foreign_keys, has_id = rows.columns, FOREIGN_KEYS[table], "id" in COLUMNS[table]
-    required = ["id"] * has_id + [column for column in foreign_keys if column not in _NULLABLE_KEYS]
+    keys = ["id", *foreign_keys] if has_id else list(foreign_keys)
+    required = [column for column in keys if column not in _NULLABLE_KEYS]
     null_key = F.expr(" OR ".join(f"{column} IS NULL" for column in required))
     outcome = F.when(null_key, "null_key")
     marked = rows.groupBy(*columns).agg(F.count("*").alias("copies"))

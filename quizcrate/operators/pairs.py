@@ -1,13 +1,13 @@
 """Exact counts of the values that occur together in more than one group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.operators.joins import skew_join
-from quizcrate.runtime import checkpoint
+from quizcrate.operators.joins import skew_join, union_all
+from quizcrate.runtime import checkpoint, task_count
 
 WIDE_GROUP_VALUES = 256
-_MOST_WIDE_GROUPS = 16
+_MASKED_GROUPS = 16
 
 
 def repeated_pairs(memberships: DataFrame, wide_above: int = WIDE_GROUP_VALUES) -> DataFrame:
@@ -15,18 +15,34 @@ def repeated_pairs(memberships: DataFrame, wide_above: int = WIDE_GROUP_VALUES)
 
     ``memberships`` holds distinct, non-null ``(group, value)`` rows and is read several times.
 
-    Listing every pair of every group would be quadratic in the largest group. Three things avoid that
-    without losing a pair. Values seen only once are dropped. Groups with equal values are counted as one.
-    And the widest groups are never expanded: each value carries a bit mask of those that hold it, so their
-    share of a pair's count is the number of bits that two masks have in common.
+    Listing every pair of every group would be quadratic in the largest group. That is avoided without losing
+    a pair:
+
+    * Values seen only once are dropped, and groups with equal values are counted as one.
+    * The widest groups are never expanded. Each value carries a bit mask of those that hold it, so their share
+      of a pair's count is the number of bits that two masks have in common.
+    * Any further wide group is cut into baskets of about ``wide_above`` values, which many tasks share.
     """
-    marked = _mark_wide_groups(memberships.toDF("group", "value"), wide_above)
+    rows = memberships.toDF("group", "value")
+    wide = rows.groupBy("group").count().where(F.col("count") > wide_above)
+    widest = [row["group"] for row in wide.orderBy(F.desc("count"), "group").take(_MASKED_GROUPS + 1)]
+    marked = rows.withColumn("bit", _bit_of_group(widest[:_MASKED_GROUPS]))
     values = checkpoint(
         marked.groupBy("value").agg(F.count("*").alias("n"), F.bit_or("bit").alias("mask")).where("n > 1")
     )
-    together = _pairs_in_narrow_groups(marked.where("bit = 0"), values).union(_pairs_in_two_wide_groups(values))
+
+    unmasked = skew_join(marked.where("bit = 0"), values, "value")
+    if len(widest) > _MASKED_GROUPS:
+        n_baskets = F.expr(f"int(nvl(ceil(count / {wide_above:d}), 1))")
+        baskets = checkpoint(_baskets(skew_join(unmasked, wide, "group", "left"), n_baskets))
+        candidates = [_pairs_within(baskets), _pairs_between(baskets)]
+    else:
+        candidates = [_pairs_within(_baskets(unmasked, F.lit(1)))]
+    if len(widest) > 1:
+        candidates.append(_pairs_in_two_masked_groups(values))
     return (
-        together.groupBy("a", "b")
+        union_all(candidates)
+        .groupBy("a", "b")
         .agg(F.sum("groups").alias("groups"))
         .selectExpr("a.value", "b.value", "groups + bit_count(a.mask & b.mask)", "a.n", "b.n")
         .toDF("a", "b", "n_both", "n_a", "n_b")
@@ -34,21 +50,25 @@ def repeated_pairs(memberships: DataFrame, wide_above: int = WIDE_GROUP_VALUES)
     )
 
 
-def _mark_wide_groups(memberships: DataFrame, wide_above: int) -> DataFrame:
-    """Add ``bit``: a power of two of its own for each of the widest groups, and 0 for all others."""
-    widths = memberships.groupBy("group").count().where(F.col("count") > wide_above)
+def _bit_of_group(masked: list) -> Column:
+    """A power of two of its own for each masked group, and 0 for all others."""
     bit = F.lit(0)
-    for index, row in enumerate(widths.orderBy(F.desc("count"), "group").take(_MOST_WIDE_GROUPS)):
-        bit = F.when(F.col("group") == row["group"], 1 << index).otherwise(bit)
-    return memberships.withColumn("bit", bit)
+    for index, group in enumerate(masked):
+        bit = F.when(F.col("group") == group, 1 << index).otherwise(bit)
+    return bit
+
+
+def _baskets(memberships: DataFrame, n_baskets: Column) -> DataFrame:
+    """Each group's values in ``n_baskets`` sorted arrays, numbered by ``index``."""
+    by_basket = memberships.groupBy(
+        "group", n_baskets.alias("n_baskets"), F.pmod(F.hash("value"), n_baskets).alias("index")
+    )
+    return by_basket.agg(F.sort_array(F.collect_list(F.struct("value", "n", "mask"))).alias("basket"))
 
 
-def _pairs_in_narrow_groups(memberships: DataFrame, values: DataFrame) -> DataFrame:
+def _pairs_within(baskets: DataFrame) -> DataFrame:
     return (
-        skew_join(memberships, values, "value")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "n", "mask"))).alias("basket"))
-        .where("size(basket) > 1")
+        baskets.where("size(basket) > 1")
         .groupBy("basket")
         .agg(F.count("*").alias("groups"))
         .selectExpr("*", "posexplode(basket) AS (earlier, b)")
@@ -56,9 +76,24 @@ def _pairs_in_narrow_groups(memberships: DataFrame, values: DataFrame) -> DataFr
     )
 
 
-def _pairs_in_two_wide_groups(values: DataFrame) -> DataFrame:
-    """Pairs within the overlap of two wide groups. Each belongs in the result, so none is made in vain."""
-    bits = f"filter(transform(sequence(0, {_MOST_WIDE_GROUPS - 1}), i -> mask & shiftleft(1, i)), bit -> bit > 0)"
+def _pairs_between(baskets: DataFrame) -> DataFrame:
+    """The pairs whose values lie in different baskets of one group."""
+    meetings = baskets.selectExpr("*", "explode(sequence(0, n_baskets - 1)) AS other")
+    lower = meetings.where("index < other").selectExpr("group", "index AS low", "other AS high", "basket AS xs")
+    upper = meetings.where("index > other").selectExpr("group", "other AS low", "index AS high", "basket AS ys")
+    meeting = ["group", "low", "high"]
+    return (
+        lower.join(upper, meeting)
+        .repartition(task_count(baskets.sparkSession), *meeting)
+        .selectExpr("explode(xs) AS x", "ys")
+        .selectExpr("x", "explode(ys) AS y")
+        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "1L AS groups")
+    )
+
+
+def _pairs_in_two_masked_groups(values: DataFrame) -> DataFrame:
+    """Pairs within the overlap of two masked groups. Each belongs in the result, so none is made in vain."""
+    bits = f"filter(transform(sequence(0, {_MASKED_GROUPS - 1}), i -> mask & shiftleft(1, i)), bit -> bit > 0)"
     overlaps = (
         values.where("bit_count(mask) > 1")
         .withColumn("first", F.explode(F.expr(bits)))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import urlsplit
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class ExportRules:
     def __post_init__(self) -> None:
         if self.more_than < 0:
             raise ValueError(f"more_than must not be negative, got {self.more_than}")
-        if not self.link_prefix or any(character.isspace() for character in self.link_prefix):
+        if not urlsplit(self.link_prefix).hostname or any(character.isspace() for character in self.link_prefix):
             raise ValueError(f"link_prefix must be a URL prefix without white space, got {self.link_prefix!r}")
         datetime.fromisoformat(self.recent_after)
 

@@ -21,7 +21,7 @@ from quizcrate.storage import Folder, unique_name
 Schema = str | StructType
 Stash = Callable[[DataFrame], DataFrame]
 
-_setup_lock = threading.RLock()
+_setup_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
 
@@ -60,6 +60,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
+        # Spark's own choice is the configured folder, fully qualified, with a subfolder for the application.
         current = context.getCheckpointDir() or ""
         if configured and PurePosixPath(urlsplit(configured).path or "/").as_posix() not in current:
             context.setCheckpointDir(configured)

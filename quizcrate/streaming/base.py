@@ -1,10 +1,11 @@
 """Feeds of arriving rows, and what all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -102,3 +103,18 @@ def on_state_changes(stateful: DataFrame, handle: Callable[[DataFrame, int], Non
             handle(changed, batch)
 
     return stateful.writeStream.outputMode("update").foreachBatch(process)
+
+
+def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
+    """``dropDuplicates(key)``, with equal rows thinned out before its shuffle.
+
+    Unlike an aggregation, streaming deduplication has no partial step. It would send every copy of a hot row
+    to the one task that holds its state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)

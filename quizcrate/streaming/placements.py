@@ -12,7 +12,7 @@ from quizcrate.operators.joins import hot_keys, salted_join, skew_join
 from quizcrate.plans.records import tagged_revisions
 from quizcrate.runtime import concurrently, materialize, scratch_tables
 from quizcrate.sinks.tables import AppendTable, KeyedTable
-from quizcrate.streaming.base import StreamJob, on_state_changes
+from quizcrate.streaming.base import StreamJob, first_seen, on_state_changes
 
 
 class _PlacementStream(StreamJob):
@@ -92,7 +92,7 @@ class PlacementIntakeStream(_PlacementStream):
             self.accepted.append(new_rows.where("status = 'accepted'"), batch)
             self.quarantine.append(new_rows.where("status != 'accepted'"), batch)
 
-        return on_state_changes(checked.dropDuplicates(["challenge_id", "revision_id", "created_at"]), route)
+        return on_state_changes(first_seen(checked, ["challenge_id", "revision_id", "created_at"]), route)
 
 
 class DailyPlacementStream(_PlacementStream):
@@ -113,10 +113,10 @@ class DailyPlacementStream(_PlacementStream):
         pairs = pairs.selectExpr("date(createdAt) AS day", "kind", "ownerId")
         # A stream cannot count distinct values, and a set per day would grow without bound. Instead, an
         # owner's first placement of a day and kind adds 1.
-        first_seen = pairs.where("ownerId IS NOT NULL").dropDuplicates()
+        debuts = first_seen(pairs.where("ownerId IS NOT NULL"), pairs.columns)
         totals = (
             pairs.selectExpr("day", "kind", "1 AS placements", "0 AS owners")
-            .union(first_seen.selectExpr("day", "kind", "0", "1"))
+            .union(debuts.selectExpr("day", "kind", "0", "1"))
             .groupBy("day", "kind")
             .agg(F.sum("placements").alias("n_placements"), F.sum("owners").alias("n_owners"))
         )

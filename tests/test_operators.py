@@ -76,7 +76,7 @@ def test_running_totals_carry_across_ranges(spark, by):
     assert bag(result) == bag(expected)
 
 
-@pytest.mark.parametrize("wide_above", [1000, 12, 1])
+@pytest.mark.parametrize("wide_above", [1000, 36, 12, 2, 1])
 def test_repeated_pairs_are_exact_however_many_groups_count_as_wide(spark, wide_above):
     rng = random.Random(0)
     groups = [rng.sample(range(60), size) for size in [40, 35, 30, *[rng.randint(1, 6) for _ in range(60)]]]

@@ -38,7 +38,7 @@ def test_threshold_and_cutoff_are_parameters(small_bank):
     assert counts_by_name(small_bank.snapshot, rules) == {"ed": (13, 0, 13, 0, 13, 0, 13)}
 
 
-@pytest.mark.parametrize("wrong", [{"more_than": -1}, {"recent_after": "last week"}, {"link_prefix": ""}])
+@pytest.mark.parametrize("wrong", [{"more_than": -1}, {"recent_after": "last week"}, {"link_prefix": "images/"}])
 def test_senseless_rules_are_refused(wrong):
     with pytest.raises(ValueError):
         ExportRules(**wrong)
