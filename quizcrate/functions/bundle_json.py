@@ -92,6 +92,11 @@ def canonical_json(text: ColumnLike) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def parse(text: ColumnLike, data_type: str, **options: str) -> Column:
+    """``from_json`` on text or UTF-8 bytes, without its default limit of 20 million characters per string."""
+    return F.from_json(as_column(text).cast("string"), data_type, {"maxStringLen": str(2**31 - 1), **options})
+
+
 def parse_strictly(text: ColumnLike, data_type: str) -> Column:
     """JSON text as a value of ``data_type``, or null if any part of it is malformed or of another type.
 
@@ -99,6 +104,6 @@ def parse_strictly(text: ColumnLike, data_type: str) -> Column:
     struct, so the text is wrapped in one.
     """
     wrapped = F.concat(F.lit('{"value":'), as_column(text).cast("string"), F.lit("}"))
-    options = {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"}
-    parsed = F.from_json(wrapped, f"value {data_type}, damaged string", options)
+    wrapper_type = f"value {data_type}, damaged string"
+    parsed = parse(wrapped, wrapper_type, columnNameOfCorruptRecord="damaged", allowSingleQuotes="false")
     return F.get(F.filter(F.array(parsed), lambda result: result["damaged"].isNull()), 0)["value"]

@@ -7,7 +7,7 @@ field. Whatever does not parse as such is shown as plain text, so nothing is los
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quizcrate.functions.bundle_json import parse_strictly
+from quizcrate.functions.bundle_json import parse, parse_strictly
 from quizcrate.functions.links import image_names
 from quizcrate.functions.scalars import ColumnLike, as_column
 
@@ -140,7 +140,7 @@ def document_body(document: ColumnLike, pictures: ColumnLike, link_prefix: str)
         return _joined(content, shown)
 
     def prepare(raw: Column) -> Column:
-        parsed, shown = F.from_json(raw, _BLOCK_TYPE), pictures_in(raw, pictures, link_prefix)
+        parsed, shown = parse(raw, _BLOCK_TYPE), pictures_in(raw, pictures, link_prefix)
         return F.struct(raw.alias("raw"), parsed.alias("block"), shown.alias("shown"))
 
     blocks = F.coalesce(parse_strictly(document, "struct<blocks array<string>>")["blocks"], F.array(document))

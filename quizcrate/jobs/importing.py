@@ -24,6 +24,11 @@ class Imported:
     images: DataFrame
     quarantine: DataFrame
 
+    def with_profile(self, table: DataFrame, *columns: str) -> DataFrame:
+        """``records`` or ``images``, with the given columns of the owner's profile in place of ``archive``."""
+        joined = skew_join(table, self.profiles.select("archive", *columns), "archive")
+        return joined.select(*columns, *table.drop("archive").columns)
+
 
 def import_bundles(spark: SparkSession, archive_folder: Location, output: Location) -> Imported:
     """Load every ZIP archive under ``archive_folder``, using nothing but the archives.
@@ -36,15 +41,16 @@ def import_bundles(spark: SparkSession, archive_folder: Location, output: Locati
     with scratch_tables(spark) as stash:
         contents = stash(_parse(pieces))
         verdicts = stash(_verdicts(contents))
-        profiles = verdicts.where("problem IS NULL").select("archive", *flat_profile("profile"))
-        accepted = skew_join(contents, profiles.select("archive", "user_id", "username"), "archive")
+        quarantine = run.publish("quarantine", verdicts.where("problem IS NOT NULL").select("archive", "problem"))
+        # The quarantine is normally tiny and its size is known, so the content is filtered, not shuffled.
+        accepted = skew_join(contents, quarantine, "archive", "left_anti")
         tables = {
-            "profiles": profiles,
-            "records": accepted.where("record IS NOT NULL").select("archive", "username", "record.*"),
-            "images": accepted.where("asset_name IS NOT NULL").select("archive", "user_id", "asset_name", "content"),
-            "quarantine": verdicts.where("problem IS NOT NULL").select("archive", "problem"),
+            "profiles": verdicts.where("problem IS NULL").select("archive", *flat_profile("profile")),
+            "records": accepted.where("record IS NOT NULL").select("archive", "record.*"),
+            "images": accepted.where("asset_name IS NOT NULL").select("archive", "asset_name", "content"),
         }
-        return Imported(*concurrently(spark, *[partial(run.publish, name, rows) for name, rows in tables.items()]))
+        published = concurrently(spark, *[partial(run.publish, name, rows) for name, rows in tables.items()])
+    return Imported(*published, quarantine)
 
 
 def _parse(pieces: DataFrame) -> DataFrame:
