@@ -34,6 +34,8 @@ PROFILE_TYPE = (
 )
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def _members(fields: list[str]) -> Column:
@@ -87,9 +89,25 @@ def metadata_json() -> Column:
     return F.regexp_replace(indented, r'(\n +"\w+") :', "$1:")
 
 
-def canonical_json(text: ColumnLike) -> Column:
-    """JSON text with sorted keys and no spacing, so that equal values give equal text; null if malformed."""
-    return F.to_json(F.try_parse_json(text))
+def json_outline(text: ColumnLike) -> Column:
+    """JSON text with sorted keys, no spacing and every string value emptied; null if malformed.
+
+    Two texts hold the same value if their outlines and their parsed strings are equal, however long those are.
+    """
+    name_or_value = f'"(?:({_STRING_CONTENT})(?="\\s*:)|{_STRING_CONTENT})"'
+    return F.when(is_json(text), F.to_json(F.try_parse_json(F.regexp_replace(text, name_or_value, '"$1"'))))
+
+
+def is_json(text: ColumnLike) -> Column:
+    """Whether the whole text is exactly one JSON value.
+
+    Spark's parsers ignore what follows a value. So the text is put in an array before its own hash, which it cannot
+    contain, and that hash has to come back as the second element.
+    """
+    text = as_column(text).cast("string")
+    seal = F.xxhash64(text).cast("string")
+    sealed = parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", **_STANDARD_JSON)
+    return F.get(sealed, 1).eqNullSafe(seal)
 
 
 def parse(text: ColumnLike, data_type: str, **options: str) -> Column:
@@ -98,12 +116,13 @@ def parse(text: ColumnLike, data_type: str, **options: str) -> Column:
 
 
 def parse_strictly(text: ColumnLike, data_type: str) -> Column:
-    """JSON text as a value of ``data_type``, or null if any part of it is malformed or of another type.
+    """JSON text as a value of ``data_type``, or null unless it is one well-formed value of that type.
 
     ``from_json`` alone would return the parts that it could read. It reports damage only for a top-level
     struct, so the text is wrapped in one.
     """
     wrapped = F.concat(F.lit('{"value":'), as_column(text).cast("string"), F.lit("}"))
     wrapper_type = f"value {data_type}, damaged string"
-    parsed = parse(wrapped, wrapper_type, columnNameOfCorruptRecord="damaged", allowSingleQuotes="false")
-    return F.get(F.filter(F.array(parsed), lambda result: result["damaged"].isNull()), 0)["value"]
+    parsed = parse(wrapped, wrapper_type, columnNameOfCorruptRecord="damaged", **_STANDARD_JSON)
+    whole = F.get(F.filter(F.array(parsed), lambda result: result["damaged"].isNull()), 0)["value"]
+    return F.when(is_json(text), whole)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.functions.bundle_json import parse_strictly
+from quizcrate.functions.bundle_json import is_json
 from quizcrate.functions.scalars import is_after
 from quizcrate.operators.joins import skew_join, union_all
 from quizcrate.plans.delivery import vetted_owners
@@ -115,18 +115,18 @@ def dangling_key_audit(snapshot: Snapshot) -> DataFrame:
 def document_shape_audit(snapshot: Snapshot) -> DataFrame:
     """How many questions and explanations are whole JSON, and so can be rendered as more than plain text.
 
-    ``shape`` is ``null``, ``empty``, ``plain_text``, ``json``, or ``broken_json`` for text that only starts
-    like a JSON object, as a document does that was cut off.
+    ``shape`` is ``null``; ``empty``, also for mere white space; ``json`` for exactly one object or array;
+    ``broken_json`` for text that only starts like one, as a document does that was cut off; or ``plain_text``.
     """
-    shape = """CASE WHEN text IS NULL THEN 'null'
-                    WHEN text = '' THEN 'empty'
-                    WHEN NOT startswith(text, '{') THEN 'plain_text'
-                    WHEN parsed IS NULL THEN 'broken_json'
-                    ELSE 'json' END"""
+    shape = r"""CASE WHEN text IS NULL THEN 'null'
+                     WHEN NOT text RLIKE r'\S' THEN 'empty'
+                     WHEN NOT text RLIKE r'^\s*[\[{]' THEN 'plain_text'
+                     WHEN is_json THEN 'json'
+                     ELSE 'broken_json' END"""
     return (
         snapshot["item_revision"]
         .unpivot([], list(_DOCUMENT_COLUMNS), "field", "text")
-        .withColumn("parsed", parse_strictly("text", "map<string, string>"))
+        .withColumn("is_json", is_json("text"))
         .groupBy("field", F.expr(f"{shape} AS shape"))
         .agg(F.count("*").alias("n_rows"), F.expr("zeroifnull(sum(octet_length(text))) AS n_bytes"))
     )

@@ -1,16 +1,59 @@
-"""The image store as a table of ``(asset_name, content)``."""
+"""The image store: a table of ``(asset_name, content)``, or a flat folder of files."""
+
+import errno
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quizcrate.operators.files import flat_map, spread
 from quizcrate.sources.files import list_folder, read_files
 from quizcrate.sources.snapshot import read_table, require_columns
-from quizcrate.storage import Location
+from quizcrate.storage import Folder, Location
 
 ASSET_SCHEMA = "asset_name string, content binary"
 
 
-def check_assets(assets: DataFrame) -> None:
-    require_columns("asset", assets.columns, ["asset_name", "content"])
+@dataclass(frozen=True)
+class ImageFolder:
+    """A flat folder whose files are opened by name. It is never listed, so files that nobody links cost nothing."""
+
+    location: Location
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """``(asset_name, status, content)`` for each distinct name: ``read``, ``unreadable`` or ``absent``."""
+        names = spread(wanted.select("asset_name").dropna().distinct(), "asset_name")
+        return flat_map(names, partial(_fetch, Folder(self.location)), "asset_name string, status string, content binary")
+
+
+ImageStore = DataFrame | ImageFolder
+
+
+def _fetch(folder: Folder, name: str) -> Iterator[tuple]:
+    if name in ("", ".", "..") or "/" in name or "\0" in name:
+        yield name, "absent", None
+        return
+    try:
+        yield name, "read", folder.read(name)
+    except FileNotFoundError:
+        yield name, "unreadable" if folder.exists(name) else "absent", None
+    except OSError as error:
+        yield name, "absent" if error.errno == errno.ENAMETOOLONG else "unreadable", None
+
+
+def covering(store: ImageStore, wanted: DataFrame) -> DataFrame:
+    """The store as a table that has at least those of its files whose ``asset_name`` is in ``wanted``."""
+    if isinstance(store, ImageFolder):
+        store = store.fetch(wanted).where("status != 'absent'")
+    return store.select("asset_name", "content")
+
+
+def check_assets(assets: ImageStore) -> None:
+    if not isinstance(assets, ImageFolder):
+        require_columns("asset", assets.columns, ["asset_name", "content"])
+    elif not Folder(assets.location).exists():
+        raise FileNotFoundError(f"There is no folder {assets.location}")
 
 
 def read_assets(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -23,5 +66,5 @@ def scan_assets(spark: SparkSession, folder: Location) -> DataFrame:
 
     A file that cannot be read does not stop the scan. Its content is null and ``error`` says why.
     """
-    names = list_folder(spark, folder).where("NOT contains(path, '/')")
+    names = list_folder(spark, folder, recursive=False)
     return read_files(names, folder).withColumnRenamed("path", "asset_name")
