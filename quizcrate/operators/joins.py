@@ -5,20 +5,16 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizcrate.runtime import task_count
-from quizcrate.storage import Folder
 
 ROWS_PER_LANE_SETTING = "spark.quizcrate.join.rowsPerLane"
 DEFAULT_ROWS_PER_LANE = 25_000
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_LANE = 50
-_TYPICAL_ROW_BYTES = 200
 
 Keys = str | Sequence[str]
 
@@ -64,34 +60,32 @@ class HotKeys:
 
 
 def hot_keys(rows: DataFrame, column: str) -> HotKeys:
-    """Find the hot values of a column from a small sample. Very small files are not worth the look.
+    return hot_keys_of(rows, column)[0]
 
-    At most ``MAX_HOT_KEYS`` are collected. Any further key holds less than a ten-thousandth of the rows, and
-    is joined like every other.
+
+def hot_keys_of(rows: DataFrame, *columns: str) -> list[HotKeys]:
+    """Find the hot values of each column from one small sample.
+
+    At most ``MAX_HOT_KEYS`` per column are collected. Any further key holds less than a ten-thousandth of the rows,
+    and is joined like every other.
     """
     spark = rows.sparkSession
     rows_per_lane = int(spark.conf.get(ROWS_PER_LANE_SETTING, str(DEFAULT_ROWS_PER_LANE)))
-    if _reads_less_than(rows, rows_per_lane * _TYPICAL_ROW_BYTES):
-        return HotKeys(column, {})
     sampled_per_lane = min(rows_per_lane, _SAMPLED_ROWS_PER_LANE)
     commonest = (
-        rows.select(column)
+        rows.select(*columns)
         .sample(sampled_per_lane / rows_per_lane, seed=0)
-        .groupBy(F.xxhash64(column))
+        .select(F.posexplode(F.array(*map(F.xxhash64, columns))))
+        .groupBy("pos", "col")
         .count()
         .where(F.col("count") > sampled_per_lane)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS * len(columns))
     )
-    most_lanes = 4 * task_count(spark)
-    needed = {key: 2 ** math.ceil(math.log2(count / sampled_per_lane)) for key, count in commonest}
-    return HotKeys(column, {key: min(lanes, most_lanes) for key, lanes in needed.items()})
-
-
-def _reads_less_than(rows: DataFrame, n_bytes: int) -> bool:
-    files = rows.inputFiles()
-    sizes = (Folder(unquote(uri)).size() for uri in files)
-    return bool(files) and all(total < n_bytes for total in accumulate(sizes))
+    found, most_lanes = [HotKeys(column, {}) for column in columns], 4 * task_count(spark)
+    for position, key, count in commonest:
+        found[position].lanes[key] = min(2 ** math.ceil(math.log2(count / sampled_per_lane)), most_lanes)
+    return found
 
 
 def salted_join(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizcrate.functions.scalars import render_kind
-from quizcrate.operators.joins import hot_keys, salted_join, skew_join
+from quizcrate.operators.joins import HotKeys, hot_keys, salted_join, skew_join
 from quizcrate.sources.snapshot import Snapshot
 
 CONTAINER_KEY = ["source", "container_id"]
@@ -51,19 +51,21 @@ def members(snapshot: Snapshot) -> DataFrame:
     return items.union(placements).toDF("source", "container_id", "member_id", "created_at")
 
 
-def entries(snapshot: Snapshot, container_rows: DataFrame) -> DataFrame:
+def entries(snapshot: Snapshot, container_rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per entry of the given containers, with the columns of its container and its member."""
     rows = members(snapshot)
-    return salted_join(rows, container_rows, CONTAINER_KEY, hot_keys(rows, "container_id"), "member_id")
+    return salted_join(rows, container_rows, CONTAINER_KEY, hot or hot_keys(rows, "container_id"), "member_id")
 
 
-def entry_counts(snapshot: Snapshot, **member_groups: Column) -> DataFrame:
+def entry_counts(snapshot: Snapshot, source: str | None = None, **member_groups: Column) -> DataFrame:
     """Each container row with ``n``, its number of entries, divided further by ``member_groups``.
 
-    Members are counted before the join, so the largest tables shuffle only a few rows per container.
+    Members are counted before the join, so the largest tables shuffle only a few rows per container. Given a
+    ``source``, the other one's tables are not read.
     """
-    counted = members(snapshot).withColumns(member_groups).groupBy(*CONTAINER_KEY, *member_groups).count()
-    return skew_join(containers(snapshot), counted.withColumnRenamed("count", "n"), CONTAINER_KEY)
+    wanted = F.col("source") == source if source else F.lit(True)
+    counted = members(snapshot).where(wanted).withColumns(member_groups).groupBy(*CONTAINER_KEY, *member_groups).count()
+    return containers(snapshot).where(wanted).join(counted.withColumnRenamed("count", "n"), CONTAINER_KEY)
 
 
 def of_known_owners(rows: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -31,9 +31,9 @@ def tally(counted_entries: DataFrame) -> DataFrame:
     return counted_entries.groupBy("user_id").agg(*sums)
 
 
-def content_counts(snapshot: Snapshot, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
+def content_counts(snapshot: Snapshot, rules: ExportRules = DEFAULT_RULES, source: str | None = None) -> DataFrame:
     """The counts of a profile for every ``ownerId`` that has entries, whether or not the account exists."""
-    return tally(entry_counts(snapshot, recent=is_after("created_at", rules.recent_after)))
+    return tally(entry_counts(snapshot, source, recent=is_after("created_at", rules.recent_after)))
 
 
 def above_threshold(counts: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:

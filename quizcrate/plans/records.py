@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quizcrate.functions.bundle_json import RECORD_FIELDS
 from quizcrate.operators.groups import top_per_group
-from quizcrate.operators.joins import hot_keys, salted_join, skew_join
+from quizcrate.operators.joins import hot_keys, hot_keys_of, salted_join, skew_join
 from quizcrate.plans.entries import containers, entries, members
 from quizcrate.plans.profiles import kept_ids
 from quizcrate.plans.tags import revision_labels, revision_tags
@@ -27,7 +27,7 @@ def cohort_containers(snapshot: Snapshot, cohort: Cohort = None) -> DataFrame:
     """The cohort's containers, once per account row. Repeated, null and unknown ids in it change nothing."""
     accounts = snapshot["app_user"].selectExpr("id AS user_id")
     if isinstance(cohort, DataFrame):
-        accounts = skew_join(accounts, cohort.select("user_id"), "user_id", "left_semi")
+        accounts = accounts.join(cohort.select("user_id"), "user_id", "left_semi")
     elif cohort is not None:
         accounts = accounts.where(F.col("user_id") == cohort)
     return skew_join(containers(snapshot), accounts, "user_id")
@@ -47,7 +47,7 @@ def revisions(snapshot: Snapshot) -> DataFrame:
 def with_tags(revision_rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add ``tags``, which is null, never empty, for an untagged revision."""
     tags = revision_tags(snapshot).selectExpr("revision_id AS item_id", "tags")
-    return skew_join(revision_rows, tags, "item_id", "left")
+    return revision_rows.join(tags, "item_id", "left")
 
 
 def tagged_revisions(snapshot: Snapshot) -> DataFrame:
@@ -71,7 +71,9 @@ def join_records(snapshot: Snapshot, container_rows: DataFrame, revision_rows: D
 
     Work done on ``container_rows`` or ``revision_rows`` beforehand is done once instead of once per record.
     """
-    return join_by_member(snapshot, entries(snapshot, container_rows), by_member(revision_rows))
+    hot_containers, hot_members = hot_keys_of(members(snapshot), "container_id", "member_id")
+    entry_rows = entries(snapshot, container_rows, hot_containers)
+    return salted_join(entry_rows, by_member(revision_rows), MEMBER_KEY, hot_members, "container_id")
 
 
 def records(snapshot: Snapshot, cohort: Cohort = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The export's intermediate tables as named queries, for tracing a surprising count or record to its cause.
 
-Each is a view of the very plan that the export runs, over a folder of ``<table>.parquet`` files.
+Each reads a folder of ``<table>.parquet`` files through the export's own building blocks. Some show more than the
+export needs: the counts of owners who are not kept, and the checksums of resolved images.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,19 +37,18 @@ def filter_created_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each challenge row's placements, and the bucket of the profile that they are counted in."""
-    counted = entries.entry_counts(read_tables(spark, data_dir)).where("source = 'challenge'")
+    counted = entries.entry_counts(read_tables(spark, data_dir), source="challenge")
     return counted.selectExpr("container_id AS challenge_id", "user_id", "kind AS bucket", "n AS n_placements")
 
 
 def pool_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool items per ``ownerId``, known or not."""
-    counts = profiles.content_counts(read_tables(spark, data_dir))
-    return counts.where("pool_items > 0").select("user_id", "pool_items")
+    return profiles.content_counts(read_tables(spark, data_dir), source="pool").select("user_id", "pool_items")
 
 
 def challenge_count_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements per ``ownerId``, known or not: the three buckets, and a total that includes odd types."""
-    counts = profiles.content_counts(read_tables(spark, data_dir)).where("challenge_items > 0")
+    counts = profiles.content_counts(read_tables(spark, data_dir), source="challenge")
     return counts.select("user_id", "assessment_items", "live_items", "video_items", "challenge_items")
 
 

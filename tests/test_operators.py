@@ -49,6 +49,11 @@ def test_salted_join_spreads_even_equal_rows(spark, lopsided):
     assert sum(tasks) == 30_000 and max(tasks) < 6000
 
 
+def test_a_hot_key_is_found_in_a_tiny_file(spark, tmp_path):
+    spark.range(200_000).selectExpr("'stock' AS key").write.parquet(str(tmp_path / "rows"))
+    assert list(hot_keys(spark.read.parquet(str(tmp_path / "rows")), "key").lanes.values()) >= [8]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, how):
     uses = local_table(spark, [(key, n) for n, key in enumerate(["a", "a", "b", "c", None] * 20)], "key string, n int")

@@ -1,30 +1,64 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import re
+import threading
 
 import pytest
 
 from quizcrate.catalog import queries_in
-from quizcrate.plans import assets, contents, profiles, queries, records
+from quizcrate.plans import assets, contents, profiles, queries, records, steps
 from tests.helpers import AS_IF_HUGE, plan_of, run_ahead, settings
 
 PLANS = queries_in(queries)
 # These end in a global aggregate of a few partial rows, or in a window over calendar months.
 MAY_END_IN_ONE_TASK = {"snapshot_key_audit", "approx_hot_keys", "approx_monthly_reach"}
+# These contract their part of a graph with NumPy before each iteration.
+MAY_USE_ARROW = {"linked_accounts", "image_sharing_groups"}
 
 
 @pytest.fixture(scope="module")
 def plans(request, spark, small_bank):
-    return run_ahead(request, lambda name: PLANS[name](spark, str(small_bank.folder)))
+    """Each query's final plan, after those of everything that it checkpoints or stores on the way."""
+    seen, frame_type = threading.local(), type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noting(frame):
+        seen.plans.append(frame)
+        return frame
+
+    def run(name):
+        seen.plans = []
+        noting(PLANS[name](spark, str(small_bank.folder)))
+        return seen.plans
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noting(frame)))
+        patched.setattr(frame_type, "write", property(lambda frame: write(noting(frame))))
+        return run_ahead(request, run)
 
 
 @pytest.mark.parametrize("case", [(name,) for name in PLANS], ids="".join)
 def test_plans_stay_in_the_jvm_and_in_parallel(plans, case):
-    plan = plan_of(plans[case].result())
-    assert not re.search("EvalPython|MapInArrow|CartesianProduct|BroadcastNestedLoopJoin", plan)
+    plan = "".join(map(plan_of, plans[case].result()))
+    assert not re.search("EvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
+    assert ("MapInArrow" in plan) == (case[0] in MAY_USE_ARROW)
     assert "SinglePartition" not in plan or case[0] in MAY_END_IN_ONE_TASK
 
 
+@pytest.mark.parametrize("query", [steps.pool_item_counts, steps.challenge_count_pivot, steps.bucket_by_type])
+def test_counts_of_one_source_read_only_its_two_tables(spark, small_bank, query):
+    assert len(re.findall("ReadSchema", plan_of(query(spark, str(small_bank.folder))))) == 2
+
+
+def test_records_need_one_sample_and_no_repeated_shuffle(spark, small_bank, monkeypatch):
+    frame_type, samples = type(spark.range(0)), []
+    sample = frame_type.sample
+    monkeypatch.setattr(frame_type, "sample", lambda *args, **options: samples.append(args) or sample(*args, **options))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(records.owner_items(small_bank.snapshot))
+    assert len(samples) == 1 and len(re.findall(r"Exchange\nInput", plan)) <= 16
+
+
 def test_profiles_read_no_titles_and_no_revisions(small_bank):
     plan = plan_of(profiles.owner_profiles(small_bank.snapshot))
     assert len(re.findall("ReadSchema", plan)) == 5
