@@ -2,8 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +12,20 @@ from quizcrate.layout import ARCHIVES_ONLY
 from quizcrate.models.fitted import Fitted, linear_score
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import checkpoint
+from quizcrate.sources.images import ImageStore
 from quizcrate.sources.snapshot import Snapshot
 from quizcrate.storage import Location
 
 # Repeats of a revision compress to almost nothing, so its bytes are counted once; and long documents
 # compress far better than short ones, so bytes beyond this length are a feature of their own.
 _SHORT_RECORD_BYTES = 1000
-_FEATURES = ["n_records", "short_bytes", "long_bytes", "n_images", "image_bytes"]
-_FEWEST_FOR_REGRESSION = 4 * len(_FEATURES)
+_FEATURES = ["total_bytes", "n_records", "short_bytes", "long_bytes", "n_images", "image_bytes"]
+# The penalty on a correction weighs as much as this many pilot owners.
+_RIDGE = 0.05
 
 
 def predict_archive_size(
-    snapshot: Snapshot, assets: DataFrame, output: Location, rules: ExportRules = DEFAULT_RULES
+    snapshot: Snapshot, assets: ImageStore, output: Location, rules: ExportRules = DEFAULT_RULES
 ) -> Fitted:
     """``(user_id, pilot, total_bytes, predicted_bytes)`` for every exported owner.
 
@@ -36,9 +37,9 @@ def predict_archive_size(
         bundles = packer.stash(contents.bundles.withColumn("pilot", in_first_quarter("user_id")))
         receipts = packer.write(replace(contents, bundles=bundles.where("pilot")))
         described = bundles.join(_distinct_bytes(contents.records), "user_id", "left").join(receipts, "bundle", "left")
-        sizes = checkpoint(described.select("user_id", "pilot", "total_bytes", "n_bytes", *_FEATURES).fillna(0))
+        sizes = checkpoint(described.select("user_id", "pilot", "n_bytes", *_FEATURES).fillna(0))
 
-    predicted = _predict(sizes)
+    predicted = with_predicted_bytes(sizes)
     report = predicted.where("pilot").selectExpr(
         "count(*) AS n_pilot", "percentile_approx(abs(predicted_bytes / n_bytes - 1), 0.5) AS median_relative_error"
     )
@@ -57,15 +58,22 @@ def _distinct_bytes(records: DataFrame) -> DataFrame:
     )
 
 
-def _predict(sizes: DataFrame) -> DataFrame:
-    """Add ``predicted_bytes``. A pilot too small for a regression gives just a compression ratio."""
+def with_predicted_bytes(sizes: DataFrame) -> DataFrame:
+    """Add ``predicted_bytes``: the pilot's median compression ratio, corrected by a ridge regression.
+
+    The smaller the pilot, the nearer the penalty keeps the model to that ratio. It minimises relative error, so that
+    a few huge archives do not decide it. Without a pilot, nothing is assumed to compress.
+    """
+    pilot = sizes.where("pilot")
     summary = ["count(*)", "percentile_approx(n_bytes / total_bytes, 0.5)", "double(min(n_bytes))"]
-    n_pilot, ratio, smallest = sizes.where("pilot").selectExpr(*summary).first()
-    if n_pilot < _FEWEST_FOR_REGRESSION:
-        return sizes.withColumn("predicted_bytes", F.col("total_bytes") * (ratio or 1.0))
-    assembled = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(sizes)
-    # These weights make the fit minimise relative error, so that a few huge archives do not decide it.
-    pilot = assembled.where("pilot").withColumn("weight", F.pow(smallest / F.col("n_bytes"), 2))
-    model = LinearRegression(labelCol="n_bytes", weightCol="weight", solver="normal", regParam=0.01).fit(pilot)
-    predicted = linear_score(_FEATURES, model.coefficients, model.intercept)
+    n_pilot, ratio, smallest = pilot.selectExpr(*summary).first()
+    if not n_pilot:
+        return sizes.withColumn("predicted_bytes", F.col("total_bytes").cast("double"))
+    by_ratio = F.col("total_bytes") * ratio
+    terms = [term / F.col("n_bytes") for term in (F.lit(1), *map(F.col, _FEATURES), F.col("n_bytes") - by_ratio)]
+    moments = np.array(pilot.agg(*[F.array(*[F.sum(a * b) for b in terms]) for a in terms[:-1]]).first())
+    gram, errors = moments[:, :-1], moments[:, -1]
+    penalty = np.where(gram.diagonal() > 0, _RIDGE * gram.diagonal() / n_pilot, 1)
+    intercept, *coefficients = np.linalg.solve(gram + np.diag(penalty), errors).tolist()
+    predicted = by_ratio + linear_score(_FEATURES, coefficients, intercept)
     return sizes.withColumn("predicted_bytes", F.greatest(predicted, F.lit(smallest / 2)))

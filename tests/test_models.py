@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quizcrate.functions.scalars import in_first_quarter
 from quizcrate.jobs.export import export_bundles
 from quizcrate.layout import ARCHIVES_ONLY
-from quizcrate.models.archive_sizes import predict_archive_size
+from quizcrate.models.archive_sizes import predict_archive_size, with_predicted_bytes
 from quizcrate.models.recent_activity import predict_recent_activity
 from quizcrate.models.render_types import infer_render_type
 from quizcrate.models.segments import SHARES, owner_segments
@@ -131,6 +131,16 @@ def test_archive_sizes_are_forecast_from_the_pilot_alone(sample_bank, tmp_path):
     assert median(abs(row.predicted_bytes / truth[row.user_id].n_bytes - 1) for row in rows if not row.pilot) <= 0.2
 
 
+@pytest.mark.parametrize("n_pilot, tolerance", [(1, 1.0), (19, 0.05), (20, 0.05)])
+def test_every_pilot_gets_the_same_regression(spark, n_pilot, tolerance):
+    sizes = spark.range(60).selectExpr(
+        f"id < {n_pilot} AS pilot", "9000 + id % 7 * 4000 AS short_bytes", "1000 + id % 5 * 3000 AS image_bytes"
+    )
+    totals = "short_bytes + image_bytes AS total_bytes", "short_bytes DIV 10 + image_bytes AS n_bytes"
+    rows = with_predicted_bytes(sizes.selectExpr("*", *totals, "9 AS n_records", "0 AS long_bytes", "1 AS n_images"))
+    assert median(abs(row.predicted_bytes / row.n_bytes - 1) for row in rows.collect()) < tolerance
+
+
 def test_archive_sizes_without_a_pilot_are_the_uncompressed_ones(small_bank, tmp_path):
     snapshot = small_bank.snapshot.with_tables(app_user=small_bank.snapshot["app_user"].where(~in_first_quarter("id")))
     rows = predict_archive_size(snapshot, small_bank.assets, tmp_path).predictions.collect()
