@@ -6,6 +6,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quizcrate.operators.files import spread
 from quizcrate.operators.joins import skew_join, union_all
 from quizcrate.runtime import concurrently, scratch_tables
 from quizcrate.sinks.runs import Run
@@ -14,6 +15,7 @@ from quizcrate.storage import Location
 
 # A published revision is the draft of no item.
 _NULLABLE_KEYS = {"draftItemId"}
+_COPIES_AT_ONCE = 10_000
 
 
 def clean_snapshot(snapshot: Snapshot, output: Location) -> DataFrame:
@@ -27,8 +29,8 @@ def clean_snapshot(snapshot: Snapshot, output: Location) -> DataFrame:
     * ``dangling``: a foreign key is not the id of a clean row, so removal cascades.
     * ``clean``.
 
-    The quarantine holds equal rows once per ``outcome``, with their number in ``n_rows``. Returns
-    ``(table_name, outcome, n_rows)``, counted from what was written.
+    The quarantine holds every rejected row with its ``outcome``. Returns ``(table_name, outcome, n_rows)``, counted
+    from what was written.
     """
     spark, run = snapshot.spark, Run.begin(output)
     parents_first = TopologicalSorter({table: keys.values() for table, keys in FOREIGN_KEYS.items()})
@@ -48,7 +50,7 @@ def clean_snapshot(snapshot: Snapshot, output: Location) -> DataFrame:
             for write in (_write_clean, _write_quarantine)
         ]
         written = union_all(concurrently(spark, *writes))
-    return written.groupBy("table_name", "outcome").agg(F.sum("n_rows").alias("n_rows"))
+    return written.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
 def _with_outcome(table: str, rows: DataFrame, classified: dict[str, DataFrame]) -> DataFrame:
@@ -78,11 +80,18 @@ def _with_outcome(table: str, rows: DataFrame, classified: dict[str, DataFrame])
 
 def _write_clean(run: Run, table: str, classified: DataFrame) -> DataFrame:
     written = run.publish(table_folder(table), classified.where("outcome = 'clean'").drop("copies", "outcome"))
-    return written.selectExpr(f"'{table}' AS table_name", "'clean' AS outcome", "1L AS n_rows")
+    return written.selectExpr(f"'{table}' AS table_name", "'clean' AS outcome")
 
 
 def _write_quarantine(run: Run, table: str, classified: DataFrame) -> DataFrame:
-    first_and_further = F.expr("stack(2, outcome, 1L, 'repeated', copies - 1) AS (outcome, n_rows)")
-    counted = classified.select(*classified.drop("copies", "outcome").columns, first_and_further)
-    written = run.publish(f"quarantine/{table}", counted.where("outcome != 'clean' AND n_rows > 0"))
-    return written.selectExpr(f"'{table}' AS table_name", "outcome", "n_rows")
+    """The copies of a row are restored in chunks, so that a very common row is written by many tasks."""
+    columns = classified.drop("copies", "outcome").columns
+    rejected = (
+        classified.select(*columns, F.expr("stack(2, outcome, 1L, 'repeated', copies - 1) AS (outcome, _copies)"))
+        .where("outcome != 'clean' AND _copies > 0")
+        .withColumn("_left", F.expr(f"explode(sequence(_copies, 1, -{_COPIES_AT_ONCE}))"))
+    )
+    chunks = spread(rejected, columns[0], "_left")
+    copies = chunks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_AT_ONCE})))"))
+    written = run.publish(f"quarantine/{table}", copies.select(*columns, "outcome"))
+    return written.selectExpr(f"'{table}' AS table_name", "outcome")

@@ -59,7 +59,7 @@ def test_cleaning_accounts_for_every_row_and_is_idempotent(spark, dirty_bank, tm
     clean = load_snapshot(spark, tmp_path / "once")
     for table in SCHEMAS:
         quarantine = spark.read.parquet(str(tmp_path / "once/quarantine" / table))
-        each = quarantine.withColumn("copy", F.expr("explode(sequence(1, n_rows))")).select(*clean[table].columns)
+        each = quarantine.select(*clean[table].columns)
         dirty_bank.assert_matches(clean[table].union(each), f"SELECT * FROM {table}")
     again = clean_snapshot(clean, tmp_path / "twice").collect()
     assert sorted(again) == sorted(row for row in outcomes if row.outcome == "clean")
