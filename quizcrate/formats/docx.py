@@ -5,7 +5,8 @@ from quizcrate.layout import BundleLayout, Framing
 BODY_FILE = "word/document.xml"
 RELATIONSHIPS_FILE = "word/_rels/document.xml.rels"
 MEDIA_FOLDER = "word/media/"
-PICTURE_FORMATS = ("png", "jpeg", "gif")
+# The content type for each extension of an embedded image. A file of no known format is embedded as "bin".
+MEDIA_TYPES = {"png": "png", "jpeg": "jpeg", "gif": "gif", "svg": "svg+xml", "bin": "unknown"}
 
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -55,7 +56,7 @@ FIXED_FILES = {
     "[Content_Types].xml": (
         f'{_XML}<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
         '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-        + "".join(f'<Default Extension="{kind}" ContentType="image/{kind}"/>' for kind in PICTURE_FORMATS)
+        + "".join(f'<Default Extension="{kind}" ContentType="image/{MEDIA_TYPES[kind]}"/>' for kind in MEDIA_TYPES)
         + f'<Override PartName="/{BODY_FILE}" ContentType="{_WORD_TYPE}.document.main+xml"/>'
         f'<Override PartName="/word/styles.xml" ContentType="{_WORD_TYPE}.styles+xml"/></Types>'
     ),

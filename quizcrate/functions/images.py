@@ -34,7 +34,7 @@ def extension_agrees(file_extension: ColumnLike, detected: ColumnLike) -> Column
 
 
 def aspect_ratio(content: ColumnLike, default: float = 4 / 3) -> Column:
-    """Width divided by height, from a PNG, GIF or JPEG header; ``default`` if that gives nothing sensible."""
+    """Width divided by height, from a PNG, GIF or JPEG header; ``default`` if that gives no positive size."""
 
     def big_endian(*digits: Column) -> Column:
         return F.conv(F.hex(F.concat(*digits)), 16, 10).try_cast("double")
@@ -51,4 +51,4 @@ def aspect_ratio(content: ColumnLike, default: float = 4 / 3) -> Column:
         "jpeg": (big_endian(at(frame, 3, 2)), big_endian(at(frame, 1, 2))),
     }
     ratio = F.coalesce(*[F.when(kind == name, F.try_divide(*sides[name])) for name in sides])
-    return F.when(ratio.between(0.05, 20), ratio).otherwise(default)
+    return F.when(ratio > 0, ratio).otherwise(default)

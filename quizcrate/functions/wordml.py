@@ -1,7 +1,7 @@
 """Questions as WordprocessingML, the XML inside a ``.docx`` file (ECMA-376).
 
 A question's document is JSON with a list of blocks: text, a TeX formula, an image, a choice, or an input
-field. Whatever does not parse as such is shown as plain text, so nothing is lost.
+field. Whatever does not parse as such, and any further field, is shown as plain text, so nothing is lost.
 """
 
 from pyspark.sql import Column
@@ -31,7 +31,6 @@ _STRUCTURES = [
     ("^", rf"{_BASE}\^{_SCRIPT}", "]<m:sSup><m:e>[$1]</m:e><m:sup>[$2$3]</m:sup></m:sSup>["),
     ("_", rf"{_BASE}_{_SCRIPT}", "]<m:sSub><m:e>[$1]</m:e><m:sub>[$2$3]</m:sub></m:sSub>["),
 ]
-_NESTING_DEPTH = 6
 
 FORMULA_START = "<m:oMath>"
 PICTURE_ID_START = '<wp:docPr id="'
@@ -40,11 +39,16 @@ _PICTURE = (
     f'{PICTURE_ID_START}%5$04d" name="%1$s" descr="%1$s"/>'
     '<a:graphic><a:graphicData uri="http://schemas.openxmlformats.org/drawingml/2006/picture"><pic:pic>'
     '<pic:nvPicPr><pic:cNvPr id="0" name="%1$s"/><pic:cNvPicPr/></pic:nvPicPr>'
-    '<pic:blipFill><a:blip r:embed="%2$s"/><a:stretch><a:fillRect/></a:stretch></pic:blipFill>'
+    '<pic:blipFill><a:blip r:embed="%2$s">%6$s</a:blip><a:stretch><a:fillRect/></a:stretch></pic:blipFill>'
     '<pic:spPr><a:xfrm><a:off x="0" y="0"/><a:ext cx="%3$d" cy="%4$d"/></a:xfrm>'
     '<a:prstGeom prst="rect"><a:avLst/></a:prstGeom></pic:spPr>'
     "</pic:pic></a:graphicData></a:graphic></wp:inline></w:drawing></w:r></w:p>"
 )
+# The extension by which word processors recognise a vector image.
+_SVG_EXTENSION = (
+    '<a:extLst><a:ext uri="{96DAC541-7B7A-43D3-8B79-37D633B846F1}"><asvg:svgBlip '
+    'xmlns:asvg="http://schemas.microsoft.com/office/drawing/2016/SVG/main" r:embed="%s"/></a:ext></a:extLst>'
+)
 # A picture's longer side, in English Metric Units: 8 cm.
 _PICTURE_SIDE = 2_880_000
 
@@ -76,6 +80,15 @@ def _as_runs(markup: str) -> str:
     return markup.replace("[", _MATH_START).replace("]", _MATH_END)
 
 
+def _nesting_depth(tex: ColumnLike) -> Column:
+    def after(state: Column, brace: Column) -> Column:
+        depth = F.when(brace == "{", state["now"] + 1).otherwise(F.greatest(state["now"] - 1, F.lit(0)))
+        return F.struct(depth.alias("now"), F.greatest(depth, state["most"]).alias("most"))
+
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(F.regexp_extract_all(tex, F.lit("[{}]"), 0), start, after)["most"]
+
+
 def formula(tex: ColumnLike) -> Column:
     """A paragraph with an editable equation.
 
@@ -87,7 +100,7 @@ def formula(tex: ColumnLike) -> Column:
     math = F.array_join(F.transform(commands_and_text, lambda part: F.coalesce(symbols[part], part)), "")
     rules = [[sign, pattern, _as_runs(markup)] for sign, pattern, markup in _STRUCTURES]
     math = F.aggregate(
-        F.flatten(F.array_repeat(F.lit(rules), _NESTING_DEPTH)),
+        F.flatten(F.array_repeat(F.lit(rules), _nesting_depth(tex) + 1)),
         math,
         lambda text, rule: F.when(text.contains(rule[0]), F.regexp_replace(text, rule[1], rule[2])).otherwise(text),
     )
@@ -99,11 +112,12 @@ def relationship_id(asset_name: ColumnLike) -> Column:
     return F.concat(F.lit("image"), F.md5(asset_name))
 
 
-def picture(asset_name: ColumnLike, aspect: ColumnLike) -> Column:
+def picture(asset_name: ColumnLike, aspect: ColumnLike, is_svg: ColumnLike) -> Column:
     """A paragraph that shows an embedded image whose width is ``aspect`` times its height."""
-    width = F.least(as_column(aspect), F.lit(1.0)) * _PICTURE_SIDE
-    size = [width.cast("long"), (width / as_column(aspect)).cast("long")]
-    return F.format_string(_PICTURE, asset_name, relationship_id(asset_name), *size, F.pmod(F.hash(asset_name), 10_000))
+    width, image_id = F.least(as_column(aspect), F.lit(1.0)) * _PICTURE_SIDE, relationship_id(asset_name)
+    size = [F.ceil(width), F.ceil(width / as_column(aspect))]
+    extension = F.when(as_column(is_svg), F.format_string(_SVG_EXTENSION, image_id)).otherwise("")
+    return F.format_string(_PICTURE, asset_name, image_id, *size, F.pmod(F.hash(asset_name), 10_000), extension)
 
 
 def pictures_in(text: ColumnLike, pictures: ColumnLike, link_prefix: str) -> Column:
@@ -112,6 +126,28 @@ def pictures_in(text: ColumnLike, pictures: ColumnLike, link_prefix: str) -> Col
     return _joined(F.transform(names, lambda name: as_column(pictures)[name]))
 
 
+def _other_fields(json_object: ColumnLike, shown: Column) -> Column:
+    """``name: value`` for each field of an object but those named in ``shown``; all, if a name repeats."""
+
+    def lines(fields: Column) -> Column:
+        repeats = F.size(F.array_distinct(fields["key"])) < F.size(fields)
+        others = F.filter(fields, lambda field: repeats | ~F.array_contains(shown, field["key"]))
+        return F.transform(others, lambda field: F.concat_ws(": ", field["key"], field["value"]))
+
+    return F.transform(F.array(F.map_entries(parse(json_object, "map<string, string>"))), lines)[0]
+
+
+def _shown_fields(block: Column) -> Column:
+    """The fields that a block's rendering stands for; null if it has none and is shown as it is."""
+    ticked = F.get(block["options"], block["correct"]).isNotNull()
+    content = {"text": "text", "math": "tex", "image": "src", "choice": "options"}
+    shown = F.when(block["kind"] == "input", F.lit(["kind", "expects"]))
+    shown = shown.when((block["kind"] == "choice") & ticked, F.lit(["kind", "options", "correct"]))
+    for kind, field in content.items():
+        shown = shown.when((block["kind"] == kind) & block[field].isNotNull(), F.lit(["kind", field]))
+    return shown
+
+
 def document_body(document: ColumnLike, pictures: ColumnLike, link_prefix: str) -> Column:
     """The paragraphs of a question or explanation, each block followed by the images that it links to."""
 
@@ -133,18 +169,26 @@ def document_body(document: ColumnLike, pictures: ColumnLike, link_prefix: str)
         content = F.coalesce(
             F.when(kind == "math", formula(block["tex"]))
             .when(kind == "choice", choice(block))
-            .when((kind == "image") & (shown != ""), ""),
+            .when((kind == "image") & (shown != "") & block["src"].isNotNull(), ""),
             paragraph(note, "Note"),
             paragraph(text),
         )
-        return _joined(content, shown)
+        others = F.transform(_other_fields(item["raw"], _shown_fields(block)), lambda line: paragraph(line, "Note"))
+        return _joined(content, others, shown)
 
     def prepare(raw: Column) -> Column:
         parsed, shown = parse(raw, _BLOCK_TYPE), pictures_in(raw, pictures, link_prefix)
         return F.struct(raw.alias("raw"), parsed.alias("block"), shown.alias("shown"))
 
-    blocks = F.coalesce(parse_strictly(document, "struct<blocks array<string>>")["blocks"], F.array(document))
-    return _joined(F.transform(F.transform(blocks, prepare), render))
+    def with_pictures(line: Column) -> Column:
+        return _joined(paragraph(line, "Note"), pictures_in(line, pictures, link_prefix))
+
+    def whole(blocks: Column) -> Column:
+        rendered = F.transform(F.transform(F.coalesce(blocks, F.array(document)), prepare), render)
+        others = F.when(blocks.isNotNull(), _other_fields(document, F.lit(["blocks"])))
+        return _joined(rendered, F.transform(others, with_pictures))
+
+    return F.transform(F.array(parse_strictly(document, "struct<blocks array<string>>")["blocks"]), whole)[0]
 
 
 def question(link_prefix: str) -> Column:
@@ -156,7 +200,7 @@ def question(link_prefix: str) -> Column:
     bodies = F.transform(documents, lambda document: document_body(document, "pictures", link_prefix))
     return _joined(
         paragraph(F.expr("coalesce(nullif(trim(item_title), ''), 'Untitled question')"), "Heading2"),
-        pictures_in(F.concat_ws("\n", "item_title", "tags"), "pictures", link_prefix),
+        pictures_in(F.concat_ws("\n", "item_id", "item_title", "tags"), "pictures", link_prefix),
         F.zip_with(headings, bodies, lambda heading, body: _joined(heading, body)),
         paragraph(F.concat(F.lit("Tags: "), tags), "Note"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quizcrate.formats import docx
 from quizcrate.functions import wordml
 from quizcrate.functions.accounts import fill_path
+from quizcrate.functions.bundle_json import BODY_FIELDS, HEAD_FIELDS
 from quizcrate.functions.images import aspect_ratio, detected_format
 from quizcrate.functions.links import image_names, searchable
 from quizcrate.jobs.packing import Packer, packing
@@ -13,14 +14,14 @@ from quizcrate.jobs.parts import as_parts, in_volumes, volume_bundles, with_imag
 from quizcrate.operators.joins import skew_join
 from quizcrate.plans.records import cohort_containers, join_records, tagged_revisions
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.sources.images import check_assets
+from quizcrate.sources.images import ImageStore, check_assets, covering
 from quizcrate.sources.snapshot import Snapshot
 from quizcrate.storage import Location
 
 
 def render_bundle_documents(
     snapshot: Snapshot,
-    assets: DataFrame,
+    assets: ImageStore,
     output: Location,
     rules: ExportRules = DEFAULT_RULES,
     questions_per_document: int = 2000,
@@ -28,7 +29,7 @@ def render_bundle_documents(
     """Write every exported owner's records as ``documents/<username>/<volume>.docx``.
 
     Questions stand under their challenge or pool, in the order in which they were added. Formulas are
-    editable equations, right answers are ticked, and PNG, JPEG and GIF images are embedded. An owner with
+    editable equations, right answers are ticked, and all the bundle's images are embedded. An owner with
     more questions than a word processor handles well gets several volumes.
 
     Each revision is rendered once, however many documents show it. Returns the published ``document_list``:
@@ -39,41 +40,51 @@ def render_bundle_documents(
     with packing(snapshot, output, rules, docx.DOCUMENT_LAYOUT) as packer:
         owners, revisions = packer.together(packer.admit_owners, lambda: _render_revisions(packer, assets))
         order = ["source", "context", "container_id", "created_at", "item_id"]
-        records = join_records(snapshot, cohort_containers(snapshot, owners), revisions)
-        records = packer.numbered(records.select("user_id", *order, "revision_no", "shown", "n_formulas"), "record_no")
+        headings = _with_pictures(packer, cohort_containers(snapshot, owners), "container_no", HEAD_FIELDS, assets)
+        headings = headings.selectExpr(
+            "user_id", "source", "context", "container_id", "nvl(pictures, map()) AS heading_pictures"
+        )
+        records = join_records(snapshot, headings, revisions).selectExpr(
+            "user_id", *order, "text_key", "n_formulas", "heading_pictures", "shown || map_keys(heading_pictures) AS shown"
+        )
+        records = packer.numbered(records, "record_no")
         records = packer.stash(in_volumes(records, order, questions_per_document))
         volumes, images = packer.together(
             lambda: packer.stash(volume_bundles(owners, records)),
             lambda: packer.stash(records.selectExpr("bundle_id", "explode(shown) AS asset_name").distinct()),
         )
         names = volumes.select("bundle_id", "bundle")
+        packer.set_aside_volumes(owners)
         receipts = packer.write_parts(
             _front_matter(volumes),
-            _questions(records, names, revisions, questions_per_document),
-            _media(with_image_content(images, names, assets)),
+            _questions(packer, records, names, revisions, questions_per_document),
+            _media(with_image_content(images, names, assets, packer.stash)),
         )
         return packer.run.publish("document_list", _listing(volumes.join(receipts, "bundle"), records, images))
 
 
-def _render_revisions(packer: Packer, assets: DataFrame) -> DataFrame:
-    """Each revision's markup as ``text``, with the names of the images ``shown`` in it."""
-    prefix = packer.rules.link_prefix
-    revisions = packer.numbered(tagged_revisions(packer.snapshot), "revision_no")
-    pictures = assets.where(detected_format("content").isin(*docx.PICTURE_FORMATS)).select(
-        "asset_name", aspect_ratio("content").alias("aspect")
-    )
-    names = F.array_distinct(image_names(searchable("item_title", "item_doc", "explanation_doc", "tags"), prefix))
-    per_revision = (
-        skew_join(revisions.select("revision_no", F.explode(names).alias("asset_name")), pictures, "asset_name")
-        .groupBy("revision_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("asset_name", "aspect"))).alias("aspects"))
+def _with_pictures(packer: Packer, rows: DataFrame, key: str, texts: list[str], assets: ImageStore) -> DataFrame:
+    """Number ``rows`` as ``key``, and add ``pictures``: the markup for each stored image that ``texts`` link to."""
+    rows = packer.numbered(rows, key)
+    names = F.array_distinct(image_names(searchable(*texts), packer.rules.link_prefix))
+    links = rows.select(key, F.explode(names).alias("asset_name"))
+    shapes = (
+        covering(assets, links)
+        .where("content IS NOT NULL")
+        .select("asset_name", aspect_ratio("content").alias("aspect"), detected_format("content").alias("format"))
     )
+    entry = F.struct("asset_name", wordml.picture("asset_name", "aspect", F.col("format") == "svg"))
+    pictures = F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("pictures")
+    return rows.join(skew_join(links, shapes, "asset_name").groupBy(key).agg(pictures), key, "left")
+
+
+def _render_revisions(packer: Packer, assets: ImageStore) -> DataFrame:
+    """Each revision's markup as ``text``, with the names of the images ``shown`` in it."""
     return packer.stash(
-        revisions.join(per_revision, "revision_no", "left")
-        .withColumn("pictures", F.transform_values("aspects", wordml.picture))
-        .withColumn("text", wordml.question(prefix))
+        _with_pictures(packer, tagged_revisions(packer.snapshot), "text_key", [*BODY_FIELDS, "tags"], assets)
+        .withColumn("text", wordml.question(packer.rules.link_prefix))
         .withColumn("n_formulas", F.regexp_count("text", F.lit(wordml.FORMULA_START)))
-        .selectExpr("revision_no", "item_id", "draft_of", "text", "n_formulas", "map_keys(aspects) AS shown")
+        .selectExpr("text_key", "item_id", "draft_of", "text", "n_formulas", "nvl(map_keys(pictures), array()) AS shown")
     )
 
 
@@ -86,23 +97,25 @@ def _front_matter(volumes: DataFrame) -> DataFrame:
     return as_parts(volumes.select("bundle", F.explode(by_name)), F.col("key"), F.col("value"))
 
 
-def _questions(records: DataFrame, names: DataFrame, revisions: DataFrame, per_document: int) -> DataFrame:
+def _questions(
+    packer: Packer, records: DataFrame, names: DataFrame, revisions: DataFrame, per_document: int
+) -> DataFrame:
     container = F.struct("source", "context", "container_id")
     continues = container.eqNullSafe(F.lag(container).over(Window.partitionBy("bundle_id").orderBy("position")))
     heading = F.expr("concat(initcap(source), ': ', coalesce(nullif(trim(context), ''), 'untitled'))")
     headed = records.withColumn("heading", F.when(~continues, heading))
     # Pictures need ids that differ within a document, so each gets its question's number in front.
     numbered_id = F.concat(F.lit(wordml.PICTURE_ID_START), F.expr(f"(position - 1) % {per_document:d} + 1"))
-    markup = F.concat_ws(
-        "", wordml.paragraph("heading", "Heading1"), F.replace("text", F.lit(wordml.PICTURE_ID_START), numbered_id)
-    )
-    return as_parts(with_revision_text(headed, names, revisions), F.lit(docx.BODY_FILE), markup)
+    pictures = F.when(F.isnotnull("heading"), F.map_values("heading_pictures"))
+    markup = F.concat_ws("", wordml.paragraph("heading", "Heading1"), pictures, "text")
+    markup = F.replace(markup, F.lit(wordml.PICTURE_ID_START), numbered_id)
+    return as_parts(with_revision_text(headed, names, revisions, packer.stash), F.lit(docx.BODY_FILE), markup)
 
 
 def _media(images: DataFrame) -> DataFrame:
     """Each image under a name that tells its true format, and the relationship that points at it."""
-    image_id = wordml.relationship_id("asset_name")
-    file_name = F.concat_ws(".", image_id, detected_format("content"))
+    image_id, detected = wordml.relationship_id("asset_name"), detected_format("content")
+    file_name = F.concat_ws(".", image_id, F.when(detected.isin(*docx.MEDIA_TYPES), detected).otherwise("bin"))
     by_name = F.create_map(
         F.concat(F.lit(docx.MEDIA_FOLDER), file_name),
         F.col("content"),

@@ -1,44 +1,49 @@
 """Exports of one kind of file, for when only profiles, only questions or only images are wanted.
 
-Each replaces the folders ``unzipped/<username>/`` of the owners that it writes, as a full export does, and
-publishes and returns them as ``folders``: ``(user_id, folder)``.
+Each replaces only its own files in ``unzipped/<username>/``, so the three together give the folder of a full export.
+They publish and return the folders that they wrote to as ``folders``: ``(user_id, folder)``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from quizcrate.functions.accounts import fill_path
 from quizcrate.jobs.packing import Packer, packing
 from quizcrate.jobs.parts import image_parts, metadata_parts, record_parts
-from quizcrate.layout import FOLDERS_ONLY
+from quizcrate.layout import FOLDER_PATH, FOLDERS_ONLY, IMAGE_FOLDER, ITEMS_FILE, METADATA_FILE
 from quizcrate.plans.contents import record_facts
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import local_table
-from quizcrate.sources.images import ASSET_SCHEMA, check_assets
+from quizcrate.sources.images import ASSET_SCHEMA, ImageStore, check_assets
 from quizcrate.sources.snapshot import Snapshot
 from quizcrate.storage import Location
 
+_IMAGES = IMAGE_FOLDER.rstrip("/")
+
 
 def write_metadata_json(snapshot: Snapshot, output: Location, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Write each exported owner's profile as ``metadata.json``."""
-    with packing(snapshot, output, rules, FOLDERS_ONLY) as packer:
+    with packing(snapshot, output, rules, replace(FOLDERS_ONLY, entry=METADATA_FILE)) as packer:
         owners = packer.admit_owners()
         return _write_folders(packer, owners, metadata_parts(owners))
 
 
 def write_items_json(snapshot: Snapshot, output: Location, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Write each exported owner's records as ``items.json``, challenge records first; ``[]`` if it has none."""
-    with packing(snapshot, output, rules, FOLDERS_ONLY) as packer:
+    with packing(snapshot, output, rules, replace(FOLDERS_ONLY, entry=ITEMS_FILE)) as packer:
         contents = packer.gather(assets=local_table(snapshot.spark, [], ASSET_SCHEMA))
         bundles = packer.stash(contents.bundles)
-        return _write_folders(packer, bundles, record_parts(bundles, contents.records, contents.revisions))
+        parts = record_parts(bundles, contents.records, contents.revisions, packer.stash)
+        return _write_folders(packer, bundles, parts)
 
 
 def copy_owner_assets(
-    snapshot: Snapshot, assets: DataFrame, output: Location, rules: ExportRules = DEFAULT_RULES
+    snapshot: Snapshot, assets: ImageStore, output: Location, rules: ExportRules = DEFAULT_RULES
 ) -> DataFrame:
     """Copy each exported owner's stored images to ``images/``. The rest are published as ``missing_images``."""
     check_assets(assets)
-    with packing(snapshot, output, rules, FOLDERS_ONLY) as packer:
+    with packing(snapshot, output, rules, replace(FOLDERS_ONLY, entry=_IMAGES)) as packer:
         owners = packer.admit_owners()
         files = packer.list_files(record_facts(snapshot, owners, rules).selectExpr("*", "user_id AS bundle_id"), assets)
         # No records are written, so only the images decide whether a folder is sliced.
@@ -46,7 +51,8 @@ def copy_owner_assets(
             lambda: packer.stash(packer.measure(owners, files.where("stored"))),
             lambda: packer.report_missing(owners, files),
         )
-        return _write_folders(packer, bundles, image_parts(bundles, files, assets))
+        packer.set_aside(bundles.where("n_images = 0"), f"{FOLDER_PATH}/{_IMAGES}")
+        return _write_folders(packer, bundles, image_parts(bundles, files, assets, packer.stash))
 
 
 def _write_folders(packer: Packer, bundles: DataFrame, parts: DataFrame) -> DataFrame:

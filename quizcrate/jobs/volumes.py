@@ -7,18 +7,18 @@ from quizcrate.jobs.packing import Contents, packing
 from quizcrate.jobs.parts import in_volumes, volume_bundles
 from quizcrate.layout import ARCHIVES_ONLY, BundleLayout
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.sources.images import check_assets
+from quizcrate.sources.images import ImageStore, check_assets
 from quizcrate.sources.snapshot import Snapshot
 from quizcrate.storage import Location
 
 # Revisions are sorted once. Their numbers then stand in for their text in the far larger sort of records.
 _REVISION_ORDER = ["item_id", "item_title", "item_doc", "explanation_doc"]
-_RECORD_ORDER = ["source", "item_id", "context", "revision_no"]
+_RECORD_ORDER = ["source", "item_id", "context", "text_key"]
 
 
 def split_large_bundles(
     snapshot: Snapshot,
-    assets: DataFrame,
+    assets: ImageStore,
     output: Location,
     rules: ExportRules = DEFAULT_RULES,
     records_per_volume: int = 500,
@@ -38,6 +38,7 @@ def split_large_bundles(
         records = packer.stash(in_volumes(records, _RECORD_ORDER, records_per_volume))
         files = packer.list_files(records, assets)
         volumes = packer.stash(packer.measure(volume_bundles(owners, records), files))
+        packer.set_aside_volumes(owners)
         receipts, _ = packer.together(
             lambda: packer.write(Contents(volumes, records, revisions, files, assets)),
             lambda: packer.report_missing(volumes, files),

@@ -35,6 +35,7 @@ class BundleLayout:
         slice_bytes: a bundle with more content than this is written by several tasks.
         shared_writes: whether tasks may write different ranges of one file at once. Only mounted file
             systems allow it; elsewhere, or if it is off, one task appends the slices that many compressed.
+        entry: the one file or subfolder of a bundle's folder that is written, if its others are to stay.
     """
 
     folder: str | None = FOLDER_PATH
@@ -43,6 +44,7 @@ class BundleLayout:
     level: int = 9
     slice_bytes: int = 16 << 20
     shared_writes: bool = True
+    entry: str | None = None
 
     @property
     def path(self) -> str:

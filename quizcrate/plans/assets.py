@@ -18,6 +18,7 @@ from quizcrate.plans.profiles import kept_ids
 from quizcrate.plans.records import Cohort
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import checkpoint
+from quizcrate.sources.images import ImageFolder
 from quizcrate.sources.snapshot import Snapshot
 
 # Every column of the snapshot that people type text into.
@@ -53,6 +54,16 @@ def owner_asset_refs(snapshot: Snapshot, assets: DataFrame, rules: ExportRules =
     return with_asset_facts(names, assets).select("user_id", "asset_name", "n_links", "stored", "n_bytes")
 
 
+def fetch_linked_assets(snapshot: Snapshot, folder: ImageFolder, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
+    """Open just the files that kept owners link to, and report each name's owners, status, size and checksum."""
+    names = linked_names(snapshot, kept_ids(snapshot, rules), rules)
+    wanted = checkpoint(names.groupBy("asset_name").agg(F.count("*").alias("n_owners")))
+    fetched = folder.fetch(wanted).selectExpr(
+        "asset_name", "status", "bigint(octet_length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
+    )
+    return wanted.join(fetched, "asset_name")
+
+
 def missing_reason() -> Column:
     """Why an image that is not stored is missing, given the columns of ``with_asset_facts``."""
     return F.expr("if(listed, 'unreadable', 'absent') AS reason")

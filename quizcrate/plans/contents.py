@@ -17,6 +17,7 @@ from quizcrate.plans.profiles import owner_profiles
 from quizcrate.plans.records import Cohort, cohort_containers, join_records, revisions, with_tags
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import checkpoint
+from quizcrate.sources.images import ImageStore, covering
 from quizcrate.sources.snapshot import Snapshot
 
 
@@ -27,17 +28,26 @@ def _describe(rows: DataFrame, piece: str, json: Column, fields: list[str], rule
     )
 
 
+def revision_texts(snapshot: Snapshot) -> DataFrame:
+    """``(text_key, text)`` of every revision row, straight from the scan."""
+    return revisions(snapshot).select(json_body().alias("text")).withColumn("text_key", F.unhex(F.md5("text")))
+
+
 def encoded_revisions(snapshot: Snapshot, rules: ExportRules, order: Sequence[str] = ()) -> DataFrame:
-    """Each revision row as ``text``, its share of a record's JSON, with the facts about it; sorted if asked.
+    """Each revision row as ``text`` and ``end_json``, its share of a record's JSON, with facts; sorted if asked.
 
-    The facts are taken before the tags are joined, so a plan that does not select ``text`` shuffles none.
+    The facts are taken before the tags are joined, so a plan that does not select ``text`` shuffles none. It can
+    fetch the text later from ``revision_texts``, by ``text_key``.
     """
     bodies = _describe(revisions(snapshot), "body", json_body(), BODY_FIELDS, rules)
+    bodies = bodies.withColumn("text_key", F.unhex(F.md5("body_json")))
     rows = _describe(with_tags(bodies, snapshot), "end", json_end(), ["tags"], rules)
     return (rows.orderBy(*order) if order else rows).selectExpr(
         "item_id",
         "draft_of",
-        "body_json || end_json AS text",
+        "text_key",
+        "body_json AS text",
+        "end_json",
         "body_links || end_links AS text_links",
         "bigint(body_bytes) + end_bytes AS text_bytes",
         "body_digest",
@@ -48,8 +58,8 @@ def encoded_revisions(snapshot: Snapshot, rules: ExportRules, order: Sequence[st
 def record_facts(snapshot: Snapshot, cohort: Cohort, rules: ExportRules, encoded: DataFrame | None = None) -> DataFrame:
     """The cohort's records with ``links`` (image names, repeats included), ``json_bytes`` and ``digest``.
 
-    ``head_json`` and ``text``, which together are the JSON, cost nothing unless selected. ``encoded`` is a
-    stored copy of ``encoded_revisions``, for a caller who has one.
+    ``head_json``, ``text`` and ``end_json``, which together are the JSON, cost nothing unless selected. ``encoded``
+    is a stored copy of ``encoded_revisions``, for a caller who has one.
     """
     heads = _describe(cohort_containers(snapshot, cohort), "head", json_head(), HEAD_FIELDS, rules)
     texts = encoded_revisions(snapshot, rules) if encoded is None else encoded
@@ -60,13 +70,13 @@ def record_facts(snapshot: Snapshot, cohort: Cohort, rules: ExportRules, encoded
     )
 
 
-def with_asset_facts(rows: DataFrame, assets: DataFrame) -> DataFrame:
+def with_asset_facts(rows: DataFrame, assets: ImageStore) -> DataFrame:
     """Look up each row's ``asset_name`` in the image store, leaving the bytes behind.
 
     Adds ``listed`` (the store has the name), ``stored`` (and can read it), and for stored images
     ``n_bytes`` and ``asset_digest``.
     """
-    facts = assets.select(
+    facts = covering(assets, rows).select(
         "asset_name",
         F.lit(True).alias("listed"),
         F.octet_length("content").cast("long").alias("n_bytes"),
@@ -77,7 +87,7 @@ def with_asset_facts(rows: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def inventory(facts: DataFrame, assets: DataFrame, bundle: str = "user_id") -> DataFrame:
+def inventory(facts: DataFrame, assets: ImageStore, bundle: str = "user_id") -> DataFrame:
     """The files of each bundle that has records, in one pass over ``record_facts``.
 
     There is a row for every linked image, stored or not, and one with a null ``asset_name`` for
@@ -124,12 +134,12 @@ def with_bundle_totals(bundles: DataFrame, files: DataFrame, bundle: str = "user
     return joined.selectExpr("*", "json_bytes + image_bytes AS total_bytes")
 
 
-def with_size_forecast(cohort: DataFrame, snapshot: Snapshot, assets: DataFrame, rules: ExportRules) -> DataFrame:
+def with_size_forecast(cohort: DataFrame, snapshot: Snapshot, assets: ImageStore, rules: ExportRules) -> DataFrame:
     """``with_bundle_totals`` for one bundle per row of ``cohort``, which is read twice."""
     return with_bundle_totals(cohort, inventory(record_facts(snapshot, cohort, rules), assets))
 
 
-def bundle_size_forecast(snapshot: Snapshot, assets: DataFrame, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
+def bundle_size_forecast(snapshot: Snapshot, assets: ImageStore, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """The exact uncompressed size of each kept owner's records and images, before anything is written."""
     kept = checkpoint(owner_profiles(snapshot, rules).select("user_id"))
     return with_size_forecast(kept, snapshot, assets, rules).drop("n_missing", "content_digest")

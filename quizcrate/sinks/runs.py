@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from quizcrate.operators.files import Batches, for_each_partition, spread, tuples
 from quizcrate.runtime import read_parquet, save_table
 from quizcrate.storage import Folder, Location
 
@@ -23,7 +24,7 @@ class Run:
 
     @classmethod
     def begin(cls, location: Location) -> "Run":
-        output = Folder(location)
+        output = location if isinstance(location, Folder) else Folder(location)
         run = cls(output, 1 + max((run.number for run in cls.history(output)), default=0))
         output.write(run.own("_STARTED"), b"")
         return run
@@ -41,6 +42,15 @@ class Run:
         """Where this run keeps the earlier output that was at ``target``."""
         return self.own(f"superseded/{target}")
 
+    def supersede(self, targets: DataFrame) -> None:
+        """Set aside whatever lies at each ``path``."""
+        for_each_partition(spread(targets, "path"), self._supersede)
+
+    def _supersede(self, batches: Batches) -> None:
+        for (target,) in tuples(batches):
+            if self.output.exists(target):
+                self.output.move(target, self.superseded(target))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a Parquet table in this run's folder."""
         return save_table(rows, self.output / self.own(name))

@@ -126,10 +126,14 @@ class Folder:
         with self.create(relative) as file:
             file.write(content)
 
+    @property
+    def renames_folders(self) -> bool:
+        return self.is_mounted or self._fs.type_name == "hdfs"
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Object stores cannot rename folders, so there each file moves."""
         self.make_dirs(posixpath.dirname(target))
-        if self.is_mounted or self._fs.type_name == "hdfs" or self.size(source) is not None:
+        if self.renames_folders or self.size(source) is not None:
             self._fs.move(self.path(source), self.path(target))
         else:
             for file in list(self.walk(source)):

@@ -46,6 +46,7 @@ def test_a_question_with_every_kind_of_block(spark, tmp_path):
         '{"kind":"choice","options":["no","yes"],"correct":1}',
         '{"kind":"input","expects":"number"}',
         '{"kind":"slider"}',
+        '{"kind":"choice","text":"Pick one","options":["maybe"],"correct":4}',
     ]
     bank = Bank.of(
         spark,
@@ -53,7 +54,7 @@ def test_a_question_with_every_kind_of_block(spark, tmp_path):
         app_user=[("u1", "ada", None, None)],
         pool=[("p1", "u1", "Ratios")],
         item=[(f"i{n}", "p1", OLD) for n in range(11)],
-        item_revision=[("r1", "i1", "Halves", f'{{"blocks":[{",".join(blocks)}]}}', '{"blocks":[{"cut')],
+        item_revision=[("r1", "i1", "Halves", f'{{"blocks":[{",".join(blocks)}],"v":2}}', '{"blocks":[{"cut')],
         item_tag=[("t1", "algebra", "p1")],
         item_tag_mapping=[("r1", "t1"), ("r1", "t1")],
         asset=[("wide-1.gif", WIDE_PNG)],
@@ -75,6 +76,10 @@ def test_a_question_with_every_kind_of_block(spark, tmp_path):
         ("RightOption", "☑ yes"),
         ("Note", "Answer (number): ________"),
         ("Normal", '{"kind":"slider"}'),
+        ("Option", "☐ maybe"),
+        ("Note", "text: Pick one"),
+        ("Note", "correct: 4"),
+        ("Note", "v: 2"),
         ("Heading3", "Explanation"),
         ("Normal", '{"blocks":[{"cut'),
         ("Note", "Tags: algebra"),
@@ -88,12 +93,16 @@ def test_documents_of_dirty_text_are_well_formed_and_complete(dirty_bank, tmp_pa
     rows = render_bundle_documents(*inputs, tmp_path, questions_per_document=40).collect()
     left = {row["user_id"]: row["n_records"] for row in dirty_bank.rows(statement("bundle_totals"))}
     assert {row.user_id for row in rows} == left.keys() and len(rows) > len(left)
+    embedded = set()
     for row in rows:
         body, images = open_document(tmp_path / row.path)
         assert [style for style, _ in paragraphs(body)].count("Heading2") == row.n_questions <= 40
         assert len(images) == row.n_images
         left[row.user_id] -= row.n_questions
+        embedded |= {(row.user_id, image) for image in images}
     assert set(left.values()) == {0}
+    bundled = dirty_bank.rows(f"FROM ({statement('copy_owner_assets')}) JOIN asset USING (asset_name)")
+    assert embedded == {(row["user_id"], row["content"]) for row in bundled}
 
 
 def test_formulas_nest(spark):
@@ -106,6 +115,7 @@ def test_formulas_nest(spark):
         r"\frac{1}{\sqrt{x^2+\pi}}": "num(1)den(rad(sSup(xsup(2))+π))",
         r"a_{n+1} \le b<c": "asub(n+1) ≤ b<c",
         r"\unknown{x} \frac{1}{ \pie": r"\unknown{x} \frac{1}{ \pie",
+        r"\frac{1}{" * 12 + "x" + "}" * 12: "num(1)den(" * 12 + "x" + ")" * 12,
         "": "",
     }
     rendered = local_table(spark, [(tex,) for tex in cases], "tex string").select("tex", wordml.formula("tex"))
@@ -116,6 +126,7 @@ def test_formulas_nest(spark):
 def test_aspect_ratios_come_from_headers(spark):
     cases = {
         WIDE_PNG: 4,
+        b"GIF89a" + struct.pack("<2H", 900, 30): 30,
         b"GIF89a" + struct.pack("<2H", 300, 600): 0.5,
         b"\xff\xd8\xff\xe0\0\2\xff\xc0\0\x11\x08" + struct.pack(">2H", 266, 798): 3,
         **dict.fromkeys([PNG, PNG + bytes(16), b"\xff\xd8\xff", b""], 4 / 3),

@@ -1,20 +1,21 @@
 """The export's files, read with the standard library."""
 
 import json
+import os
 from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 
-from quizcrate import ExportRules
+from quizcrate import ExportRules, runtime
 from quizcrate.jobs import inspection
 from quizcrate.jobs.export import export_bundles, update_export
-from quizcrate.jobs.folders import write_items_json
+from quizcrate.jobs.folders import copy_owner_assets, write_items_json, write_metadata_json
 from quizcrate.jobs.packing import packing
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import ARCHIVES_ONLY, DEFAULT_LAYOUT
 from quizcrate.runtime import local_table
-from quizcrate.sinks import runs
+from quizcrate.sources.images import ImageFolder
 from quizcrate.sources.snapshot import SnapshotError
 from quizcrate.statements import statement
 from quizcrate.storage import Folder
@@ -107,7 +108,7 @@ def test_a_rerun_replaces_only_its_own_owners_and_keeps_what_it_replaces(small_b
     assert (tmp_path / "runs/000002/superseded/unzipped/ed/stray.txt").read_text() == "ed"
 
 
-def test_a_stopped_export_is_finished_without_redoing_archives(small_bank, tmp_path, monkeypatch):
+def test_a_stopped_export_is_finished_without_redoing_archives(small_bank, tmp_path):
     class Failing(Folder):
         """Fails as the last bundle is put in place: that of ``ada``, the only one large enough to be sliced."""
 
@@ -121,9 +122,8 @@ def test_a_stopped_export_is_finished_without_redoing_archives(small_bank, tmp_p
 
     output = tmp_path / "out"
     arguments = small_bank.snapshot, small_bank.assets, output, ExportRules(), replace(DEFAULT_LAYOUT, slice_bytes=9000)
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk is full"):
-        patched.setattr(runs, "Folder", Failing)
-        export_bundles(*arguments)
+    with pytest.raises(Exception, match="disk is full"):
+        export_bundles(*arguments[:2], Failing(output), *arguments[3:])
     before = identities(output / "zipped")
     assert set(before) == {"cy.zip", "ed.zip"} and not (output / "manifest").exists()
     # Made-up leftovers of a killed task: a cut-off archive and half a receipt.
@@ -166,6 +166,30 @@ def test_a_run_can_be_restricted_to_listed_owners(spark, small_bank, tmp_path):
     assert actions(export_bundles(small_bank.snapshot, small_bank.assets, tmp_path, only=wave)) == {"u1": "created"}
     assert list(files_in(tmp_path / "zipped")) == ["ada.zip"]
 
+    export_bundles(small_bank.snapshot, small_bank.assets, tmp_path, only=wave.selectExpr("'u5' AS user_id"))
+    assert [row.user_id for row in spark.read.parquet(str(tmp_path / "missing_images")).collect()] == ["u1", "u1"]
+
+
+def test_an_export_stores_no_document_and_opens_only_its_own_images(spark, small_bank, tmp_path, monkeypatch):
+    stored, save_table, images = [], runtime.save_table, tmp_path / "images"
+
+    def noting(frame, folder):
+        table = save_table(frame, folder)
+        stored.extend(map(str, table.collect()))
+        return table
+
+    monkeypatch.setattr(runtime, "save_table", noting)
+    images.mkdir()
+    for name in ("fig-1.png", "_x-3.png"):
+        (images / name).write_bytes(PNG)
+        os.utime(images / name, (0, 1))
+    only = local_table(spark, [("u5",)], "user_id string")
+    export_bundles(small_bank.snapshot, ImageFolder(images), tmp_path / "out", only=only)
+
+    assert unzip(tmp_path / "out/zipped/ed.zip")["images/fig-1.png"] == PNG
+    assert stored and not any("item_doc" in row or "_x-3.png" in row for row in stored)
+    assert (images / "_x-3.png").stat().st_atime == 0
+
 
 def test_nothing_is_written_for_an_incomplete_snapshot(small_bank, tmp_path):
     snapshot = small_bank.snapshot.with_tables(item_tag=small_bank.snapshot["item_tag"].drop("normalizedName"))
@@ -188,13 +212,23 @@ def test_an_image_that_vanishes_during_the_run_fails_it(small_bank, tmp_path):
             packer.write(replace(contents, assets=small_bank.assets.where("asset_name != 'fig-1.png'")))
 
 
-def test_an_update_restores_folders_that_were_rewritten_with_items_alone(small_bank, tmp_path):
-    export_bundles(small_bank.snapshot, small_bank.assets, tmp_path)
-    complete = files_in(tmp_path / "unzipped")
-    write_items_json(small_bank.snapshot, tmp_path)
-    assert set(files_in(tmp_path / "unzipped")) == {f"{name}/items.json" for name in ("ada", "cy", "ed")}
-    update_export(small_bank.snapshot, small_bank.assets, tmp_path)
-    assert files_in(tmp_path / "unzipped") == complete
+def test_the_three_folder_writers_together_give_the_folders_of_an_export(small_bank, tmp_path):
+    export_bundles(small_bank.snapshot, small_bank.assets, tmp_path / "whole")
+    write_items_json(small_bank.snapshot, tmp_path / "steps")
+    write_metadata_json(small_bank.snapshot, tmp_path / "steps")
+    copy_owner_assets(small_bank.snapshot, small_bank.assets, tmp_path / "steps")
+    complete = files_in(tmp_path / "whole/unzipped")
+    assert files_in(tmp_path / "steps/unzipped") == complete
+
+    copy_owner_assets(small_bank.snapshot, small_bank.assets.where("asset_name != 'fig-1.png'"), tmp_path / "steps")
+    assert set(files_in(tmp_path / "steps/unzipped")) == {path for path in complete if "fig-1" not in path}
+
+
+def test_a_rerun_with_fewer_volumes_leaves_no_stale_one(small_bank, tmp_path):
+    for size in (5, 12):
+        manifest = split_large_bundles(small_bank.snapshot, small_bank.assets, tmp_path, records_per_volume=size)
+    assert {f"zipped/{path}" for path in files_in(tmp_path / "zipped")} == {row.path for row in manifest.collect()}
+    assert (tmp_path / "runs/000002/superseded/zipped/ed/3.zip").exists()
 
 
 def test_volumes_are_in_order_and_self_contained(spark, dirty_bank, tmp_path):

@@ -58,6 +58,23 @@ def test_bundles_survive_tasks_that_die_halfway(spark, tmp_path):
     assert {folder: files_in(tmp_path / "runs/000002/superseded" / folder) for folder in earlier} == earlier
 
 
+def test_without_renaming_a_large_folder_is_published_by_several_tasks(spark, tmp_path):
+    class ObjectStore(Folder):
+        renames_folders = False
+
+        def __reduce__(self):
+            return ObjectStore, (self.uri,)
+
+        def move(self, source, target):
+            if target.startswith("unzipped/large/"):
+                self.write(f"movers/{TaskContext.get().taskAttemptId()}", b"")
+            super().move(source, target)
+
+    write_bundles(parts(spark, b"1"), Run.begin(ObjectStore(tmp_path)), DEFAULT_LAYOUT)
+    assert unzip(tmp_path / "zipped/large.zip") == files_in(tmp_path / "unzipped/large")
+    assert len(files_in(tmp_path / "movers")) > 1
+
+
 def test_a_worker_whose_executor_dies_publishes_nothing_cut_short(spark, tmp_path, monkeypatch):
     def losing_the_executor(rows, work, schema):
         """In each first attempt, the input just stops after one batch, and whatever is returned is lost."""
