@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,8 @@ from quizcrate.jobs.verify import verify_archives
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import ARCHIVES_ONLY, DEFAULT_LAYOUT
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.runtime import session_builder
-from quizcrate.sources.images import read_assets, scan_assets
+from quizcrate.runtime import job_scope, session_builder
+from quizcrate.sources.images import ImageFolder, ImageStore, read_assets
 from quizcrate.sources.snapshot import Snapshot, SnapshotError, load_snapshot, read_tables
 from quizcrate.storage import Folder
 from quizcrate.streaming.assets import AssetArrivalStream
@@ -43,8 +44,8 @@ def _snapshot(spark: SparkSession, args: Arguments) -> Snapshot:
     return load_snapshot(spark, args.snapshot) if args.snapshot else read_tables(spark, args.tables)
 
 
-def _assets(spark: SparkSession, args: Arguments) -> DataFrame:
-    return scan_assets(spark, args.images) if args.images else read_assets(spark, args.snapshot or args.tables)
+def _assets(spark: SparkSession, args: Arguments) -> ImageStore:
+    return ImageFolder(args.images) if args.images else read_assets(spark, args.snapshot or args.tables)
 
 
 def _rules(args: Arguments) -> ExportRules:
@@ -114,7 +115,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from feeds of arriving rows."""
     job = _STREAMS[args.name](_snapshot(spark, args), Feeds(args.feeds), args.output, _rules(args))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(**trigger).awaitTermination()
+    job.run(**trigger)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -182,7 +183,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("quizcrate").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
-        return args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args) or 0
+        # A named query that writes has no output folder of its own, so what it leaves on shared storage must stay.
+        with nullcontext() if args.run is _query else job_scope(spark):
+            return args.run(spark, args) or 0
     except SnapshotError as error:
         parser.error(str(error))

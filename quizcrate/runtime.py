@@ -71,6 +71,21 @@ def shared_folder(spark: SparkSession) -> Folder:
         return Folder(context.getCheckpointDir())
 
 
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's checkpoints and stored tables in a folder of their own, which is removed when it ends.
+
+    The checkpoint folder belongs to the whole application, so no other job may run beside the block.
+    """
+    shared = shared_folder(spark)
+    with shared.temporary("job") as scratch:
+        spark.sparkContext.setCheckpointDir((shared / scratch).uri)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(shared.uri.rpartition("/")[0])
+
+
 def new_output_folder(spark: SparkSession, label: str) -> Folder:
     """An unused place on shared storage, for a job that was given no output folder."""
     return shared_folder(spark) / unique_name(label)

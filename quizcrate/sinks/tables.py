@@ -87,6 +87,12 @@ class KeyedTable:
         else:
             self._log.append(self._newest(changes.unionByName(self._log.read(live))), version, _COMPACTED)
 
+    def increase(self, gains: DataFrame, version: int) -> None:
+        """Add ``gains`` to the counts of their keys, which start at 0. A repeated version adds nothing."""
+        totals = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
+        so_far = self.read(only=gains.select(*self.key))
+        self.upsert(so_far.unionByName(gains).groupBy(*self.key).agg(*totals), version)
+
     def _live_versions(self) -> list[int]:
         live = []
         for version in self._log.versions():

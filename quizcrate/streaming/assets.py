@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quizcrate.operators.joins import hot_keys, salted_join
 from quizcrate.plans.assets import linked_names
 from quizcrate.plans.profiles import owner_profiles
-from quizcrate.runtime import materialize
+from quizcrate.runtime import Stash
 from quizcrate.sinks.tables import KeyedTable
 from quizcrate.streaming.base import StreamJob, on_state_changes
 
@@ -25,11 +25,11 @@ class AssetArrivalStream(StreamJob):
     def result(self) -> DataFrame:
         return self.readiness.read()
 
-    def _writer(self) -> DataStreamWriter:
-        kept = materialize(owner_profiles(self.snapshot, self.rules).select("user_id"))
-        wanted = materialize(linked_names(self.snapshot, kept, self.rules).select("user_id", "asset_name"))
+    def _writer(self, stash: Stash) -> DataStreamWriter:
+        kept = stash(owner_profiles(self.snapshot, self.rules).select("user_id"))
+        wanted = stash(linked_names(self.snapshot, kept, self.rules).select("user_id", "asset_name"))
         needs = kept.unionByName(wanted, allowMissingColumns=True).groupBy("user_id")
-        needs = materialize(needs.agg(F.count("asset_name").alias("n_linked")))
+        needs = stash(needs.agg(F.count("asset_name").alias("n_linked")))
         # Version 0 lists every owner with nothing arrived; batch n is version n + 1.
         self._upsert(needs.selectExpr("*", "0 AS n_arrived", "0 AS arrived_bytes"), 0)
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.runtime import cached, default_settings
+from quizcrate.runtime import Stash, cached, default_settings, scratch_tables
 from quizcrate.sources.images import ASSET_SCHEMA
 from quizcrate.sources.snapshot import MEMBER_TABLES, SCHEMAS, Snapshot
 from quizcrate.storage import Folder, Location
@@ -37,11 +38,6 @@ class Feeds:
         reader = spark.readStream.schema(_FEED_SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet((Folder(self.root) / table).uri, recursiveFileLookup=True)
 
-    def arrived(self, spark: SparkSession, table: str) -> DataFrame:
-        """All rows that have arrived so far, as a batch table."""
-        reader = spark.read.schema(_FEED_SCHEMAS[table])
-        return reader.parquet((Folder(self.root) / table).uri, recursiveFileLookup=True)
-
 
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains in ``output``.
@@ -62,32 +58,51 @@ class StreamJob(ABC):
         """The job's table as it stands after the batches processed so far."""
 
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The streaming plan with its sink. Derived static tables are stored here, not computed per batch."""
-
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the query with the arguments of ``DataStreamWriter.trigger``; by default once a minute."""
-        writer = self._writer().option("checkpointLocation", (self.output / "checkpoint").uri)
-        with default_settings(self.spark, _STATE_SETTINGS):
-            return writer.trigger(**trigger or {"processingTime": "1 minute"}).start()
+    def _writer(self, stash: Stash) -> DataStreamWriter:
+        """The streaming plan with its sink. Derived static tables go to ``stash``, and are not computed per batch."""
+
+    @contextmanager
+    def running(self, **trigger: str | bool) -> Iterator[StreamingQuery]:
+        """Run the query for the block, with the arguments of ``DataStreamWriter.trigger``; by default once a minute.
+
+        Its static tables are removed when it stops, so restarts leave nothing behind.
+        """
+        with scratch_tables(self.spark) as stash:
+            writer = self._writer(stash).option("checkpointLocation", (self.output / "checkpoint").uri)
+            with default_settings(self.spark, _STATE_SETTINGS):
+                query = writer.trigger(**trigger or {"processingTime": "1 minute"}).start()
+            try:
+                yield query
+            finally:
+                query.stop()
+
+    def run(self, **trigger: str | bool) -> None:
+        with self.running(**trigger) as query:
+            query.awaitTermination()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
         return self.result()
 
-    def _with_feeds(self, read: Callable[[SparkSession, str], DataFrame]) -> Snapshot:
-        return self.snapshot.with_tables(**{name: partial(read, self.spark, name) for name in MEMBER_TABLES})
-
     @cached_property
     def _live(self) -> Snapshot:
         """The snapshot with its items and placements as streams, for batch plans to run on."""
-        return self._with_feeds(self.feeds.stream)
+        feeds = {name: partial(self.feeds.stream, self.spark, name) for name in MEMBER_TABLES}
+        return self.snapshot.with_tables(**feeds)
 
-    @cached_property
-    def _arrived(self) -> Snapshot:
-        """The snapshot with the items and placements that have arrived so far, to tell the hot keys from."""
-        return self._with_feeds(self.feeds.arrived)
+
+def on_batches(stream: DataFrame, handle: Callable[[DataFrame, int, Stash], None]) -> DataStreamWriter:
+    """Call ``handle`` with each batch, its number, and a place for tables that last as long as the batch.
+
+    A stored table has a known size, so a small batch is broadcast and the static tables are only scanned.
+    """
+
+    def process(rows: DataFrame, batch: int) -> None:
+        with scratch_tables(stream.sparkSession) as stash:
+            handle(rows, batch, stash)
+
+    return stream.writeStream.foreachBatch(process)
 
 
 def on_state_changes(stateful: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -10,20 +10,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quizcrate.functions.scalars import is_after
 from quizcrate.operators.groups import top_per_group
-from quizcrate.operators.joins import hot_keys, salted_join, skew_join
+from quizcrate.operators.joins import skew_join
 from quizcrate.plans.entries import CONTAINER_KEY, containers, members, of_known_owners, owners
 from quizcrate.plans.profiles import COUNTS, profiles_from_counts, tally
-from quizcrate.runtime import cached, materialize
+from quizcrate.runtime import Stash, cached
 from quizcrate.sinks.tables import AppendTable, KeyedTable
-from quizcrate.streaming.base import StreamJob, on_state_changes
+from quizcrate.streaming.base import StreamJob, on_batches
 
 
 class OwnerProfileStream(StreamJob):
     """Keeps ``profiles`` equal to ``owner_profiles`` of all that has arrived.
 
-    The counts of every owner are streaming state, so entries from before an owner qualified are not lost.
+    The counts of every owner are stored, so entries from before an owner qualified are not lost. Each batch is
+    reduced to counts per container before anything is looked up, so no key of a join is hot.
     """
 
+    @cached_property
+    def _counts(self) -> KeyedTable:
+        schema = ", ".join(["user_id string", *[f"{name} long" for name in COUNTS]])
+        return KeyedTable(self.spark, self.output / "counts", schema, key="user_id")
+
     @cached_property
     def profiles(self) -> KeyedTable:
         details = "user_id string, username string, email string, google_email string"
@@ -33,16 +39,18 @@ class OwnerProfileStream(StreamJob):
     def result(self) -> DataFrame:
         return self.profiles.read()
 
-    def _writer(self) -> DataStreamWriter:
-        accounts = materialize(owners(self.snapshot))
-        hot = hot_keys(members(self._arrived), "container_id")
-        entries = salted_join(members(self._live), containers(self.snapshot), CONTAINER_KEY, hot, "created_at")
-        counted = entries.withColumns({"recent": is_after("created_at", self.rules.recent_after), "n": F.lit(1)})
+    def _writer(self, stash: Stash) -> DataStreamWriter:
+        accounts = stash(owners(self.snapshot))
 
-        def upsert(changed: DataFrame, batch: int) -> None:
+        def fold(arrived: DataFrame, batch: int, hold: Stash) -> None:
+            counted = hold(arrived.groupBy(*CONTAINER_KEY, "recent").agg(F.count("*").alias("n")))
+            gains = hold(tally(containers(self.snapshot).join(counted, CONTAINER_KEY)).dropna())
+            self._counts.increase(gains, batch)
+            changed = self._counts.read(only=gains.select("user_id"))
             self.profiles.upsert(profiles_from_counts(changed, accounts, self.rules), batch)
 
-        return on_state_changes(tally(counted), upsert)
+        recent = is_after("created_at", self.rules.recent_after)
+        return on_batches(members(self._live).withColumn("recent", recent), fold)
 
 
 class _OwnerTimelineStream(StreamJob):
@@ -56,9 +64,9 @@ class _OwnerTimelineStream(StreamJob):
     def _fold(self, new_members: DataFrame, owned: DataFrame, batch: int) -> None:
         """``owned`` gives each container's ``user_id``."""
 
-    def _writer(self) -> DataStreamWriter:
+    def _writer(self, stash: Stash) -> DataStreamWriter:
         with_account = of_known_owners(containers(self.snapshot), self.snapshot)
-        owned = materialize(with_account.select(*CONTAINER_KEY, "user_id"))
+        owned = stash(with_account.select(*CONTAINER_KEY, "user_id"))
         return members(self._live).writeStream.foreachBatch(lambda rows, batch: self._fold(rows, owned, batch))
 
 
@@ -93,7 +101,7 @@ class QualifiedOwnerStream(_OwnerTimelineStream):
         )
         times = f"slice(array_sort(concat(arrived, nvl(earliest, array())).created_at), 1, {needed})"
         merged = (
-            arrived.join(self._earliest.read(), "user_id", "left")
+            arrived.join(self._earliest.read(only=arrived.select("user_id")), "user_id", "left")
             .selectExpr(
                 "user_id",
                 "earliest AS before",

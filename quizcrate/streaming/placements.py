@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quizcrate.functions.bundle_json import RECORD_SCHEMA
 from quizcrate.functions.scalars import render_kind
-from quizcrate.operators.joins import hot_keys, salted_join, skew_join
+from quizcrate.operators.joins import hot_keys_of, salted_join, skew_join
 from quizcrate.plans.records import tagged_revisions
-from quizcrate.runtime import concurrently, materialize, scratch_tables
+from quizcrate.runtime import Stash, cached, concurrently
 from quizcrate.sinks.tables import AppendTable, KeyedTable
-from quizcrate.streaming.base import StreamJob, first_seen, on_state_changes
+from quizcrate.streaming.base import StreamJob, first_seen, on_batches, on_state_changes
 
 
 class _PlacementStream(StreamJob):
@@ -20,8 +20,12 @@ class _PlacementStream(StreamJob):
     def _placements(self) -> DataFrame:
         return self._live["challenge_item"]
 
-    def _enrich(self, stream: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        return salted_join(stream, lookup, on, hot_keys(self._arrived["challenge_item"], on), "createdAt", how)
+
+def enrich(placements: DataFrame, lookups: dict[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Join one batch to the table given for each of its key columns, salting the keys that are hot in this batch."""
+    for hot in hot_keys_of(placements, *lookups):
+        placements = salted_join(placements, lookups[hot.column], hot.column, hot, "createdAt", how)
+    return placements
 
 
 class ChallengeRecordStream(_PlacementStream):
@@ -34,22 +38,18 @@ class ChallengeRecordStream(_PlacementStream):
     def result(self) -> DataFrame:
         return self.records.read()
 
-    def _writer(self) -> DataStreamWriter:
+    def _writer(self, stash: Stash) -> DataStreamWriter:
         snapshot = self.snapshot
         challenges = snapshot["challenge"].selectExpr("id AS challengeId", "ownerId AS user_id", "title AS context")
         owned = skew_join(challenges, snapshot["app_user"].selectExpr("id AS user_id"), "user_id")
         revisions = tagged_revisions(snapshot).withColumn("itemRevisionId", F.col("item_id"))
-        owned, revisions = concurrently(self.spark, lambda: materialize(owned), lambda: materialize(revisions))
+        owned, revisions = concurrently(self.spark, lambda: stash(owned), lambda: stash(revisions))
 
-        def append(placements: DataFrame, batch: int) -> None:
-            # Stored, the batch has a known size, so a small one is broadcast and the documents are only scanned.
-            with scratch_tables(self.spark) as stash:
-                placed = stash(placements)
-                hot = hot_keys(placed, "itemRevisionId")
-                records = salted_join(placed, revisions, "itemRevisionId", hot, "challengeId")
-                self.records.append(records.withColumnRenamed("createdAt", "created_at"), batch)
+        def append(placements: DataFrame, batch: int, hold: Stash) -> None:
+            records = enrich(hold(placements), {"challengeId": owned, "itemRevisionId": revisions})
+            self.records.append(records.withColumnRenamed("createdAt", "created_at"), batch)
 
-        return self._enrich(self._placements, owned, "challengeId").writeStream.foreachBatch(append)
+        return on_batches(self._placements, append)
 
 
 class PlacementIntakeStream(_PlacementStream):
@@ -76,23 +76,24 @@ class PlacementIntakeStream(_PlacementStream):
     def result(self) -> DataFrame:
         return self.accepted.read().union(self.quarantine.read())
 
-    def _writer(self) -> DataStreamWriter:
-        rows = self._placements
-        for column, parent in {"challengeId": "challenge", "itemRevisionId": "item_revision"}.items():
-            ids = self.snapshot[parent].selectExpr(f"id AS {column}", f"true AS has_{parent}").distinct()
-            rows = self._enrich(rows, materialize(ids), column, "left")
-        checked = rows.selectExpr(
-            "challengeId AS challenge_id",
-            "itemRevisionId AS revision_id",
-            "createdAt AS created_at",
-            f"{self._STATUS} AS status",
-        )
+    def _writer(self, stash: Stash) -> DataStreamWriter:
+        known_ids = {
+            column: stash(self.snapshot[parent].selectExpr(f"id AS {column}", f"true AS has_{parent}").distinct())
+            for column, parent in {"challengeId": "challenge", "itemRevisionId": "item_revision"}.items()
+        }
 
         def route(new_rows: DataFrame, batch: int) -> None:
-            self.accepted.append(new_rows.where("status = 'accepted'"), batch)
-            self.quarantine.append(new_rows.where("status != 'accepted'"), batch)
+            checked = enrich(new_rows, known_ids, "left").selectExpr(
+                "challengeId AS challenge_id",
+                "itemRevisionId AS revision_id",
+                "createdAt AS created_at",
+                f"{self._STATUS} AS status",
+            )
+            with cached(checked):
+                self.accepted.append(checked.where("status = 'accepted'"), batch)
+                self.quarantine.append(checked.where("status != 'accepted'"), batch)
 
-        return on_state_changes(first_seen(checked, ["challenge_id", "revision_id", "created_at"]), route)
+        return on_state_changes(first_seen(self._placements, self._placements.columns), route)
 
 
 class DailyPlacementStream(_PlacementStream):
@@ -103,21 +104,28 @@ class DailyPlacementStream(_PlacementStream):
         schema = "day date, kind string, n_placements long, n_owners long"
         return KeyedTable(self.spark, self.output / "days", schema, key=["day", "kind"])
 
+    @cached_property
+    def _active(self) -> KeyedTable:
+        """Who has been counted for each day and kind."""
+        schema = "day date, kind string, user_id string"
+        return KeyedTable(self.spark, self.output / "active_owners", schema, key=["day", "kind", "user_id"])
+
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def _writer(self) -> DataStreamWriter:
+    def _writer(self, stash: Stash) -> DataStreamWriter:
         kinds = self.snapshot["challenge"].withColumn("kind", render_kind("renderType"))
+        kinds = kinds.selectExpr("id AS challengeId", "ownerId AS user_id", "kind")
+
+        def fold(placements: DataFrame, batch: int, hold: Stash) -> None:
+            counted, key = hold(placements.groupBy("challengeId", "day").count()), self._active.key
+            per_owner = hold(kinds.join(counted, "challengeId").groupBy(*key).agg(F.sum("count").alias("n")))
+            active = per_owner.select(*key).dropna()
+            debuts = hold(active.join(self._active.read(only=active), key, "left_anti"))
+            gains = per_owner.selectExpr("day", "kind", "n AS n_placements", "0 AS n_owners")
+            # The days come first: until the owners are recorded, a replay finds the same debuts.
+            self.days.increase(gains.union(debuts.selectExpr("day", "kind", "0", "1")), batch)
+            self._active.upsert(debuts, batch)
+
         dated = self._placements.where("createdAt IS NOT NULL")
-        pairs = self._enrich(dated, kinds.selectExpr("id AS challengeId", "ownerId", "kind"), "challengeId")
-        pairs = pairs.selectExpr("date(createdAt) AS day", "kind", "ownerId")
-        # A stream cannot count distinct values, and a set per day would grow without bound. Instead, an
-        # owner's first placement of a day and kind adds 1.
-        debuts = first_seen(pairs.where("ownerId IS NOT NULL"), pairs.columns)
-        totals = (
-            pairs.selectExpr("day", "kind", "1 AS placements", "0 AS owners")
-            .union(debuts.selectExpr("day", "kind", "0", "1"))
-            .groupBy("day", "kind")
-            .agg(F.sum("placements").alias("n_placements"), F.sum("owners").alias("n_owners"))
-        )
-        return on_state_changes(totals, self.days.upsert)
+        return on_batches(dated.selectExpr("challengeId", "date(createdAt) AS day"), fold)

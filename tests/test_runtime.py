@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from quizcrate.runtime import default_settings, scratch_tables, shared_folder
+from quizcrate.runtime import checkpoint, default_settings, job_scope, materialize, scratch_tables, shared_folder
 
 
 def made_up_session(master, configured=None):
@@ -36,6 +36,14 @@ def test_scratch_tables_last_for_their_block(spark):
     assert set(shared_folder(spark).children()) == before
 
 
+def test_a_job_scope_takes_its_checkpoints_and_tables_with_it(spark):
+    earlier, shared = checkpoint(spark.range(2)), shared_folder(spark)
+    before = set(shared.walk())
+    with job_scope(spark):
+        assert materialize(checkpoint(spark.range(3))).count() == 3 and set(shared.walk()) > before
+    assert set(shared.walk()) == before and checkpoint(earlier).count() == 2
+
+
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     defaults = {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "7"}
     with default_settings(spark, defaults):

@@ -6,8 +6,11 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from quizcrate.runtime import shared_folder
 from quizcrate.statements import statement
+from quizcrate.streaming import placements
 from quizcrate.streaming.assets import AssetArrivalStream
 from quizcrate.streaming.base import Feeds
 from quizcrate.streaming.owners import EditingSessionStream, OwnerProfileStream, QualifiedOwnerStream
@@ -110,6 +113,31 @@ def test_intake_drops_repeats_and_quarantines_bad_rows(replay, dirty_bank):
     assert len({row.status for row in job.quarantine.read().collect()} - {"accepted"}) == 4
 
 
+def test_a_key_that_turns_hot_after_the_start_is_split(spark, small_bank, tmp_path, monkeypatch):
+    enrich, task_rows, before = placements.enrich, [], set(shared_folder(spark).children())
+
+    def counting(*arguments):
+        joined = enrich(*arguments)
+        task_rows.extend(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(placements, "enrich", counting)
+    (tmp_path / "feeds/challenge_item").mkdir(parents=True)
+    spark.range(6_000, numPartitions=1).selectExpr(
+        "'c' || id AS challengeId",
+        "if(id % 3 = 0, 'r1', 'r' || id) AS itemRevisionId",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, int(id)) AS createdAt",
+    ).write.parquet(str(tmp_path / "delivery"))
+    job = PlacementIntakeStream(small_bank.snapshot, Feeds(tmp_path / "feeds"), tmp_path / "out")
+    tuning = {"spark.sql.shuffle.partitions": "12", "spark.quizcrate.join.rowsPerLane": "50"}
+    with settings(spark, AS_IF_HUGE | tuning), job.running(processingTime="0 seconds") as query:
+        query.processAllAvailable()
+        (tmp_path / "delivery").rename(tmp_path / "feeds/challenge_item/delivery")
+        query.processAllAvailable()
+    assert sum(task_rows) == job.result().count() == 6_000 and max(task_rows) < 1_000
+    assert set(shared_folder(spark).children()) == before
+
+
 def test_daily_placements(replay, dirty_bank):
     expected = f"""
         SELECT created_at::DATE AS day, kind, count(*) AS n_placements, count(DISTINCT user_id) AS n_owners
