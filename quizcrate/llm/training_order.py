@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.llm.arrays import offsets_of, pack_bytes, ranges, text_spans, unpack_bytes
+from quizcrate.llm.arrays import offsets_of, pack_bytes, ranges
 from quizcrate.llm.frames import fits_broadcast, workspace
 from quizcrate.llm.permutation import permute
 from quizcrate.llm.tokens import Vocabulary, texts_to_encode
@@ -29,9 +29,8 @@ from quizcrate.storage import Folder, Location, unique_name
 
 LAYOUT_FILE = "layout.json"
 INDEX_SCHEMA = "slot long, sequence_id long, shard int, byte_offset long, n_tokens int, ids_crc32 long"
-_BLOCK_TOKENS = 1 << 15
+_SEQUENCES_PER_BLOCK = 16
 _BLOCK_SCHEMA = "first_doc_id long, first_crc32 long, n_tokens long, ids binary"
-_FRAGMENT_SCHEMA = "slot long, sequence_id long, start long, ids binary"
 _WIDE_ROW_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -93,13 +92,15 @@ def write_training_order(
     if any(output.children()):
         raise FileExistsError(f"{output} is not empty")
     with default_settings(spark, _WIDE_ROW_SETTINGS), workspace(spark) as stash, output.temporary("_drafts") as drafts:
-        blocks, n_tokens = _token_stream(documents, vocabulary, stash)
+        encoded = texts_to_encode(documents).mapInArrow(partial(_blocks, vocabulary, sequence_length), _BLOCK_SCHEMA)
+        blocks = stash(encoded.withColumn("block", F.monotonically_increasing_id()))
+        n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         layout = ShardLayout(n_tokens, sequence_length, slots_per_shard, id_type, vocabulary.end_id, key)
-        write, indexes = partial(_write_shards, layout, output, drafts), []
+        blocks, write, indexes = _with_slots(blocks, layout, stash), partial(_write_shards, layout, output, drafts), []
         for first, last in pairwise(sorted({layout.n_shards * wave // waves for wave in range(waves + 1)})):
             # Slots are dense, so the bounds of the ranges are known without a sample.
             fragments = (
-                blocks.mapInArrow(partial(_fragments, layout, range(first, last)), _FRAGMENT_SCHEMA)
+                _fragments(blocks, layout, range(first * slots_per_shard, last * slots_per_shard))
                 .repartitionById(last - first, F.expr(f"int(slot DIV {slots_per_shard:d} - {first})"))
                 .sortWithinPartitions("slot", "start")
             )
@@ -109,26 +110,34 @@ def write_training_order(
     return read_parquet(spark, indexes, as_struct(INDEX_SCHEMA))
 
 
-def _token_stream(documents: DataFrame, vocabulary: Vocabulary, stash: Stash) -> tuple[DataFrame, int]:
-    """The stream as stored blocks ``(start, ids)``, and its length. Only the blocks' sizes are sorted."""
-    encoded = texts_to_encode(documents).mapInArrow(partial(_blocks, vocabulary), _BLOCK_SCHEMA)
-    blocks = stash(encoded.withColumn("block", F.monotonically_increasing_id()))
+def _with_slots(blocks: DataFrame, layout: ShardLayout, stash: Stash) -> DataFrame:
+    """Add each block's ``start`` in the stream, and the ``slots`` of the sequences that it touches."""
     ends = with_running_totals(blocks.drop("ids"), ["first_doc_id", "first_crc32", "block"], end="n_tokens")
-    starts, contents = stash(ends.selectExpr("block", "end - n_tokens AS start")), blocks.select("block", "ids")
-    if fits_broadcast(starts):
-        located = contents.join(F.broadcast(starts), "block")
-    else:
-        located = stash(contents.join(starts, "block"))
-    return located.select("start", "ids"), blocks.agg(F.sum("n_tokens")).first()[0] or 0
+    places = stash(ends.mapInArrow(partial(_slots, layout), "block long, start long, slots array<long>"))
+    if fits_broadcast(places):
+        return blocks.join(F.broadcast(places), "block")
+    return stash(blocks.join(places, "block"))
+
+
+def _slots(layout: ShardLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for blocks in batches:
+        ends = blocks["end"].to_numpy()
+        starts = ends - blocks["n_tokens"].to_numpy()
+        firsts = starts // layout.sequence_length
+        counts = (ends - 1) // layout.sequence_length - firsts + 1
+        slots = permute(ranges(firsts, counts), layout.n_slots, layout.key)
+        yield pa.record_batch(
+            {"block": blocks["block"], "start": starts, "slots": pa.ListArray.from_arrays(offsets_of(counts), slots)}
+        )
 
 
-def _blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(vocabulary: Vocabulary, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with consecutive ids are neighbours in the stream, so each such run is cut into blocks as a whole."""
     for doc_ids, ids, offsets in vocabulary.encode(batches):
         follows = pc.equal(pc.subtract(doc_ids[1:], doc_ids[:-1]), 1).fill_null(False).to_numpy(zero_copy_only=False)
         heads = np.flatnonzero(np.append(True, ~follows))
         checksums = np.array([zlib.crc32(ids[offsets[head] : offsets[head + 1]]) for head in heads])
-        bounds = np.union1d(np.append(offsets[heads], len(ids)), np.arange(0, len(ids), _BLOCK_TOKENS))
+        bounds = np.union1d(np.append(offsets[heads], len(ids)), np.arange(0, len(ids), _SEQUENCES_PER_BLOCK * length))
         run = np.searchsorted(offsets[heads], bounds[:-1], "right") - 1
         yield pa.record_batch(
             {
@@ -140,21 +149,20 @@ def _blocks(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _fragments(layout: ShardLayout, shards: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut blocks at the bounds of sequences, and keep the parts whose slots lie in ``shards``."""
-    length = layout.sequence_length
-    for blocks in (batch[span] for batch in batches for span in text_spans(batch["ids"])):
-        data, offsets = unpack_bytes(blocks["ids"])
-        ids, firsts = data.view(layout.id_type), blocks["start"].to_numpy()
-        ends = firsts + np.diff(offsets) // ids.itemsize
-        n_parts = (ends - 1) // length - firsts // length + 1
-        sequences = ranges(firsts // length, n_parts)
-        starts = np.maximum(sequences * length, np.repeat(firsts, n_parts))
-        stops = np.minimum((sequences + 1) * length, np.repeat(ends, n_parts))
-        slots, parts = permute(sequences, layout.n_slots, layout.key), pack_bytes(ids, offsets_of(stops - starts))
-        shard = slots // layout.slots_per_shard
-        fragments = pa.record_batch({"slot": slots, "sequence_id": sequences, "start": starts, "ids": parts})
-        yield fragments.filter((shard >= shards.start) & (shard < shards.stop))
+def _fragments(blocks: DataFrame, layout: ShardLayout, slots: range) -> DataFrame:
+    """``(slot, sequence_id, start, ids)``: the parts of the blocks that belong to the given slots."""
+    length, id_bytes = layout.sequence_length, np.dtype(layout.id_type).itemsize
+    return (
+        blocks.selectExpr("start", "ids", "posexplode(slots) AS (part, slot)")
+        .where(F.col("slot").between(slots.start, slots.stop - 1))
+        .selectExpr("*", f"part * {length} - start % {length} AS skipped")
+        .selectExpr(
+            "slot",
+            f"start DIV {length} + part AS sequence_id",
+            "start",
+            f"substr(ids, 1 + greatest(skipped, 0) * {id_bytes}, ({length} + least(skipped, 0)) * {id_bytes}) AS ids",
+        )
+    )
 
 
 def _write_shards(layout: ShardLayout, output: Folder, drafts: str, batches: Batches) -> Iterator[tuple]:
