@@ -57,8 +57,7 @@ def tally_links(meetings: DataFrame, cell: Sequence[str], match: Matcher) -> Dat
     """``(id, n_links, root)`` for each item with a link in a meeting: its partners there, and one tied to them all.
 
     ``meetings`` come from ``schedule_meetings``, with ``copies`` and whatever ``match`` needs. That is called with
-    a meeting's rows and the row numbers of its two pages, and yields links ``(first, second)`` with
-    ``first < second``, each once.
+    a meeting's rows and the row numbers of its two pages, and yields arrays of linked rows, each pair once.
     """
     meeting = [*cell, "low", "high"]
     arranged = spread(meetings, *meeting).sortWithinPartitions(*meeting, "page")

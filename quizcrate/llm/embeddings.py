@@ -2,8 +2,11 @@
 
 Unit vectors with cosine ``t`` or more are at a squared distance of ``2 - 2t`` at most. If the coordinates are split
 into blocks, and that budget among the blocks by their widths, the vectors are within budget in at least one block.
-Each block is range-joined through a grid, and the union of these candidates is verified on the whole vectors.
-A random rotation first spreads the variance evenly, so that all blocks are about equally selective.
+Each block is range-joined, and the union of these candidates is verified on the whole vectors. A random rotation
+first spreads the variance evenly, so that all blocks are about equally selective.
+
+Each block can be spread over tasks by a grid of its own. Until grids are fine enough to keep most vectors apart, it
+moves less data to send the vectors once and range-join all their blocks in the same task. The links are the same.
 
 The rotated coordinates are rounded to integers, with budgets widened to make up for it. Block distances are then
 exact, so all tasks agree on which block is the first to find a pair, and only that one counts it.
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.llm.arrays import pack_bytes, spans, unpack_bytes
+from quizcrate.llm.arrays import pack_bytes, unpack_bytes
 from quizcrate.llm.cells import Pairs, group_copies, schedule_meetings, tally_links, with_links
 from quizcrate.llm.frames import workspace
 from quizcrate.llm.rtree import RTree
@@ -32,7 +35,10 @@ _CELL = ["width", "block", "cell"]
 _SCALE = 1024
 _LEAF_SIZE = 128
 _ROWS_AT_ONCE = 1024
-_VALUES_AT_ONCE = 1 << 18
+_VALUES_AT_ONCE = 1 << 16
+_ALL_BLOCKS = -1
+# For each visitor of a cell, about one resident is sent again.
+_ROWS_SENT_PER_PLACE = 2
 
 Grids = dict[int, list[np.ndarray]]
 
@@ -50,47 +56,64 @@ class Subspaces:
         bounds = [(start, min(start + self.block_width, width)) for start in range(0, width, self.block_width)]
         return [(slice(start, stop), int((stop - start) * per_axis)) for start, stop in bounds]
 
+    def places(self, codes: np.ndarray, grid: list[np.ndarray] | None) -> Iterator[tuple]:
+        """``(block, rows, cells, resident)``: a vector resides in its cell, and visits the later ones within budget."""
+        if grid is None:
+            yield _ALL_BLOCKS, np.arange(len(codes)), np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
+            return
+        for number, (axes, budget) in enumerate(self.blocks(codes.shape[1])):
+            owners, cells, homes = _cells_within(codes[:, axes], grid[axes], budget)
+            later = cells >= homes
+            yield number, owners[later], cells[later], (cells == homes)[later]
+
     def route(self, grids: Grids, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In every block, a vector resides in its own cell and visits the later cells that are within budget."""
         for width, rows in _by_width(batches, _ROWS_AT_ONCE):
-            codes, cuts = _codes(rows), grids.get(width, [np.zeros(0)] * width)
-            for number, (axes, budget) in enumerate(self.blocks(width)):
-                owners, cells, homes = _cells_within(codes[:, axes], cuts[axes], budget)
-                places = {"id": rows["id"].take(owners), "cell": cells, "resident": cells == homes}
-                places |= {"width": np.full(len(cells), width), "block": np.full(len(cells), number)}
-                yield pa.record_batch(places).filter(cells >= homes)
+            for block, owners, cells, resident in self.places(_codes(rows), grids.get(width)):
+                places = {"id": rows["id"].take(owners), "cell": cells, "resident": resident}
+                yield pa.record_batch(places | {"width": np.full_like(cells, width), "block": np.full_like(cells, block)})
 
     def links(self, rows: pa.RecordBatch, indexed: np.ndarray, probing: np.ndarray) -> Pairs:
-        """Range-join two pages in their block, and verify the candidates that no earlier block has."""
-        codes, vectors, number = _codes(rows), _vectors(rows), rows["block"][0].as_py()
-        *earlier, (axes, budget) = self.blocks(codes.shape[1])[: number + 1]
-        points, squares = np.ascontiguousarray(codes[:, axes]), _dots(vectors, vectors)
-        for candidates in _range_join(points, indexed, probing, budget):
-            for span in spans(np.full(candidates.shape[1], codes.shape[1]), _VALUES_AT_ONCE):
-                first, second = candidates[:, span]
-                for other_axes, other_budget in earlier:
-                    gaps = codes[first, other_axes] - codes[second, other_axes]
-                    is_new = _dots(gaps, gaps) > other_budget
-                    first, second = first[is_new], second[is_new]
-                cosines = _dots(vectors[first], vectors[second]) / np.sqrt(squares[first] * squares[second])
-                yield first[cosines >= self.threshold], second[cosines >= self.threshold]
-
-
-def _range_join(points: np.ndarray, indexed: np.ndarray, probing: np.ndarray, budget: int) -> Iterator[np.ndarray]:
-    """Pairs of rows ``first < second`` within a squared distance of ``budget``, as arrays of two rows."""
+        """Range-join two pages in their blocks, and verify the candidates. A link counts in the first that has it."""
+        codes, vectors, assigned = _codes(rows), _vectors(rows), rows["block"][0].as_py()
+        blocks = [(np.ascontiguousarray(codes[:, axes]), budget) for axes, budget in self.blocks(codes.shape[1])]
+        squares, at_once = _dots(vectors, vectors), -(-_VALUES_AT_ONCE // codes.shape[1])
+        for number in range(len(blocks)) if assigned == _ALL_BLOCKS else [assigned]:
+            for candidates in _range_join(*blocks[number], indexed, probing):
+                for start in range(0, candidates.shape[1], at_once):
+                    pairs = candidates[:, start : start + at_once]
+                    cosines = _dots(*vectors.take(pairs, axis=0)) / np.sqrt(squares[pairs].prod(axis=0))
+                    pairs = pairs[:, cosines >= self.threshold]
+                    for points, budget in blocks[:number]:
+                        if pairs.size:
+                            gaps = np.subtract(*points.take(pairs, axis=0))
+                            pairs = pairs[:, _dots(gaps, gaps) > budget]
+                    if pairs.size:
+                        yield pairs[0], pairs[1]
+
+
+def _range_join(points: np.ndarray, budget: int, indexed: np.ndarray, probing: np.ndarray) -> Iterator[np.ndarray]:
+    """Pairs of rows within a squared distance of ``budget``, each once, as arrays of two rows."""
 
     def near_box(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        gaps = queries - np.clip(queries, low, high)
+        gaps = queries - np.minimum(np.maximum(queries, low), high)
         return _dots(gaps, gaps) <= budget
 
     # With two more coordinates, one matrix product gives the squared distances.
     squares = _dots(points, points)
     left = np.column_stack([-2 * points, squares, np.ones_like(squares)])
     right = np.column_stack([points, np.ones_like(squares), squares])
+    # When a page meets itself, a leaf's own points come first, and those of earlier leaves have been dealt with.
+    pending, same_page = np.ones(len(points), bool), indexed[0] == probing[0]
     for leaf, reaching in RTree(points, indexed, _LEAF_SIZE).search(probing, near_box):
-        row, column = np.divmod(np.flatnonzero(left[leaf] @ right[reaching].T <= budget), len(reaching))
-        pairs = np.stack([leaf[row], reaching[column]])
-        yield pairs[:, pairs[0] < pairs[1]]
+        own, pending[leaf] = left[leaf], False
+        reaching = reaching[pending[reaching]]
+        found = [leaf[np.argwhere(np.triu(own @ right[leaf].T <= budget, 1)).T]] if same_page else []
+        for start in range(0, len(reaching), _ROWS_AT_ONCE):
+            some = reaching[start : start + _ROWS_AT_ONCE]
+            row, column = np.divmod(np.flatnonzero(right.take(some, axis=0) @ own.T <= budget), len(leaf))
+            found.append(np.stack([leaf[column], some[row]]))
+        if found:
+            yield np.concatenate(found, axis=1)
 
 
 def _cells_within(points: np.ndarray, cuts: list[np.ndarray], budget: int) -> tuple[np.ndarray, ...]:
@@ -143,16 +166,22 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_grids(coded: DataFrame, subspaces: Subspaces, page_values: int, sample_size: int) -> Grids:
-    """Cut each axis at quantiles of a sample, into enough slabs that a cell's residents fill about one page."""
+    """Cut each axis at quantiles of a sample, into enough slabs that a cell's residents fill about one page.
+
+    A width gets no grid if that would send each vector to more tasks than there are pages.
+    """
     sample = coded.orderBy(F.xxhash64("id")).select("width", "code").limit(sample_size).toArrow().combine_chunks()
     rows_per_sampled, grids = coded.count() / max(len(sample), 1), {}
     for width, rows in _by_width(sample.to_batches(), sample_size):
-        n_slabs = np.ones(width, int)
+        codes, n_slabs, n_pages = _codes(rows), np.ones(width, int), len(rows) * rows_per_sampled * width / page_values
         for axes, _ in subspaces.blocks(width):
-            while n_slabs[axes].prod() * page_values < len(rows) * rows_per_sampled * width:
+            while n_slabs[axes].prod() < n_pages:
                 n_slabs[axes.start + n_slabs[axes].argmin()] += 1
-        quantiles = (np.quantile(axis, np.arange(1, n) / n) for axis, n in zip(_codes(rows).T, n_slabs))
-        grids[width] = [np.unique(np.floor(cuts)) for cuts in quantiles]
+        quantiles = (np.quantile(axis, np.arange(1, n) / n) for axis, n in zip(codes.T, n_slabs))
+        grid, probes = [np.unique(np.floor(cuts)) for cuts in quantiles], codes[:_LEAF_SIZE]
+        n_places = sum(len(cells) for _, _, cells, _ in subspaces.places(probes, grid))
+        if _ROWS_SENT_PER_PLACE * n_places < n_pages * len(probes):
+            grids[width] = grid
     return grids
 
 
@@ -176,7 +205,7 @@ def link_embeddings(
     link. Rows without an id are left out, and rows with one id are one vector, the least.
 
     Equal vectors are joined once. A task holds two pages of about ``page_values`` numbers at a time. The grid is
-    fitted on ``grid_sample`` vectors, which affects only how evenly the work is spread.
+    fitted on ``grid_sample`` vectors, which affects only how the work is spread.
     """
     if block_width < 1 or not -1 <= threshold <= 1:
         raise ValueError("block_width must be positive, and threshold between -1 and 1")

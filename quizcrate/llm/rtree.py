@@ -26,7 +26,7 @@ class RTree:
 
         ``may_match(points, low, high)`` tells which query points could have a partner in a box.
         """
-        queries = queries[may_match(self._points[queries], self._low, self._high)]
+        queries = queries[may_match(self._points.take(queries, axis=0), self._low, self._high)]
         if queries.size and not self._children:
             yield self._members, queries
         elif queries.size:

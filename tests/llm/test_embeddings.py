@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from quizcrate.llm import queries
 from quizcrate.llm.embeddings import link_embeddings
@@ -26,7 +27,9 @@ def is_similar(one: list | None, other: list | None) -> bool:
     return sum(a / norms[0] * (b / norms[1]) for a, b in zip(one, other)) >= 0.9
 
 
-def test_links_equal_brute_force_also_across_cells_and_pages(spark):
+@pytest.mark.parametrize("grid_cost", [0, math.inf], ids=["a grid per block", "all blocks together"])
+def test_links_equal_brute_force_also_across_cells_and_pages(spark, monkeypatch, grid_cost):
+    monkeypatch.setattr("quizcrate.llm.embeddings._ROWS_SENT_PER_PLACE", grid_cost)
     vectors = dict(enumerate([*clusters(19), *UNUSABLE, [1e300, 1e300], [1e-300, 1.1e-300], [-1.0, -1.0], [2.0], [3.0]]))
     rows = [*vectors.items(), (0, vectors[0]), (None, vectors[0])]
     embeddings = with_clashing_columns(local_table(spark, rows, "vec_id long, embedding array<double>"))
