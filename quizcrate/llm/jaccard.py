@@ -161,7 +161,7 @@ def _rarest_keys(profiles: DataFrame, distinct_sets: DataFrame, stash: Stash) ->
     postings = profiles.select("id", F.inline("routes")).select("id", "size_class", F.explode("keys").alias("key"))
     recurring = stash(postings.groupBy("key").count().where("count > 1"))
     by_rarity = F.sort_array(F.collect_set(F.struct("count", "key")))["key"]
-    held = skew_join(postings, recurring, "key").groupBy("id", "size_class").agg(by_rarity.alias("keys"))
+    held = postings.join(recurring, "key").groupBy("id", "size_class").agg(by_rarity.alias("keys"))
     return stash(
         held.join(distinct_sets.select("id", "load", F.inline("routes")), ["id", "size_class"])
         .where("size(keys) >= agreeing")
