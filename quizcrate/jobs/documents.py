@@ -45,7 +45,12 @@ def render_bundle_documents(
             "user_id", "source", "context", "container_id", "nvl(pictures, map()) AS heading_pictures"
         )
         records = join_records(snapshot, headings, revisions).selectExpr(
-            "user_id", *order, "text_key", "n_formulas", "heading_pictures", "shown || map_keys(heading_pictures) AS shown"
+            "user_id",
+            *order,
+            "text_key",
+            "n_formulas",
+            "heading_pictures",
+            "shown || map_keys(heading_pictures) AS shown",
         )
         records = packer.numbered(records, "record_no")
         records = packer.stash(in_volumes(records, order, questions_per_document))
@@ -84,7 +89,9 @@ def _render_revisions(packer: Packer, assets: ImageStore) -> DataFrame:
         _with_pictures(packer, tagged_revisions(packer.snapshot), "text_key", [*BODY_FIELDS, "tags"], assets)
         .withColumn("text", wordml.question(packer.rules.link_prefix))
         .withColumn("n_formulas", F.regexp_count("text", F.lit(wordml.FORMULA_START)))
-        .selectExpr("text_key", "item_id", "draft_of", "text", "n_formulas", "nvl(map_keys(pictures), array()) AS shown")
+        .selectExpr(
+            "text_key", "item_id", "draft_of", "text", "n_formulas", "nvl(map_keys(pictures), array()) AS shown"
+        )
     )
 
 

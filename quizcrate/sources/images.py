@@ -24,7 +24,9 @@ class ImageFolder:
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """``(asset_name, status, content)`` for each distinct name: ``read``, ``unreadable`` or ``absent``."""
         names = spread(wanted.select("asset_name").dropna().distinct(), "asset_name")
-        return flat_map(names, partial(_fetch, Folder(self.location)), "asset_name string, status string, content binary")
+        return flat_map(
+            names, partial(_fetch, Folder(self.location)), "asset_name string, status string, content binary"
+        )
 
 
 ImageStore = DataFrame | ImageFolder
