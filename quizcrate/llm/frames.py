@@ -16,6 +16,7 @@ from quizcrate.runtime import Stash, default_settings, scratch_tables, ship_pack
 
 # A word is a run of anything but ASCII white space.
 WORD = r"\S+"
+WHITE_SPACE = " \t\n\v\f\r"
 BROADCAST_ROWS = 1_000_000
 
 # Each step's result is stored, so its shuffle files can go as soon as it ends.
@@ -38,6 +39,13 @@ def whole_text(text: ColumnLike = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def plain_spaces(text: Column) -> Column:
+    """Every white-space character as a space. Splitting at one character is much faster than matching words."""
+    for character in WHITE_SPACE.strip(" "):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
+
+
 def uniform(*seeds: ColumnLike) -> Column:
     """A number in [0, 1) that looks random but depends on ``seeds`` alone, so that a retried task agrees."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)

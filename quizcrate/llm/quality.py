@@ -5,14 +5,15 @@ without labels, how far each can be trusted (Dawid and Skene, 1979). A document
 probability of being good, so that one unreliable objection does not remove it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.llm.frames import WORD, let, whole_text, with_fields
+from quizcrate.llm.frames import WHITE_SPACE, let, plain_spaces, whole_text, with_fields
 
 WINDOW_WORDS = 8
 AGAINST, ABSTAIN, FOR = range(3)
@@ -62,22 +63,25 @@ def measure_texts(documents: DataFrame) -> DataFrame:
 
 
 def _parts(text: Column) -> Column:
-    return F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        # One "a" stands for each run of letters that are not capitals, which leaves far less to search.
-        F.regexp_replace(text, r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a").alias("outline"),
-    )
+    def with_spaces(spaced: Column) -> Column:
+        return F.struct(
+            spaced.alias("spaced"),
+            F.array_remove(F.split(spaced, " "), "").alias("words"),
+            F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
+            # Capitals, digits and punctuation: far less to search than the text.
+            F.regexp_replace(spaced, r"[ a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "").alias("marks"),
+        )
+
+    return let(F.concat(F.lit(" "), plain_spaces(text), F.lit(" ")), with_spaces)
 
 
 def _counts(parts: Column) -> Column:
-    words, lines, outline = parts["words"], parts["lines"], parts["outline"]
-    word_chars = F.length(F.concat_ws("", words))
+    spaced, words, lines = parts["spaced"], parts["words"], parts["lines"]
 
-    def with_marks(marks: Column) -> Column:
-        def count(characters: str) -> Column:
-            return F.length(F.regexp_replace(marks, f"[^{characters}]+", ""))
+    def count(characters: str) -> Column:
+        return F.length(F.regexp_replace(parts["marks"], f"[^{characters}]+", ""))
 
+    def with_length(word_chars: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": word_chars,
@@ -85,7 +89,7 @@ def _counts(parts: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_unlettered_words": F.regexp_count(outline, F.lit(r"(?<!\S)[^a\s\p{L}]++(?!\S)")),
+            "n_unlettered_words": F.regexp_count(spaced, F.lit(r" [^ \p{L}\p{M}]++(?= )")),
             "n_lines": F.size(lines),
             "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
             "n_letters": word_chars - count(r"\P{L}"),
@@ -96,7 +100,7 @@ def _counts(parts: Column) -> Column:
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
-    return let(F.regexp_replace(outline, r"[a\s]+", ""), with_marks)
+    return let(F.length(F.replace(spaced, F.lit(" "))), with_length)
 
 
 def _ends_a_sentence(line: Column) -> Column:
@@ -104,28 +108,49 @@ def _ends_a_sentence(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Hashes show cheaply that most texts repeat no window. The others have their windows compared as text."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    """Hashes show cheaply that most windows occur once. The others are compared as text, so the count is exact."""
 
     def window(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)).alias("words"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return own["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
-
     def covered(repeated: Column) -> Column:
         gains = F.transform(repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    return (
-        F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - WINDOW_WORDS, 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
-    )
+    def count(hashes: Column) -> Column:
+        # Half of a hash and the window's start share one number, which sorts much faster than a struct.
+        tagged = F.transform(hashes, lambda code, at: F.shiftleft(F.shiftright(code, 32), 32) + at + 1)
+        suspects = _with_twins(tagged, lambda tag: F.shiftright(tag, 32))
+        windows = F.transform(suspects, lambda tag: window(tag.bitwiseAND(0xFFFFFFFF).cast("int")))
+        repeated = F.sort_array(_with_twins(windows, lambda own: own["words"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(repeated, covered))
+
+    return F.when(F.size(words) <= WINDOW_WORDS, 0).otherwise(let(_window_hashes(words), count))
+
+
+def _window_hashes(words: Column) -> Column:
+    """Each word is hashed once. The hashes of two runs of words then give that of a run up to twice as long."""
+
+    def extend(hashes: Column, by: int) -> Column:
+        runs = (F.slice(hashes, start, F.size(hashes) - by) for start in (1, 1 + by))
+        return F.zip_with(*runs, lambda first, second: first.bitwiseXOR(F.shiftleft(second, by)))
+
+    hashes, length = F.transform(words, lambda word: F.xxhash64(word.cast("binary"))), 1
+    while by := min(length, WINDOW_WORDS - length):
+        hashes, length = let(hashes, partial(extend, by=by)), length + by
+    return hashes
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``key`` with another. Sorting the elements must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
 
 
 @dataclass(frozen=True)
