@@ -40,6 +40,14 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def rare_places(mask: np.ndarray) -> np.ndarray:
+    """``flatnonzero`` for booleans that are nearly all false, which it passes over eight at a time."""
+    packed = np.packbits(mask.ravel())
+    octets = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[octets]).view(bool))
+    return octets[bits >> 3] << 3 | bits & 7
+
+
 def unpack_bytes(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries, end to end, and the offsets of the rows in them."""
     rows = rows.cast(pa.large_binary())

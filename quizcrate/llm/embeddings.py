@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizcrate.llm.arrays import pack_bytes, unpack_bytes
+from quizcrate.llm.arrays import pack_bytes, rare_places, unpack_bytes
 from quizcrate.llm.cells import Pairs, group_copies, schedule_meetings, tally_links, with_links
 from quizcrate.llm.frames import workspace
 from quizcrate.llm.rtree import RTree
@@ -33,7 +33,7 @@ PAGE_VALUES = 1 << 20
 _CELL = ["width", "block", "cell"]
 # Squared distances at this scale are integers that 32-bit floats hold exactly.
 _SCALE = 1024
-_LEAF_SIZE = 128
+_LEAF_SIZE = 256
 _ROWS_AT_ONCE = 1024
 _VALUES_AT_ONCE = 1 << 16
 _ALL_BLOCKS = -1
@@ -76,9 +76,13 @@ class Subspaces:
         """Range-join two pages in their blocks, and verify the candidates. A link counts in the first that has it."""
         codes, vectors, assigned = _codes(rows), _vectors(rows), rows["block"][0].as_py()
         blocks = [(np.ascontiguousarray(codes[:, axes]), budget) for axes, budget in self.blocks(codes.shape[1])]
+        whole_budget = sum(budget + 1 for _, budget in blocks)
         squares, at_once = _dots(vectors, vectors), -(-_VALUES_AT_ONCE // codes.shape[1])
         for number in range(len(blocks)) if assigned == _ALL_BLOCKS else [assigned]:
             for candidates in _range_join(*blocks[number], indexed, probing):
+                # A link spends at most the whole budget in any block. Few chance candidates do so in the one before.
+                gaps = np.subtract(*blocks[number - 1][0].take(candidates, axis=0))
+                candidates = candidates.compress(_dots(gaps, gaps) <= whole_budget, axis=1)
                 for start in range(0, candidates.shape[1], at_once):
                     pairs = candidates[:, start : start + at_once]
                     cosines = _dots(*vectors.take(pairs, axis=0)) / np.sqrt(squares[pairs].prod(axis=0))
@@ -95,7 +99,9 @@ def _range_join(points: np.ndarray, budget: int, indexed: np.ndarray, probing: n
     """Pairs of rows within a squared distance of ``budget``, each once, as arrays of two rows."""
 
     def near_box(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        gaps = queries - np.minimum(np.maximum(queries, low), high)
+        # NumPy is much faster along the many rows than along a block's few coordinates.
+        gaps = np.array(queries, order="F")
+        gaps -= np.minimum(np.maximum(gaps, low), high)
         return _dots(gaps, gaps) <= budget
 
     # With two more coordinates, one matrix product gives the squared distances.
@@ -105,12 +111,12 @@ def _range_join(points: np.ndarray, budget: int, indexed: np.ndarray, probing: n
     # When a page meets itself, a leaf's own points come first, and those of earlier leaves have been dealt with.
     pending, same_page = np.ones(len(points), bool), indexed[0] == probing[0]
     for leaf, reaching in RTree(points, indexed, _LEAF_SIZE).search(probing, near_box):
-        own, pending[leaf] = left[leaf], False
+        own, pending[leaf] = left[leaf].T.copy(), False
         reaching = reaching[pending[reaching]]
-        found = [leaf[np.argwhere(np.triu(own @ right[leaf].T <= budget, 1)).T]] if same_page else []
+        found = [leaf[np.argwhere(np.triu(right[leaf] @ own <= budget, 1)).T]] if same_page else []
         for start in range(0, len(reaching), _ROWS_AT_ONCE):
             some = reaching[start : start + _ROWS_AT_ONCE]
-            row, column = np.divmod(np.flatnonzero(right.take(some, axis=0) @ own.T <= budget), len(leaf))
+            row, column = np.divmod(rare_places(right.take(some, axis=0) @ own <= budget), len(leaf))
             found.append(np.stack([leaf[column], some[row]]))
         if found:
             yield np.concatenate(found, axis=1)
