@@ -71,6 +71,8 @@ def annotate_texts(rows: DataFrame, describe: Callable[[pa.Array], tuple], schem
     @F.arrow_udf(struct)
     def annotate(texts: pa.Array) -> pa.Array:
         parts = [pa.StructArray.from_arrays(describe(texts[span]), struct.names) for span in text_spans(texts)]
+        # The worker outlives the task, and would keep its freed buffers from the executor's other workers.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array([part.cast(arrow_type) for part in parts], arrow_type).combine_chunks()
 
     return with_fields(rows, annotate(whole_text()))

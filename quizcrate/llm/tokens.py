@@ -10,17 +10,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quizcrate.llm.arrays import offsets_of, pack_bytes, text_spans, unpack_bytes
+from quizcrate.llm.arrays import offsets_of, pack_bytes, scramble, text_spans, unpack_bytes
 from quizcrate.llm.frames import whole_text
 from quizcrate.runtime import ship_package
 
 _SLICE_BYTES = 4 << 20
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 32
+_CACHE_SLOTS = 1 << 20
+_KEY_BYTES = 16
+_CACHED_IDS = 8
 _WORDS_PER_CALL = 32
 # The first bytes of all white-space characters in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -54,6 +56,7 @@ class Vocabulary:
             for span in text_spans(batch["text"], _SLICE_BYTES):
                 ids, offsets = encoder.encode(batch["text"][span])
                 yield batch["doc_id"][span], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        pa.default_memory_pool().release_unused()
 
 
 def texts_to_encode(documents: DataFrame) -> DataFrame:
@@ -61,6 +64,40 @@ def texts_to_encode(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+class _WordCache:
+    """The ids of short words. A worker keeps it between jobs, so its size is fixed: a word takes over its slot."""
+
+    def __init__(self, n_slots: int) -> None:
+        self._keys = np.zeros((n_slots, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((n_slots, _CACHED_IDS), "<u4")
+        self._counts = np.zeros(n_slots, np.uint8)
+
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's key, which is its padded bytes and then its length, and its slot."""
+        data, offsets = unpack_bytes(words)
+        lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+        keys = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
+        keys *= np.arange(_KEY_BYTES) < lengths[:, None]
+        keys[:, -1] = lengths
+        keys = keys.view(np.uint64)
+        return keys, (scramble(scramble(keys[:, 0]) + keys[:, 1]) % len(self._keys)).astype(np.intp)
+
+    def get(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the non-empty words are known, and the packed ids of those."""
+        keys, slots = self._locate(words)
+        known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        ids, counts = self._ids.take(slots[known], axis=0), self._counts[slots[known]]
+        return known, pack_bytes(ids[np.arange(_CACHED_IDS) < counts[:, None]], offsets_of(counts))
+
+    def put(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        (keys, slots), counts = self._locate(words), np.diff(offsets)
+        fitting = np.flatnonzero((pc.binary_length(words).to_numpy() < _KEY_BYTES) & (counts <= _CACHED_IDS))
+        slots, first = np.unique(slots[fitting], return_index=True)
+        stored = fitting[first]
+        self._keys[slots], self._counts[slots] = keys[stored], counts[stored]
+        self._ids[slots] = ids.take(offsets[stored, None] + np.arange(_CACHED_IDS), mode="clip")
+
+
 class _Encoder:
     """A tokenizer that remembers the tokens of the words it has met, which makes it several times as fast.
 
@@ -75,7 +112,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._cache = _WordCache(_CACHE_SLOTS)
         tokens = self._tokenizer.get_vocab()
         self.last_id = max(tokens.values())
         self._token_bytes = np.zeros(self.last_id + 1, np.int32)
@@ -90,32 +127,28 @@ class _Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, word_offsets = unpack_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        encoded = self._encode_words(words.dictionary).cast(pa.large_binary())
+        id_bytes, word_offsets = unpack_bytes(encoded.take(words.indices))
         return id_bytes.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(rows), "<u4"), offsets_of([len(row) for row in rows])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. New words go to the tokenizer in strings, and are told apart by length."""
-        encoded = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        new = [words[place] for place in places]
-        data, offsets = unpack_bytes(pa.array(new, pa.binary()))
-        starts = offsets[:-1]
+        known, remembered = self._cache.get(words)
+        new = words.filter(~known)
+        data, offsets = unpack_bytes(new)
+        starts, joined = offsets[:-1], data.tobytes()
         may_follow = (data[starts] == ord(" ")) & _IS_SOLID[data.take(starts + 1, mode="clip")] & (np.diff(offsets) > 1)
         may_follow[::_WORDS_PER_CALL] = False
-        bounds = pairwise([*np.flatnonzero(~may_follow).tolist(), len(new)])
-        ids, _ = self._encode_whole([b"".join(new[first:last]).decode() for first, last in bounds])
-        packed, ends = ids.tobytes(), 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        has_room = len(self._known) < _CACHED_WORDS
-        for place, word, (first, last) in zip(places, new, pairwise(ends.tolist())):
-            encoded[place] = packed[first:last]
-            if has_room and len(word) <= _CACHED_WORD_BYTES:
-                self._known[word] = encoded[place]
-        return encoded
+        bounds = pairwise([*starts[~may_follow].tolist(), len(joined)])
+        ids, _ = self._encode_whole([joined[first:last].decode() for first, last in bounds])
+        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        self._cache.put(new, ids, id_offsets)
+        places = np.where(known, np.cumsum(known), len(remembered) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([remembered, pack_bytes(ids, id_offsets)]).take(places)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
