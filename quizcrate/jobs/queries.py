@@ -5,8 +5,20 @@ Each writes into a new folder under ``spark.checkpoint.dir`` and reports what it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizcrate.jobs import cleaning, documents, export, folders, inspection, publishing, volumes
+from quizcrate.jobs import (
+    blocks,
+    cleaning,
+    documents,
+    erasure,
+    export,
+    folders,
+    inspection,
+    messages,
+    publishing,
+    volumes,
+)
 from quizcrate.layout import ARCHIVES_ONLY
+from quizcrate.plans import delivery, entries, profiles
 from quizcrate.runtime import new_output_folder
 from quizcrate.sources.images import read_assets
 from quizcrate.sources.snapshot import read_tables
@@ -76,3 +88,24 @@ def delivery_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a snapshot with unique ids and whole foreign keys, and count each table's rows by outcome."""
     return cleaning.clean_snapshot(read_tables(spark, data_dir), new_output_folder(spark, "clean"))
+
+
+def write_delivery_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a mail message with each reachable owner's archive attached, and report each as read back."""
+    tables, output = read_tables(spark, data_dir), new_output_folder(spark, "mail")
+    export.export_bundles(tables, read_assets(spark, data_dir), output)
+    written = messages.write_delivery_messages(delivery.delivery_list(tables), output)
+    return messages.describe_messages(written, output)
+
+
+def publish_question_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every question and explanation as typed blocks, and quarantine documents that are not made of blocks."""
+    output = new_output_folder(spark, "blocks")
+    return blocks.publish_question_blocks(read_tables(spark, data_dir), output).drop("block_json")
+
+
+def erase_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a snapshot and image store without the owners who have no recent entry, and count the rows removed."""
+    tables, output = read_tables(spark, data_dir), new_output_folder(spark, "erasure")
+    idle = entries.owner_ids(tables).join(profiles.recent_counts(tables), "user_id", "left_anti")
+    return erasure.erase_owners(tables, read_assets(spark, data_dir), idle, output)

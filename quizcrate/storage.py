@@ -118,6 +118,17 @@ class Folder:
             self.make_dirs(posixpath.dirname(relative))
             return self._fs.open_output_stream(self.path(relative), compression=None)
 
+    def open_range(self, relative: str, offset: int) -> BinaryIO:
+        """Open a file for writing from ``offset``, leaving its other bytes. Unless mounted, it has one range only."""
+        if not self.is_mounted:
+            if offset:
+                raise io.UnsupportedOperation(f"files in {self} can be written only from their start")
+            return self.create(relative)
+        self.make_dirs(posixpath.dirname(relative))
+        file = open(os.open(self.path(relative), os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+        file.seek(offset)
+        return file
+
     def read(self, relative: str) -> bytes:
         with self._fs.open_input_file(self.path(relative)) as file:
             return file.read()
