@@ -9,17 +9,22 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from quizcrate.catalog import named_queries
+from quizcrate.formats.mail import DEFAULT_LETTER, Letter
+from quizcrate.jobs.blocks import publish_question_blocks
 from quizcrate.jobs.cleaning import clean_snapshot
 from quizcrate.jobs.documents import render_bundle_documents
+from quizcrate.jobs.erasure import erase_owners
 from quizcrate.jobs.export import export_bundles
 from quizcrate.jobs.importing import import_bundles
+from quizcrate.jobs.messages import write_delivery_messages
 from quizcrate.jobs.publishing import publish_delivery_list, publish_record_table, upsert_owner_profiles
 from quizcrate.jobs.verify import verify_archives
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import ARCHIVES_ONLY, DEFAULT_LAYOUT
+from quizcrate.plans.delivery import delivery_list
 from quizcrate.rules import DEFAULT_RULES, ExportRules
 from quizcrate.runtime import job_scope, session_builder
-from quizcrate.sources.images import ImageFolder, ImageStore, read_assets
+from quizcrate.sources.images import ImageFolder, ImageStore, read_assets, scan_assets
 from quizcrate.sources.snapshot import Snapshot, SnapshotError, load_snapshot, read_tables
 from quizcrate.storage import Folder
 from quizcrate.streaming.assets import AssetArrivalStream
@@ -111,6 +116,25 @@ def _mailing_list(spark: SparkSession, args: Arguments) -> None:
     _print_tally(publish_delivery_list(_snapshot(spark, args), args.output, _rules(args)), "address_source")
 
 
+def _messages(spark: SparkSession, args: Arguments) -> None:
+    """Write a ready-to-send mail message for each reachable owner's archive in the output folder."""
+    deliveries = delivery_list(_snapshot(spark, args), _rules(args))
+    letter = Letter(args.sender, args.subject, args.body)
+    _print_tally(write_delivery_messages(deliveries, args.output, letter), "status")
+
+
+def _blocks(spark: SparkSession, args: Arguments) -> None:
+    """Publish all questions and explanations as a table of typed blocks."""
+    _print_tally(publish_question_blocks(_snapshot(spark, args), args.output), "status")
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Write a snapshot and image store without some owners and the content that only they use."""
+    assets = scan_assets(spark, args.images).drop("error") if args.images else _assets(spark, args)
+    owners = spark.read.parquet(Folder(args.owners).uri)
+    _print_tally(erase_owners(_snapshot(spark, args), assets, owners, args.output, _rules(args)), "table_name")
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from feeds of arriving rows."""
     job = _STREAMS[args.name](_snapshot(spark, args), Feeds(args.feeds), args.output, _rules(args))
@@ -163,6 +187,13 @@ def _parser() -> argparse.ArgumentParser:
     command("profiles", _profiles, snapshot, rules, output)
     command("records", _records, snapshot, output).add_argument("--from-month", help="yyyy-MM to refresh from")
     command("mailing-list", _mailing_list, snapshot, rules, output)
+    messages = command("messages", _messages, snapshot, rules, output)
+    messages.add_argument("--sender", required=True, help="the address that the messages come from")
+    messages.add_argument("--subject", default=DEFAULT_LETTER.subject)
+    messages.add_argument("--body", default=DEFAULT_LETTER.body)
+    command("blocks", _blocks, snapshot, output)
+    erase = command("erase", _erase, snapshot, images, rules, output)
+    erase.add_argument("--owners", required=True, help="a Parquet table of the user_id values to erase")
 
     stream = command("stream", _stream, snapshot, rules, output)
     stream.add_argument("name", choices=_STREAMS)
