@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quizcrate.llm.arrays import text_spans, unpack_bytes
 from quizcrate.llm.frames import annotate_texts, uniform, whole_text
-from quizcrate.operators.groups import top_per_group
+from quizcrate.operators.groups import with_running_totals
 from quizcrate.runtime import local_table, ship_package
 
 UNDETERMINED = "und"
@@ -158,7 +158,8 @@ def train_language_model(
         .agg(F.sum("n").alias("n"))
     )
     # A suffix is at least as common as its gram and has a smaller number, so this order never orphans a gram.
-    kept = top_per_group(counts, "language", [F.desc("n"), "gram"], model_grams // max(len(sizes), 1))
+    ranked = with_running_totals(counts, [F.desc("n"), "gram"], "language", position=F.lit(1))
+    kept = ranked.where(F.col("position") <= model_grams // max(len(sizes), 1))
     table, trees = kept.drop("position").toArrow().sort_by("gram"), {}
     for number, (lang, _) in enumerate(sizes):
         if own := table.filter(pc.equal(table["language"], number)):
