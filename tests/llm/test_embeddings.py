@@ -1,11 +1,14 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
 from quizcrate.llm import queries
+from quizcrate.llm.cells import tally_links
 from quizcrate.llm.embeddings import link_embeddings
 from quizcrate.runtime import local_table
+from tests.helpers import plan_of
 from tests.llm.corpora import links_by_brute_force, rows_of_statement, with_clashing_columns
 
 UNUSABLE = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
@@ -47,3 +50,18 @@ def test_the_query_returns_the_rows_of_its_statement(spark, tmp_path):
 
 def test_no_vectors(spark):
     assert link_embeddings(local_table(spark, [], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_no_table_with_a_row_per_place_or_meeting_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noting(meetings, *others):
+        meetings.collect()
+        plans.append(plan_of(meetings))
+        return tally_links(meetings, *others)
+
+    monkeypatch.setattr("quizcrate.llm.embeddings.tally_links", noting)
+    embeddings = local_table(spark, enumerate(clusters(64)), "vec_id long, embedding array<float>")
+    link_embeddings(embeddings, page_values=64 * 50)
+    broadcast = re.findall(r"BroadcastExchange\nInput.*", plans[0])
+    assert not any(re.search(r"\bid#", columns) for columns in broadcast)
