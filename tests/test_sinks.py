@@ -127,3 +127,13 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="halfway"):
         table.upsert(spark.range(50).where(F.assert_true(F.col("id") < 40, "halfway").isNull()), 1)
     assert table.read().count() == 3 and table.next_version() == 1
+
+
+def test_a_rewritten_folder_takes_new_space_only_for_the_files_that_differ(spark, tmp_path):
+    for version in (b"1", b"2"):
+        rows = [("a", WHOLE, "items.json", 0, version), ("a", WHOLE, "images/same", 0, b"x")]
+        write_bundles(local_table(spark, rows, PARTS), Run.begin(tmp_path), DEFAULT_LAYOUT)
+    new, old = tmp_path / "unzipped/a", tmp_path / "runs/000002/superseded/unzipped/a"
+    assert files_in(old) == {"items.json": b"[1]", "images/same": b"x"}
+    assert files_in(new) == {"items.json": b"[2]", "images/same": b"x"}
+    assert (new / "images/same").samefile(old / "images/same")
