@@ -58,12 +58,12 @@ def render_bundle_documents(
             lambda: packer.stash(volume_bundles(owners, records)),
             lambda: packer.stash(records.selectExpr("bundle_id", "explode(shown) AS asset_name").distinct()),
         )
-        names = volumes.select("bundle_id", "bundle")
         packer.set_aside_volumes(owners)
         receipts = packer.write_parts(
+            volumes,
             _front_matter(volumes),
-            _questions(packer, records, names, revisions, questions_per_document),
-            _media(with_image_content(images, names, assets, packer.stash)),
+            _questions(packer, records, revisions, questions_per_document),
+            _media(with_image_content(images, assets, packer.stash)),
         )
         return packer.run.publish("document_list", _listing(volumes.join(receipts, "bundle"), records, images))
 
@@ -101,12 +101,10 @@ def _front_matter(volumes: DataFrame) -> DataFrame:
     files = {name: F.lit(text) for name, text in docx.FIXED_FILES.items()}
     files |= {docx.BODY_FILE: wordml.paragraph(title, "Title"), docx.RELATIONSHIPS_FILE: F.lit("")}
     by_name = F.map_from_arrays(F.lit(list(files)), F.array(*files.values()))
-    return as_parts(volumes.select("bundle", F.explode(by_name)), F.col("key"), F.col("value"))
+    return as_parts(volumes.select("bundle_id", F.explode(by_name)), F.col("key"), F.col("value"))
 
 
-def _questions(
-    packer: Packer, records: DataFrame, names: DataFrame, revisions: DataFrame, per_document: int
-) -> DataFrame:
+def _questions(packer: Packer, records: DataFrame, revisions: DataFrame, per_document: int) -> DataFrame:
     container = F.struct("source", "context", "container_id")
     continues = container.eqNullSafe(F.lag(container).over(Window.partitionBy("bundle_id").orderBy("position")))
     heading = F.expr("concat(initcap(source), ': ', coalesce(nullif(trim(context), ''), 'untitled'))")
@@ -116,7 +114,7 @@ def _questions(
     pictures = F.when(F.isnotnull("heading"), F.map_values("heading_pictures"))
     markup = F.concat_ws("", wordml.paragraph("heading", "Heading1"), pictures, "text")
     markup = F.replace(markup, F.lit(wordml.PICTURE_ID_START), numbered_id)
-    return as_parts(with_revision_text(headed, names, revisions, packer.stash), F.lit(docx.BODY_FILE), markup)
+    return as_parts(with_revision_text(headed, revisions, packer.stash), F.lit(docx.BODY_FILE), markup)
 
 
 def _media(images: DataFrame) -> DataFrame:
@@ -129,7 +127,7 @@ def _media(images: DataFrame) -> DataFrame:
         F.lit(docx.RELATIONSHIPS_FILE),
         F.format_string(docx.IMAGE_RELATIONSHIP, image_id, file_name).cast("binary"),
     )
-    return as_parts(images.select("bundle", F.explode(by_name)), F.col("key"), F.col("value"))
+    return as_parts(images.select("bundle_id", F.explode(by_name)), F.col("key"), F.col("value"))
 
 
 def _listing(written: DataFrame, records: DataFrame, images: DataFrame) -> DataFrame:

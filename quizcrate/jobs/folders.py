@@ -56,6 +56,6 @@ def copy_owner_assets(
 
 
 def _write_folders(packer: Packer, bundles: DataFrame, parts: DataFrame) -> DataFrame:
-    written = bundles.join(packer.write_parts(parts), "bundle")
+    written = bundles.join(packer.write_parts(bundles, parts), "bundle")
     folders = written.select("user_id", fill_path(packer.layout.folder, "bundle").alias("folder"))
     return packer.run.publish("folders", folders)

@@ -1,13 +1,16 @@
 """What the writing jobs shuffle, store and leave on disk."""
 
+import re
 from pathlib import Path
 
+import pytest
 from pyspark import SparkFiles
 
-from quizcrate import ExportRules
+from quizcrate import ExportRules, runtime
+from quizcrate.jobs.export import export_bundles
 from quizcrate.jobs.packing import packing
 from quizcrate.layout import DEFAULT_LAYOUT
-from tests.helpers import eventually
+from tests.helpers import eventually, files_in, plan_of, settings
 
 
 def large_shuffle_files():
@@ -30,3 +33,35 @@ def test_a_finished_step_of_an_export_releases_its_shuffle_files(spark, small_ba
     with packing(small_bank.snapshot, tmp_path, ExportRules(), DEFAULT_LAYOUT):
         rows.collect()
         assert eventually(lambda: large_shuffle_files() <= before)
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """Notes the columns and keys of each planned shuffle of what is stored. Only tiny tables are broadcast."""
+    seen, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def noting(frame):
+        seen.extend(re.findall(r"\) Exchange\nInput.*\n.*", plan_of(frame)))
+        return frame
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noting(frame)))
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: write(noting(frame))))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "800"}):
+        yield lambda pattern: sum(bool(re.search(pattern, shuffle, re.DOTALL)) for shuffle in seen)
+
+
+def test_records_are_not_shuffled_to_learn_the_name_of_their_bundle(dirty_bank, tmp_path, shuffled):
+    export_bundles(dirty_bank.snapshot, dirty_bank.assets, tmp_path)
+    assert shuffled(r"head_json#.*hashpartitioning.*text_key#") == 1
+    assert shuffled(r"head_json#.*hashpartitioning.*bundle_id#") == 0
+
+
+def test_more_content_is_sorted_by_more_tasks(dirty_bank, tmp_path, monkeypatch, shuffled):
+    export_bundles(dirty_bank.snapshot, dirty_bank.assets, tmp_path / "few")
+    files = files_in(tmp_path / "few/unzipped")
+    n_bytes = sum(len(content) for path, content in files.items() if not path.endswith("metadata.json"))
+    monkeypatch.setattr(runtime, "BYTES_PER_TASK", n_bytes // 11 + 1)
+    export_bundles(dirty_bank.snapshot, dirty_bank.assets, tmp_path / "many")
+    assert shuffled(r"content#.*_task#\d+\), 11\)") == 1
+    assert files_in(tmp_path / "many/unzipped") == files
