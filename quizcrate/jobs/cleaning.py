@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quizcrate.operators.files import spread
 from quizcrate.operators.joins import skew_join, union_all
-from quizcrate.runtime import concurrently, scratch_tables
+from quizcrate.runtime import Stash, concurrently, scratch_tables, stepwise
 from quizcrate.sinks.runs import Run
 from quizcrate.sources.snapshot import COLUMNS, FOREIGN_KEYS, Snapshot, table_folder
 from quizcrate.storage import Location
@@ -36,10 +36,10 @@ def clean_snapshot(snapshot: Snapshot, output: Location) -> DataFrame:
     parents_first = TopologicalSorter({table: keys.values() for table, keys in FOREIGN_KEYS.items()})
     parents_first.prepare()
     classified: dict[str, DataFrame] = {}
-    with scratch_tables(spark) as stash:
+    with stepwise(spark), scratch_tables(spark) as stash:
 
         def classify(table: str) -> None:
-            classified[table] = stash(_with_outcome(table, snapshot[table], classified))
+            classified[table] = stash(_with_outcome(table, snapshot[table], classified, stash))
 
         while ready := parents_first.get_ready():
             concurrently(spark, *[partial(classify, table) for table in ready])
@@ -53,28 +53,39 @@ def clean_snapshot(snapshot: Snapshot, output: Location) -> DataFrame:
     return written.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
-def _with_outcome(table: str, rows: DataFrame, classified: dict[str, DataFrame]) -> DataFrame:
-    """The table's distinct rows, with the number of ``copies`` and the first copy's ``outcome``."""
+def _with_outcome(table: str, rows: DataFrame, classified: dict[str, DataFrame], stash: Stash) -> DataFrame:
+    """The table's distinct rows, with the number of ``copies`` and the first copy's ``outcome``.
+
+    Repeated ids and dangling keys are found from the key columns alone, and stored. Knowing that they are few,
+    Spark marks the rows with them as it scans the table, and shuffles only those that have to be compared whole.
+    """
     columns, foreign_keys, has_id = rows.columns, FOREIGN_KEYS[table], "id" in COLUMNS[table]
     keys = ["id", *foreign_keys] if has_id else list(foreign_keys)
     required = [column for column in keys if column not in _NULLABLE_KEYS]
     null_key = F.expr(" OR ".join(f"{column} IS NULL" for column in required))
     outcome = F.when(null_key, "null_key")
-    marked = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
     if has_id:
-        # Few ids repeat, so they are found first and only their rows are compared whole.
-        repeated_ids = rows.where(~null_key).groupBy("id").count().where("count > 1")
-        rivals = skew_join(rows.where(~null_key), repeated_ids, "id", "left_semi")
-        winners = rivals.groupBy("id").agg(F.max(F.struct(*columns)).alias("_winner"))
-        marked = skew_join(marked, winners, "id", "left")
-        outcome = outcome.when(F.col("_winner") != F.struct(*columns), "conflict")
+        repeated_ids = stash(rows.groupBy("id").count().where("count > 1").select("id"))
+        flagged = skew_join(rows, repeated_ids.withColumn("_repeated", F.lit(True)), "id", "left")
+        alone = F.isnotnull("id") & F.isnull("_repeated")
+        rivals = stash(flagged.where(~alone).groupBy(*columns).agg(F.count("*").alias("copies")))
+        winners = rivals.where(~null_key).groupBy("id").agg(F.max(F.struct(*columns)).alias("_winner"))
+        beaten = (F.col("_winner") != F.struct(*columns)).alias("_beaten")
+        marked = skew_join(rivals, winners.hint("merge"), "id", "left").select(*columns, "copies", beaten)
+        marked = marked.union(flagged.where(alone).select(*columns, F.lit(1), F.lit(False)))
+        outcome = outcome.when(F.col("_beaten"), "conflict")
+    else:
+        marked = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
     for column, parent in foreign_keys.items():
-        found = f"_found_{column}"
-        clean_ids = classified[parent].where("outcome = 'clean'").selectExpr(f"id AS {column}", f"true AS {found}")
-        marked = skew_join(marked, clean_ids, column, "left")
-        outcome = outcome.when(F.isnotnull(column) & F.isnull(found), "dangling")
+        flag = f"_dangling_{column}"
+        clean_ids = classified[parent].where("outcome = 'clean'").selectExpr(f"id AS {column}")
+        # An anti-join would be planned below the removal of repeats, and shuffle a key for every row.
+        used = rows.select(column).dropna().distinct().join(clean_ids.withColumn("_found", F.lit(True)), column, "left")
+        dangling = stash(used.where("_found IS NULL").select(column))
+        marked = skew_join(marked, dangling.withColumn(flag, F.lit(True)), column, "left")
+        outcome = outcome.when(F.col(flag), "dangling")
     return marked.select(*columns, "copies", outcome.otherwise("clean").alias("outcome"))
 
 

@@ -7,9 +7,11 @@ import pytest
 from pyspark import SparkFiles
 
 from quizcrate import ExportRules, runtime
+from quizcrate.jobs.cleaning import clean_snapshot
 from quizcrate.jobs.export import export_bundles
 from quizcrate.jobs.packing import packing
 from quizcrate.layout import DEFAULT_LAYOUT
+from tests.banks import Bank, small_rows
 from tests.helpers import eventually, files_in, plan_of, settings
 
 
@@ -65,3 +67,11 @@ def test_more_content_is_sorted_by_more_tasks(dirty_bank, tmp_path, monkeypatch,
     export_bundles(dirty_bank.snapshot, dirty_bank.assets, tmp_path / "many")
     assert shuffled(r"content#.*_task#\d+\), 11\)") == 1
     assert files_in(tmp_path / "many/unzipped") == files
+
+
+def test_cleaning_shuffles_no_document_to_check_a_reference(spark, tmp_path, shuffled):
+    rows = small_rows()
+    bank = Bank.of(spark, tmp_path / "bank", **rows | {"item_revision": rows["item_revision"][:1]})
+    clean_snapshot(bank.snapshot, tmp_path / "clean")
+    assert shuffled(r"hashpartitioning.*draftItemId#")
+    assert not shuffled(r"itemDoc#.*hashpartitioning\(_key_hash#\d+, draft")
