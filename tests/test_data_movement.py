@@ -75,3 +75,10 @@ def test_cleaning_shuffles_no_document_to_check_a_reference(spark, tmp_path, shu
     clean_snapshot(bank.snapshot, tmp_path / "clean")
     assert shuffled(r"hashpartitioning.*draftItemId#")
     assert not shuffled(r"itemDoc#.*hashpartitioning\(_key_hash#\d+, draft")
+
+
+def test_an_export_that_stops_leaves_no_shuffle_files_to_its_restart(spark, small_bank, tmp_path):
+    before, rows = large_shuffle_files(), one_large_shuffle(spark).selectExpr("raise_error('outage at ' || text)")
+    with pytest.raises(Exception, match="outage"), packing(small_bank.snapshot, tmp_path, ExportRules(), DEFAULT_LAYOUT):
+        rows.collect()
+    assert eventually(lambda: large_shuffle_files() <= before)
