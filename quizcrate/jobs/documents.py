@@ -53,7 +53,7 @@ def render_bundle_documents(
             "shown || map_keys(heading_pictures) AS shown",
         )
         records = packer.numbered(records, "record_no")
-        records = packer.stash(in_volumes(records, order, questions_per_document))
+        records = in_volumes(records, order, questions_per_document, packer.stash)
         volumes, images = packer.together(
             lambda: packer.stash(volume_bundles(owners, records)),
             lambda: packer.stash(records.selectExpr("bundle_id", "explode(shown) AS asset_name").distinct()),

@@ -35,7 +35,7 @@ def split_large_bundles(
     with packing(snapshot, output, rules, layout) as packer:
         owners, revisions = packer.together(packer.admit_owners, lambda: packer.encode_revisions(*_REVISION_ORDER))
         records = packer.index_records(owners, revisions, "item_id", "context")
-        records = packer.stash(in_volumes(records, _RECORD_ORDER, records_per_volume))
+        records = in_volumes(records, _RECORD_ORDER, records_per_volume, packer.stash)
         files = packer.list_files(records, assets)
         volumes = packer.stash(packer.measure(volume_bundles(owners, records), files))
         packer.set_aside_volumes(owners)

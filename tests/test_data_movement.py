@@ -10,6 +10,7 @@ from quizcrate import ExportRules, runtime
 from quizcrate.jobs.cleaning import clean_snapshot
 from quizcrate.jobs.export import export_bundles
 from quizcrate.jobs.packing import packing
+from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import DEFAULT_LAYOUT
 from tests.banks import Bank, small_rows
 from tests.helpers import eventually, files_in, plan_of, settings
@@ -82,3 +83,8 @@ def test_an_export_that_stops_leaves_no_shuffle_files_to_its_restart(spark, smal
     with pytest.raises(Exception, match="outage"), packing(small_bank.snapshot, tmp_path, ExportRules(), DEFAULT_LAYOUT):
         rows.collect()
     assert eventually(lambda: large_shuffle_files() <= before)
+
+
+def test_records_are_shuffled_once_to_be_cut_into_volumes(small_bank, tmp_path, shuffled):
+    split_large_bundles(small_bank.snapshot, small_bank.assets, tmp_path, records_per_volume=5)
+    assert shuffled(r"context#.*record_no#") == 1
