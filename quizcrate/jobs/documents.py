@@ -48,14 +48,16 @@ def render_bundle_documents(
             "user_id",
             *order,
             "text_key",
+            "text_bytes",
             "n_formulas",
             "heading_pictures",
             "shown || map_keys(heading_pictures) AS shown",
         )
         records = packer.numbered(records, "record_no")
         records = in_volumes(records, order, questions_per_document, packer.stash)
+        sizes = records.groupBy("bundle_id").agg(F.sum("text_bytes").alias("total_bytes"))
         volumes, images = packer.together(
-            lambda: packer.stash(volume_bundles(owners, records)),
+            lambda: packer.stash(volume_bundles(owners, records).join(sizes, "bundle_id", "left")),
             lambda: packer.stash(records.selectExpr("bundle_id", "explode(shown) AS asset_name").distinct()),
         )
         packer.set_aside_volumes(owners)
@@ -92,6 +94,7 @@ def _render_revisions(packer: Packer, assets: ImageStore) -> DataFrame:
         .selectExpr(
             "text_key", "item_id", "draft_of", "text", "n_formulas", "nvl(map_keys(pictures), array()) AS shown"
         )
+        .withColumn("text_bytes", F.octet_length("text"))
     )
 
 

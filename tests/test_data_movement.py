@@ -8,6 +8,7 @@ from pyspark import SparkFiles
 
 from quizcrate import ExportRules, runtime
 from quizcrate.jobs.cleaning import clean_snapshot
+from quizcrate.jobs.documents import render_bundle_documents
 from quizcrate.jobs.export import export_bundles
 from quizcrate.jobs.packing import packing
 from quizcrate.jobs.volumes import split_large_bundles
@@ -88,3 +89,9 @@ def test_an_export_that_stops_leaves_no_shuffle_files_to_its_restart(spark, smal
 def test_records_are_shuffled_once_to_be_cut_into_volumes(small_bank, tmp_path, shuffled):
     split_large_bundles(small_bank.snapshot, small_bank.assets, tmp_path, records_per_volume=5)
     assert shuffled(r"context#.*record_no#") == 1
+
+
+def test_more_markup_is_sorted_by_more_tasks(small_bank, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(runtime, "BYTES_PER_TASK", 1000)
+    render_bundle_documents(small_bank.snapshot, small_bank.assets, tmp_path)
+    assert shuffled(r"content#.*_task#\d+\), \d\d+\)") == 1
