@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quizcrate.functions.bundle_json import PROFILE_TYPE, RECORD_TYPE, flat_profile, parse_strictly
 from quizcrate.layout import ITEMS_FILE, METADATA_FILE
 from quizcrate.operators.joins import skew_join
-from quizcrate.runtime import concurrently, scratch_tables
+from quizcrate.runtime import concurrently, scratch_tables, stepwise
 from quizcrate.sinks.runs import Run
 from quizcrate.sources.archives import image_name, list_archives, read_any_archives
 from quizcrate.storage import Location
@@ -26,7 +26,8 @@ class Imported:
 
     def with_profile(self, table: DataFrame, *columns: str) -> DataFrame:
         """``records`` or ``images``, with the given columns of the owner's profile in place of ``archive``."""
-        joined = skew_join(table, self.profiles.select("archive", *columns), "archive")
+        # Every row has a profile. An inner join could broadcast the content, which is far larger than its files.
+        joined = skew_join(table, self.profiles.select("archive", *columns), "archive", "left")
         return joined.select(*columns, *table.drop("archive").columns)
 
 
@@ -38,7 +39,7 @@ def import_bundles(spark: SparkSession, archive_folder: Location, output: Locati
     """
     pieces = read_any_archives(list_archives(spark, archive_folder), archive_folder)
     run = Run.begin(output)
-    with scratch_tables(spark) as stash:
+    with stepwise(spark), scratch_tables(spark) as stash:
         contents = stash(_parse(pieces))
         verdicts = stash(_verdicts(contents))
         quarantine = run.publish("quarantine", verdicts.where("problem IS NOT NULL").select("archive", "problem"))

@@ -10,11 +10,12 @@ from quizcrate import ExportRules, runtime
 from quizcrate.jobs.cleaning import clean_snapshot
 from quizcrate.jobs.documents import render_bundle_documents
 from quizcrate.jobs.export import export_bundles
+from quizcrate.jobs.importing import import_bundles
 from quizcrate.jobs.packing import packing
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import DEFAULT_LAYOUT
 from tests.banks import Bank, small_rows
-from tests.helpers import eventually, files_in, plan_of, settings
+from tests.helpers import eventually, files_in, plan_of, settings, write_zip
 
 
 def large_shuffle_files():
@@ -95,3 +96,10 @@ def test_more_markup_is_sorted_by_more_tasks(small_bank, tmp_path, monkeypatch,
     monkeypatch.setattr(runtime, "BYTES_PER_TASK", 1000)
     render_bundle_documents(small_bank.snapshot, small_bank.assets, tmp_path)
     assert shuffled(r"content#.*_task#\d+\), \d\d+\)") == 1
+
+
+def test_imported_records_are_stored_with_zstd(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_zip(tmp_path / "in/a.zip", {"items.json": '[{"item_id":"r1"}]', "metadata.json": '{"id":"u1"}'})
+    assert import_bundles(spark, tmp_path / "in", tmp_path / "out").records.count() == 1
+    assert {path.suffixes[-2] for path in (tmp_path / "out/records").glob("*.parquet")} == {".zstd"}
