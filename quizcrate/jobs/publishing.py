@@ -10,7 +10,7 @@ from quizcrate.plans.delivery import delivery_list
 from quizcrate.plans.profiles import PROFILE_COLUMNS, owner_profiles
 from quizcrate.plans.records import records
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.runtime import checkpoint, concurrently
+from quizcrate.runtime import checkpoint, concurrently, stepwise, widening_joins
 from quizcrate.sinks.runs import Run
 from quizcrate.sinks.tables import KeyedTable
 from quizcrate.sources.snapshot import Snapshot
@@ -48,8 +48,9 @@ def publish_record_table(snapshot: Snapshot, output: Location, from_month: str |
     rows = records(snapshot).withColumn("month", month_label("created_at"))
     run = Run.begin(output)
     staged, table = run.output / run.own("staged/records"), run.output / "records"
-    # Rebalancing gives a small month one file, and splits a large month among tasks.
-    rows.hint("rebalance", "month").write.partitionBy("month").parquet(staged.uri)
+    # The tasks of the salted join write their own records, a file for each month, so no record's text is shuffled.
+    with stepwise(snapshot.spark), widening_joins(snapshot.spark):
+        rows.sortWithinPartitions("month", "item_id").write.partitionBy("month").parquet(staged.uri)
 
     table.make_dirs()
     months = {name.removeprefix("month=") for folder in (staged, table) for name, is_dir in folder.children() if is_dir}

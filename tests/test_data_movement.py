@@ -12,6 +12,7 @@ from quizcrate.jobs.documents import render_bundle_documents
 from quizcrate.jobs.export import export_bundles
 from quizcrate.jobs.importing import import_bundles
 from quizcrate.jobs.packing import packing
+from quizcrate.jobs.publishing import publish_record_table
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import DEFAULT_LAYOUT
 from tests.banks import Bank, small_rows
@@ -103,3 +104,8 @@ def test_imported_records_are_stored_with_zstd(spark, tmp_path):
     write_zip(tmp_path / "in/a.zip", {"items.json": '[{"item_id":"r1"}]', "metadata.json": '{"id":"u1"}'})
     assert import_bundles(spark, tmp_path / "in", tmp_path / "out").records.count() == 1
     assert {path.suffixes[-2] for path in (tmp_path / "out/records").glob("*.parquet")} == {".zstd"}
+
+
+def test_published_records_are_not_shuffled_with_their_text(small_bank, tmp_path, shuffled):
+    publish_record_table(small_bank.snapshot, tmp_path)
+    assert shuffled("item_doc#") and not shuffled("user_id#.*item_doc#")
