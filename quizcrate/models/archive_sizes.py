@@ -1,7 +1,5 @@
 """Forecasting compressed archive sizes from a pilot export."""
 
-from dataclasses import replace
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +33,7 @@ def predict_archive_size(
     with packing(snapshot, output, rules, ARCHIVES_ONLY) as packer:
         contents = packer.gather(assets)
         bundles = packer.stash(contents.bundles.withColumn("pilot", in_first_quarter("user_id")))
-        receipts = packer.write(replace(contents, bundles=bundles.where("pilot")))
+        receipts = packer.write(packer.restrict(contents, bundles.where("pilot")))
         described = bundles.join(_distinct_bytes(contents.records), "user_id", "left").join(receipts, "bundle", "left")
         sizes = checkpoint(described.select("user_id", "pilot", "n_bytes", *_FEATURES).fillna(0))
 

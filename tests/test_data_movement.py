@@ -35,8 +35,9 @@ def one_large_shuffle(spark):
 
 
 def test_a_finished_step_of_an_export_releases_its_shuffle_files(spark, small_bank, tmp_path):
-    before, rows = large_shuffle_files(), one_large_shuffle(spark).selectExpr("max(text)")
+    before = large_shuffle_files()
     with packing(small_bank.snapshot, tmp_path, ExportRules(), DEFAULT_LAYOUT):
+        rows = one_large_shuffle(spark).selectExpr("max(text)")
         rows.collect()
         assert eventually(lambda: large_shuffle_files() <= before)
 
@@ -82,8 +83,9 @@ def test_cleaning_shuffles_no_document_to_check_a_reference(spark, tmp_path, shu
 
 
 def test_an_export_that_stops_leaves_no_shuffle_files_to_its_restart(spark, small_bank, tmp_path):
-    before, rows = large_shuffle_files(), one_large_shuffle(spark).selectExpr("raise_error('outage at ' || text)")
-    with pytest.raises(Exception, match="outage"), packing(small_bank.snapshot, tmp_path, ExportRules(), DEFAULT_LAYOUT):
+    before, run = large_shuffle_files(), packing(small_bank.snapshot, tmp_path, ExportRules(), DEFAULT_LAYOUT)
+    with pytest.raises(Exception, match="outage"), run:
+        rows = one_large_shuffle(spark).selectExpr("raise_error('outage at ' || text)")
         rows.collect()
     assert eventually(lambda: large_shuffle_files() <= before)
 
