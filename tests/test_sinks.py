@@ -1,6 +1,8 @@
 """The sinks under retries, replays and failures."""
 
 import json
+import os
+from dataclasses import replace
 from itertools import islice
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quizcrate.layout import DEFAULT_LAYOUT
 from quizcrate.operators.files import map_batches
-from quizcrate.runtime import local_table
+from quizcrate.runtime import local_table, task_count
 from quizcrate.sinks import bundles
 from quizcrate.sinks.bundles import WHOLE, write_bundles
 from quizcrate.sinks.runs import Run
@@ -137,3 +139,31 @@ def test_a_rewritten_folder_takes_new_space_only_for_the_files_that_differ(spark
     assert files_in(old) == {"items.json": b"[1]", "images/same": b"x"}
     assert files_in(new) == {"items.json": b"[2]", "images/same": b"x"}
     assert (new / "images/same").samefile(old / "images/same")
+
+
+def test_an_image_takes_space_once_however_many_folders_hold_it(spark, tmp_path):
+    contents = {f"b{n}": b"same" if n else b"other" for n in range(30)}
+    rows = local_table(spark, [(name, WHOLE, "images/a", 0, content) for name, content in contents.items()], PARTS)
+
+    def copies(name, layout):
+        write_bundles(rows, Run.begin(tmp_path / name), layout)
+        assert files_in(tmp_path / name / "unzipped") == {f"{b}/images/a": content for b, content in contents.items()}
+        return len({path.stat().st_ino for path in (tmp_path / name).glob("unzipped/*/images/a")})
+
+    # Tasks that start at the same moment may each write a first copy.
+    assert copies("linked", DEFAULT_LAYOUT) <= 1 + task_count(spark)
+    assert copies("apart", replace(DEFAULT_LAYOUT, linked=None)) == 30
+
+
+def test_an_image_is_copied_when_the_storage_refuses_another_link(spark, tmp_path):
+    class FewLinks(Folder):
+        def __reduce__(self):
+            return FewLinks, (self.uri,)
+
+        def link(self, source, target):
+            return self.exists(source) and os.stat(self.path(source)).st_nlink < 6 and super().link(source, target)
+
+    rows = local_table(spark, [(f"b{n}", WHOLE, "images/a", 0, b"same") for n in range(30)], PARTS)
+    write_bundles(rows, Run.begin(FewLinks(tmp_path)), DEFAULT_LAYOUT)
+    assert files_in(tmp_path / "unzipped") == {f"b{n}/images/a": b"same" for n in range(30)}
+    assert 3 < len({path.stat().st_ino for path in tmp_path.glob("unzipped/*/images/a")}) < 20
