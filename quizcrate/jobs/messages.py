@@ -1,9 +1,10 @@
 """The mail that hands each owner their archive, as ready-to-send files. No mail is sent."""
 
-import base64
+import io
 import time
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quizcrate.formats import mail
 from quizcrate.functions.accounts import fill_path
 from quizcrate.operators.files import flat_map, spread
-from quizcrate.runtime import materialize, scratch_tables, shared_folder
+from quizcrate.runtime import materialize, scratch_tables
 from quizcrate.sinks.runs import Run
 from quizcrate.sinks.transcoding import Code, transcode
 from quizcrate.sources.archives import describe_archives
@@ -20,7 +21,6 @@ from quizcrate.storage import Folder, Location
 OUTBOX = "outbox"
 SLICE_BYTES = 16 << 20
 _ENCODING = Code(mail.encode_lines, mail.BYTES_PER_LINE, mail.LINE_LENGTH)
-_DECODING = Code(base64.b64decode, mail.LINE_LENGTH, mail.BYTES_PER_LINE)
 _DRAFT_SCHEMA = "source string, start long, length long, target string, head binary, tail binary"
 _HEAD_SCHEMA = "path string, message_bytes long, recipient string, attachment_name string, start long"
 
@@ -56,16 +56,34 @@ def _draft(
     yield archive, 0, length, path, letter.head(address, f"{username}.zip", timestamp), mail.TAIL
 
 
-def describe_messages(messages: DataFrame, output: Location, slice_bytes: int | None = SLICE_BYTES) -> DataFrame:
-    """Add what the message at each ``path`` and its decoded attachment really hold; nulls for a null path."""
-    spark, output = messages.sparkSession, Folder(output)
-    shared, paths = shared_folder(spark), spread(messages.select("path").dropna(), "path")
-    with scratch_tables(spark) as stash, shared.temporary("attachments") as decoded:
-        heads = stash(flat_map(paths, partial(_read_head, output), _HEAD_SCHEMA))
-        length = f"message_bytes - start - {len(mail.TAIL)} AS length"
-        attachments = heads.selectExpr("path AS source", "start", length, "path AS target", "X'' head", "X'' tail")
-        transcode(attachments, output, shared / decoded, _DECODING, slice_bytes)
-        found = materialize(heads.join(describe_archives(heads, shared / decoded), "path"))
+class _Attachments(Folder):
+    """A folder of messages, each of which reads as its attachment, decoded ``block_bytes`` ahead."""
+
+    def __init__(self, location: Location, block_bytes: int) -> None:
+        super().__init__(location)
+        self._block_bytes = block_bytes
+
+    def __reduce__(self) -> tuple:
+        return _Attachments, (self.uri, self._block_bytes)
+
+    def open(self, relative: str = "") -> BinaryIO:
+        return io.BufferedReader(mail.Attachment(super().open(relative)), self._block_bytes)
+
+    def size(self, relative: str = "") -> int:
+        with self.open(relative) as attachment:
+            return attachment.seek(0, io.SEEK_END)
+
+
+def describe_messages(messages: DataFrame, output: Location, slice_bytes: int | None = None) -> DataFrame:
+    """Add what the message at each ``path`` and its decoded attachment really hold; nulls for a null path.
+
+    Attachments are decoded where they lie, at least ``slice_bytes`` at a time, and several tasks share a large one.
+    """
+    attachments = _Attachments(output, slice_bytes or io.DEFAULT_BUFFER_SIZE)
+    paths = spread(messages.select("path").dropna(), "path")
+    with scratch_tables(messages.sparkSession) as stash:
+        heads = stash(flat_map(paths, partial(_read_head, Folder(output)), _HEAD_SCHEMA))
+        found = materialize(heads.join(describe_archives(heads, attachments), "path"))
     facts = ["recipient", "attachment_name", "n_records", "n_images", "image_bytes", "message_bytes"]
     written = messages.join(found, "path").select(*messages.columns, *facts)
     return written.unionByName(messages.where("path IS NULL"), allowMissingColumns=True)

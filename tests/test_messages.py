@@ -1,15 +1,17 @@
 """Mail messages, as the standard library reads them. All names and addresses are made up for these tests."""
 
+import base64
 import io
 import random
 from email import message_from_string, policy
+from pathlib import Path
 
 import pytest
 
 from quizcrate.formats import mail
-from quizcrate.jobs import queries
+from quizcrate.jobs import messages, queries
 from quizcrate.jobs.messages import describe_messages, write_delivery_messages
-from quizcrate.runtime import local_table
+from quizcrate.runtime import local_table, materialize, shared_folder
 from quizcrate.statements import statement
 from tests.helpers import files_in, write_zip
 
@@ -61,3 +63,30 @@ def test_attachments_hold_what_was_exported(spark, dirty_bank):
     """
     found = queries.write_delivery_messages(spark, str(dirty_bank.folder))
     dirty_bank.assert_matches(found.drop("message_bytes"), expected)
+
+
+@pytest.mark.parametrize("size", [0, 1, 55, 56, 57, 58, 114, 1000])
+def test_any_stretch_of_an_attachment_can_be_read_from_its_message(size):
+    data = random.Random(size).randbytes(size)
+    assert mail.encode_lines(data) == base64.encodebytes(data).replace(b"\n", b"\r\n")
+    message = mail.Letter().head("a@b.example", "a.zip", 0) + mail.encode_lines(data) + mail.TAIL
+    with mail.Attachment(io.BytesIO(message)) as attachment:
+        assert attachment.seek(0, io.SEEK_END) == size
+        for start in range(size + 2):
+            attachment.seek(start)
+            assert attachment.read(60) + attachment.read() == data[start:]
+
+
+def test_messages_are_read_back_without_a_copy_of_their_attachments(spark, tmp_path, monkeypatch):
+    shared, copies = Path(shared_folder(spark).path()), []
+
+    def noting(frame):
+        copies.append(list(shared.rglob("lone.eml")))
+        return materialize(frame)
+
+    monkeypatch.setattr(messages, "materialize", noting)
+    write_zip(tmp_path / "a.zip", {"items.json": '[{"item_id":"r1"}]'})
+    deliveries = local_table(spark, [("u1", "lone", "a@b.example", "a.zip")], DELIVERIES)
+    written = write_delivery_messages(deliveries, tmp_path)
+    assert describe_messages(written, tmp_path).first().n_records == 1
+    assert copies == [[]]
