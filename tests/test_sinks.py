@@ -167,3 +167,21 @@ def test_an_image_is_copied_when_the_storage_refuses_another_link(spark, tmp_pat
     write_bundles(rows, Run.begin(FewLinks(tmp_path)), DEFAULT_LAYOUT)
     assert files_in(tmp_path / "unzipped") == {f"b{n}/images/a": b"same" for n in range(30)}
     assert 3 < len({path.stat().st_ino for path in tmp_path.glob("unzipped/*/images/a")}) < 20
+
+
+def test_a_rewritten_bundle_creates_only_the_files_that_it_needs(spark, tmp_path):
+    class Frugal(Folder):
+        def __reduce__(self):
+            return Frugal, (self.uri,)
+
+        def create(self, relative):
+            if relative.endswith(("images/same", ".cleared")):
+                raise OSError(f"{relative} is needless")
+            return super().create(relative)
+
+    for version, output in ((b"1", Folder(tmp_path)), (b"2", Frugal(tmp_path))):
+        rows = [("a", WHOLE, "images/changed", 0, version), ("a", WHOLE, "images/same", 0, b"x")]
+        write_bundles(local_table(spark, rows, PARTS), Run.begin(output), DEFAULT_LAYOUT)
+    assert files_in(tmp_path / "unzipped/a") == {"images/changed": b"2", "images/same": b"x"}
+    assert files_in(tmp_path / "unzipped/a") == unzip(tmp_path / "zipped/a.zip")
+    assert files_in(tmp_path / "runs/000002/superseded/unzipped/a") == {"images/changed": b"1", "images/same": b"x"}
