@@ -13,8 +13,10 @@ from quizcrate.jobs.export import export_bundles
 from quizcrate.jobs.importing import import_bundles
 from quizcrate.jobs.packing import packing
 from quizcrate.jobs.publishing import publish_record_table
+from quizcrate.jobs.verify import verify_archives
 from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import DEFAULT_LAYOUT
+from quizcrate.plans.keys import packed_id
 from tests.banks import Bank, small_rows
 from tests.helpers import eventually, files_in, plan_of, settings, write_zip
 
@@ -111,3 +113,19 @@ def test_imported_records_are_stored_with_zstd(spark, tmp_path):
 def test_published_records_are_not_shuffled_with_their_text(small_bank, tmp_path, shuffled):
     publish_record_table(small_bank.snapshot, tmp_path)
     assert shuffled("item_doc#") and not shuffled("user_id#.*item_doc#")
+
+
+def test_packed_ids_are_equal_only_if_the_ids_are(spark):
+    uuid = "6a6b6c6d-6e6f-7071-7273-747576777879"
+    ids = [uuid, uuid.upper(), f"{uuid}\n", uuid.replace("-", ""), "jklmnopqrstuvwxy", "jklmnopqrstuvwxy\0", "", "é"]
+    ids += [first + uuid[1:] for first in "0-+ gé"] + [uuid.replace("-", "_"), "é" + uuid[2:]]
+    rows = runtime.local_table(spark, [(text,) for text in [*ids, None]], "id string")
+    packed = dict(rows.select("id", packed_id("id")).collect())
+    assert packed.pop(None) is None and packed[uuid] == b"jklmnopqrstuvwxy"
+    assert len(set(map(bytes, packed.values()))) == len(ids)
+
+
+def test_verification_shuffles_no_owner_id_with_the_records(dirty_bank, tmp_path, shuffled):
+    verify_archives(dirty_bank.snapshot, dirty_bank.assets, tmp_path)
+    assert shuffled(r"head_digest#.*hashpartitioning.*member_id#") == 1
+    assert shuffled(r"user_id#.*hashpartitioning.*member_id#") == 0
