@@ -45,7 +45,7 @@ def copy_owner_assets(
     check_assets(assets)
     with packing(snapshot, output, rules, replace(FOLDERS_ONLY, entry=_IMAGES)) as packer:
         owners = packer.admit_owners()
-        files = packer.list_files(record_facts(snapshot, owners, rules).selectExpr("*", "user_id AS bundle_id"), assets)
+        files = packer.list_files(record_facts(snapshot, owners, rules, carried=["bundle_id"]), assets)
         # No records are written, so only the images decide whether a folder is sliced.
         bundles, _ = packer.together(
             lambda: packer.stash(packer.measure(owners, files.where("stored"))),

@@ -34,7 +34,8 @@ def predict_archive_size(
         contents = packer.gather(assets)
         bundles = packer.stash(contents.bundles.withColumn("pilot", in_first_quarter("user_id")))
         receipts = packer.write(packer.restrict(contents, bundles.where("pilot")))
-        described = bundles.join(_distinct_bytes(contents.records), "user_id", "left").join(receipts, "bundle", "left")
+        distinct = _distinct_bytes(contents.records)
+        described = bundles.join(distinct, "bundle_id", "left").join(receipts, "bundle", "left")
         sizes = checkpoint(described.select("user_id", "pilot", "n_bytes", *_FEATURES).fillna(0))
 
     predicted = with_predicted_bytes(sizes)
@@ -46,9 +47,9 @@ def predict_archive_size(
 
 def _distinct_bytes(records: DataFrame) -> DataFrame:
     return (
-        records.groupBy("user_id", "source", "body_digest")
+        records.groupBy("bundle_id", "source", "body_digest")
         .agg(F.min("json_bytes").alias("size"))
-        .groupBy("user_id")
+        .groupBy("bundle_id")
         .agg(
             F.expr(f"sum(least(size, {_SHORT_RECORD_BYTES})) AS short_bytes"),
             F.expr(f"sum(greatest(size - {_SHORT_RECORD_BYTES}, 0)) AS long_bytes"),

@@ -1,5 +1,6 @@
 """What the writing jobs shuffle, store and leave on disk."""
 
+import json
 import re
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from quizcrate.jobs.volumes import split_large_bundles
 from quizcrate.layout import DEFAULT_LAYOUT
 from quizcrate.plans.keys import packed_id
 from tests.banks import Bank, small_rows
-from tests.helpers import eventually, files_in, plan_of, settings, write_zip
+from tests.helpers import eventually, files_in, plan_of, settings, unzip, write_zip
 
 
 def large_shuffle_files():
@@ -129,3 +130,16 @@ def test_verification_shuffles_no_owner_id_with_the_records(dirty_bank, tmp_path
     verify_archives(dirty_bank.snapshot, dirty_bank.assets, tmp_path)
     assert shuffled(r"head_digest#.*hashpartitioning.*member_id#") == 1
     assert shuffled(r"user_id#.*hashpartitioning.*member_id#") == 0
+
+
+def test_records_learn_their_owner_only_in_the_sink(spark, tmp_path, shuffled):
+    rows, owner, title = small_rows(), 'u"5\0é', "\0{}"
+    rows["app_user"] = [(owner, *row[1:]) if row[0] == "u5" else row for row in rows["app_user"]]
+    rows["challenge"][4] = ("c5", owner, title, "LIVE")
+    bank = Bank.of(spark, tmp_path / "bank", **rows)
+    manifest = export_bundles(bank.snapshot, bank.assets, tmp_path / "out").manifest
+    assert shuffled(r"head_json#.*hashpartitioning.*member_id#") == 1
+    assert shuffled(r"user_id#.*hashpartitioning.*member_id#") == 0
+    items = json.loads(unzip(tmp_path / "out/zipped/ed.zip")["items.json"])
+    assert {(item["user_id"], item["context"]) for item in items} == {(owner, title)}
+    assert len(items) == manifest.where("username = 'ed'").first().n_records
