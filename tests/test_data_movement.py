@@ -143,3 +143,10 @@ def test_records_learn_their_owner_only_in_the_sink(spark, tmp_path, shuffled):
     items = json.loads(unzip(tmp_path / "out/zipped/ed.zip")["items.json"])
     assert {(item["user_id"], item["context"]) for item in items} == {(owner, title)}
     assert len(items) == manifest.where("username = 'ed'").first().n_records
+
+
+def test_texts_and_images_are_shuffled_once_on_the_way_to_their_bundles(spark, small_bank, tmp_path, shuffled):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        export_bundles(small_bank.snapshot, small_bank.assets, tmp_path)
+    assert shuffled(r"\btext#") == 1
+    assert shuffled(r"\bcontent#.*hashpartitioning.*asset_name#") == 1
