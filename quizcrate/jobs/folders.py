@@ -14,8 +14,7 @@ from quizcrate.jobs.parts import image_parts, metadata_parts, record_parts
 from quizcrate.layout import FOLDER_PATH, FOLDERS_ONLY, IMAGE_FOLDER, ITEMS_FILE, METADATA_FILE
 from quizcrate.plans.contents import record_facts
 from quizcrate.rules import DEFAULT_RULES, ExportRules
-from quizcrate.runtime import local_table
-from quizcrate.sources.images import ASSET_SCHEMA, ImageStore, check_assets
+from quizcrate.sources.images import ImageStore, check_assets
 from quizcrate.sources.snapshot import Snapshot
 from quizcrate.storage import Location
 
@@ -32,7 +31,7 @@ def write_metadata_json(snapshot: Snapshot, output: Location, rules: ExportRules
 def write_items_json(snapshot: Snapshot, output: Location, rules: ExportRules = DEFAULT_RULES) -> DataFrame:
     """Write each exported owner's records as ``items.json``, challenge records first; ``[]`` if it has none."""
     with packing(snapshot, output, rules, replace(FOLDERS_ONLY, entry=ITEMS_FILE)) as packer:
-        contents = packer.gather(assets=local_table(snapshot.spark, [], ASSET_SCHEMA))
+        contents = packer.gather(assets=None)
         bundles = packer.stash(contents.bundles)
         parts = record_parts(bundles, contents.records, contents.revisions, packer.stash)
         return _write_folders(packer, bundles, parts)

@@ -34,7 +34,7 @@ def split_large_bundles(
     check_assets(assets)
     with packing(snapshot, output, rules, layout) as packer:
         owners, revisions = packer.together(packer.admit_owners, lambda: packer.encode_revisions(*_REVISION_ORDER))
-        records = packer.index_records(owners, revisions, "user_id", "item_id", "context")
+        records = packer.index_records(owners, revisions, "user_id", "item_id", "context", "links")
         records = in_volumes(records, _RECORD_ORDER, records_per_volume, packer.stash)
         files = packer.list_files(records, assets)
         volumes = packer.stash(packer.measure(volume_bundles(owners, records), files))

@@ -11,6 +11,7 @@ from quizcrate import ExportRules, runtime
 from quizcrate.jobs.cleaning import clean_snapshot
 from quizcrate.jobs.documents import render_bundle_documents
 from quizcrate.jobs.export import export_bundles
+from quizcrate.jobs.folders import write_items_json
 from quizcrate.jobs.importing import import_bundles
 from quizcrate.jobs.packing import packing
 from quizcrate.jobs.publishing import publish_record_table
@@ -150,3 +151,8 @@ def test_texts_and_images_are_shuffled_once_on_the_way_to_their_bundles(spark, s
         export_bundles(small_bank.snapshot, small_bank.assets, tmp_path)
     assert shuffled(r"\btext#") == 1
     assert shuffled(r"\bcontent#.*hashpartitioning.*asset_name#") == 1
+
+
+def test_writing_only_the_questions_shuffles_no_image_links(dirty_bank, tmp_path, shuffled):
+    write_items_json(dirty_bank.snapshot, tmp_path)
+    assert shuffled("text_key#") and not shuffled("links#")
