@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from quizcrate.functions.bundle_json import RECORD_SCHEMA
 from quizcrate.functions.scalars import render_kind
 from quizcrate.operators.joins import hot_keys_of, salted_join, skew_join
-from quizcrate.plans.records import tagged_revisions
-from quizcrate.runtime import Stash, cached, concurrently
+from quizcrate.plans.keys import packed_snapshot, with_packed_ids
+from quizcrate.plans.records import revisions, with_tags
+from quizcrate.runtime import Stash, cached, concurrently, stepwise
 from quizcrate.sinks.tables import AppendTable, KeyedTable
 from quizcrate.streaming.base import StreamJob, first_seen, on_batches, on_state_changes
 
@@ -41,13 +42,19 @@ class ChallengeRecordStream(_PlacementStream):
     def _writer(self, stash: Stash) -> DataStreamWriter:
         snapshot = self.snapshot
         challenges = snapshot["challenge"].selectExpr("id AS challengeId", "ownerId AS user_id", "title AS context")
-        owned = skew_join(challenges, snapshot["app_user"].selectExpr("id AS user_id"), "user_id")
-        revisions = tagged_revisions(snapshot).withColumn("itemRevisionId", F.col("item_id"))
-        owned, revisions = concurrently(self.spark, lambda: stash(owned), lambda: stash(revisions))
+        accounts = snapshot["app_user"].selectExpr("id AS user_id")
+        owned = skew_join(with_packed_ids(challenges, "challengeId"), accounts, "user_id")
+        keyed = with_packed_ids(revisions(snapshot).withColumn("id", F.col("item_id")), "item_id").drop("draft_of")
+        tagged = with_tags(keyed, packed_snapshot(snapshot)).drop("item_id").withColumnRenamed("id", "item_id")
+        with stepwise(self.spark):
+            owned, tagged = concurrently(self.spark, lambda: stash(owned), lambda: stash(tagged))
+        tagged = with_packed_ids(tagged.withColumn("itemRevisionId", F.col("item_id")), "itemRevisionId")
+        lookups = {"challengeId": owned, "itemRevisionId": tagged}
 
         def append(placements: DataFrame, batch: int, hold: Stash) -> None:
-            records = enrich(hold(placements), {"challengeId": owned, "itemRevisionId": revisions})
-            self.records.append(records.withColumnRenamed("createdAt", "created_at"), batch)
+            with stepwise(placements.sparkSession):
+                records = enrich(hold(with_packed_ids(placements, *lookups)), lookups)
+                self.records.append(records.withColumnRenamed("createdAt", "created_at"), batch)
 
         return on_batches(self._placements, append)
 

@@ -154,3 +154,18 @@ def test_an_image_that_arrives_twice_counts_once(replay, dirty_bank):
         GROUP BY user_id
     """
     dirty_bank.assert_matches(replay(AssetArrivalStream, "asset", repeat_first=True).result(), expected)
+
+
+def test_challenge_records_are_joined_by_packed_ids_and_stored_with_zstd(small_bank, tmp_path, monkeypatch):
+    key_types, enrich = set(), placements.enrich
+
+    def noting(rows, lookups):
+        key_types.update(kind for name, kind in rows.dtypes if name in lookups)
+        return enrich(rows, lookups)
+
+    monkeypatch.setattr(placements, "enrich", noting)
+    (tmp_path / "feeds/challenge_item").mkdir(parents=True)
+    pq.write_table(small_bank.table("challenge_item"), tmp_path / "feeds/challenge_item/all.parquet")
+    records = ChallengeRecordStream(small_bank.snapshot, Feeds(tmp_path / "feeds"), tmp_path / "out").catch_up()
+    assert not records.isEmpty() and key_types == {"binary"}
+    assert all(file.endswith(".zstd.parquet") for file in records.inputFiles())
